@@ -29,63 +29,73 @@ from pyspark.sql import functions as F
 # English month abbreviations as written in access-log timestamps.
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
-# Java regex for a well-formed line.  Groups: 1 client, 2 ident, 3 user,
-# 4 day, 5 month, 6 year, 7 hour, 8 minute, 9 second, 10 offset sign,
-# 11 offset hours, 12 offset minutes, 13 quote, 14 method, 15 path,
-# 16 protocol, 17 status, 18 size.
+# Java regex for a whole well-formed line, kept as the readable statement of
+# the layout; the parser below checks the same thing field by field.
 LOG_LINE_PATTERN = (
     r"(?s)^([^ ]+) ([^ ]+) ([^ ]+) "
     r"\[(\d{2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] "
     r"(['\"])([^ ]+) ([^ ]+) ([^ ]+)\13 (\d{3}) (\d+|-)(?: .*)?\z"
 )
 
-_GROUPS = {
-    "client": 1,
-    "day": 4,
-    "month": 5,
-    "year": 6,
-    "hour": 7,
-    "minute": 8,
-    "second": 9,
-    "sign": 10,
-    "off_h": 11,
-    "off_m": 12,
-    "method": 14,
-    "path": 15,
-    "protocol": 16,
-    "status": 17,
-    "size": 18,
-}
+# Every field of the layout is free of spaces, so splitting at single spaces
+# (keeping the optional trailing text whole) puts each field in a fixed slot:
+# 0 client, 1 ident, 2 user, 3 "[dd/MMM/yyyy:HH:mm:ss", 4 "+hhmm]",
+# 5 quote + method, 6 path, 7 protocol + quote, 8 status, 9 size, 10 rest.
+_SLOTS = 11
+_TIME_SLOT = r"^\[\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2}\z"
+_OFFSET_SLOT = r"^[+-]\d{4}\]\z"
+_STATUS_SLOT = r"^\d{3}\z"
+_SIZE_SLOT = r"^(?:\d+|-)\z"
 
 # Digits directly after the first 'customer/' of a path ('' when none).
 CUSTOMER_ID_PATTERN = r"customer/(\d*)"
 
 
-def _group(line: Column, name: str) -> Column:
-    return F.regexp_extract(line, LOG_LINE_PATTERN, _GROUPS[name])
+def _slots(line: Column) -> Column:
+    return F.split(line, " ", _SLOTS)
+
+
+def _well_formed(p: Column) -> Column:
+    def slot(i: int) -> Column:
+        return F.get(p, i)
+
+    opening = F.substring(slot(5), 1, 1)
+    closing = F.substring(slot(7), -1, 1)
+    return (
+        (F.size(p) >= 10)
+        & (F.length(slot(0)) > 0)
+        & (F.length(slot(1)) > 0)
+        & (F.length(slot(2)) > 0)
+        & slot(3).rlike(_TIME_SLOT)
+        & slot(4).rlike(_OFFSET_SLOT)
+        & opening.isin("'", '"')
+        & (F.length(slot(5)) >= 2)
+        & (F.length(slot(6)) > 0)
+        & (F.length(slot(7)) >= 2)
+        & (closing == opening)
+        & slot(8).rlike(_STATUS_SLOT)
+        & slot(9).rlike(_SIZE_SLOT)
+    )
 
 
 def is_well_formed(line: Column) -> Column:
-    return line.rlike(LOG_LINE_PATTERN)
+    return _well_formed(_slots(line))
+
+
+def _time_from_slots(p: Column) -> Column:
+    stamp, offset = F.get(p, 3), F.get(p, 4)
 
+    def part(text: Column, pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
 
-def request_time_utc(line: Column) -> Column:
-    """Request time of a well-formed line as UTC ``timestamp_ntz``."""
-    g = {k: _group(line, k) for k in ("day", "month", "year", "hour", "minute", "second", "sign", "off_h", "off_m")}
-    month = ((F.instr(F.lit(MONTHS), g["month"]) + 2) / 3).cast("int")
+    month = ((F.instr(F.lit(MONTHS), F.substring(stamp, 5, 3)) + 2) / 3).cast("int")
     local = F.try_make_timestamp_ntz(
-        g["year"].cast("int"),
-        month,
-        g["day"].cast("int"),
-        g["hour"].cast("int"),
-        g["minute"].cast("int"),
-        g["second"].cast("decimal(8,6)"),
+        part(stamp, 9, 4), month, part(stamp, 2, 2), part(stamp, 14, 2), part(stamp, 17, 2),
+        F.substring(stamp, 20, 2).cast("decimal(8,6)"),
     )
-    sign = F.when(g["sign"] == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset = F.make_dt_interval(
-        F.lit(0), sign * g["off_h"].cast("int"), sign * g["off_m"].cast("int"), F.lit(0)
-    )
-    return local - offset
+    sign = F.when(F.substring(offset, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    shift = F.make_dt_interval(F.lit(0), sign * part(offset, 2, 2), sign * part(offset, 4, 2), F.lit(0))
+    return local - shift
 
 
 def path_customer_id(path: Column) -> Column:
@@ -97,30 +107,38 @@ def path_customer_id(path: Column) -> Column:
     return F.when(digits != F.lit(""), digits.cast("decimal(38,0)").cast("bigint"))
 
 
+def _fields(p: Column) -> dict[str, Column]:
+    method_slot, protocol_slot, size_slot = F.get(p, 5), F.get(p, 7), F.get(p, 9)
+    return {
+        "client": F.get(p, 0),
+        "ts": _time_from_slots(p),
+        "method": F.substring(method_slot, 2, 1 << 30),
+        "path": F.get(p, 6),
+        "protocol": F.substring(protocol_slot, F.lit(1), F.length(protocol_slot) - 1),
+        "status": F.get(p, 8).cast("int"),
+        "size": F.when(size_slot != F.lit("-"), size_slot.cast("decimal(38,0)").cast("bigint")),
+    }
+
+
 def parse_log_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the typed fields of each line; malformed lines get nulls.
 
-    Adds ``ok, client, ts, method, path, protocol, status, size``.  Columns a
-    query does not use are pruned before execution, so their regexes never
-    run.
+    Adds ``ok, client, ts, method, path, protocol, status, size``.  The line
+    is split once into slots and every field is read from that column;
+    columns a query does not use are pruned.  The slots come out of a
+    one-element generator so that filters on parsed fields, which Catalyst
+    pushes towards the scan, read the materialised slots instead of splitting
+    the line again for every condition.
     """
-    line = F.col(line_col)
-    ok = is_well_formed(line)
-
-    def field(expr: Column) -> Column:
-        return F.when(ok, expr)
-
-    size_text = _group(line, "size")
-    return raw.select(
-        "*",
-        ok.alias("ok"),
-        field(_group(line, "client")).alias("client"),
-        field(request_time_utc(line)).alias("ts"),
-        field(_group(line, "method")).alias("method"),
-        field(_group(line, "path")).alias("path"),
-        field(_group(line, "protocol")).alias("protocol"),
-        field(_group(line, "status").cast("int")).alias("status"),
-        field(F.when(size_text != F.lit("-"), size_text.cast("decimal(38,0)").cast("bigint"))).alias("size"),
+    with_slots = raw.select("*", F.explode(F.array(_slots(F.col(line_col)))).alias("__slots"))
+    p = F.col("__slots")
+    fields = _fields(p)
+    staged = with_slots.withColumn("ok", _well_formed(p))
+    names = ("client", "ts", "method", "path", "protocol", "status", "size")
+    return staged.select(
+        *raw.columns,
+        "ok",
+        *[F.when(F.col("ok"), fields[name]).alias(name) for name in names],
     )
 
 
@@ -129,14 +147,30 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["log_file", "line_no"])
 
 
+def well_formed_requests(raw: DataFrame) -> DataFrame:
+    """Only the well-formed lines, with their typed fields (no null padding).
+
+    Jobs that drop malformed lines anyway use this form: the layout check runs
+    once as a filter and the fields are read without re-testing it, which keeps
+    the generated code of the fused stage small.
+    """
+    slotted = raw.select("*", F.explode(F.array(_slots(F.col("line")))).alias("__slots"))
+    p = F.col("__slots")
+    fields = _fields(p)
+    kept = [c for c in raw.columns if c != "line"]
+    return slotted.where(_well_formed(p)).select(
+        *kept, *[fields[name].alias(name) for name in ("client", "ts", "method", "path", "protocol", "status", "size")]
+    )
+
+
 def parsed_requests(raw: DataFrame) -> DataFrame:
     """Well-formed lines, one per position, with ``amount`` ('-' as 0) and ``custId``.
 
     Filtering and projecting happen before the de-duplicating shuffle, so only
-    the parsed fields of well-formed lines cross the network.
+    the parsed fields of well-formed lines cross the network.  Rows sharing a
+    position are identical, so a plain ``distinct`` removes the copies.
     """
-    parsed = parse_log_lines(raw).where(F.col("ok"))
-    typed = parsed.select(
+    typed = well_formed_requests(raw).select(
         "log_file",
         "line_no",
         "client",
@@ -149,7 +183,7 @@ def parsed_requests(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
         path_customer_id(F.col("path")).alias("custId"),
     )
-    return distinct_positions(typed)
+    return typed.distinct()
 
 
 def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:
@@ -158,7 +192,7 @@ def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:
     Any status counts; a size of ``-`` counts as 0.  Whether the id is a known
     customer does not matter here.
     """
-    parsed = parse_log_lines(raw).where(F.col("ok") & (F.col("method") == F.lit("GET")))
+    requests = well_formed_requests(raw).where(F.col("method") == F.lit("GET"))
     cols = [
         "log_file",
         "line_no",
@@ -167,8 +201,7 @@ def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:
     ]
     if with_client:
         cols.append("client")
-    usage = parsed.select(*cols).where(F.col("custId").isNotNull())
-    return distinct_positions(usage)
+    return requests.select(*cols).where(F.col("custId").isNotNull()).distinct()
 
 
 def known_customers(customers: DataFrame) -> DataFrame:
