@@ -52,8 +52,11 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
-    pdf = duckdb_result(sql, data_dir)
-    return rows_of(pdf.itertuples(index=False, name=None))
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return rows_of(con.execute(sql).fetchall())
 
 
 def assert_same_rows(df, sql: str, data_dir: str, allow_empty: bool = False) -> int:
