@@ -55,3 +55,8 @@ def needle_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_parens_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bracket balance and bracket count of every line."""
     return corpus.balanced_parens(_lines(spark, data_dir))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words with at least 0.1% of all occurrences, counted in bounded memory."""
+    return corpus.frequent_words(_lines(spark, data_dir))

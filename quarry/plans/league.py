@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import clubs, league
+from quarry.operators import clubs, league, models
 from quarry.sources.tables import read_table
 
 
@@ -96,3 +96,8 @@ def club_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "player_csv"),
         _matches(spark, data_dir),
     )
+
+
+def match_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted home win, draw or away win of held-out matches from earlier results."""
+    return models.match_result_model(_matches(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import training
+from quarry.operators import models, training
 from quarry.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def training_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workouts, minutes, mean average and peak heart rate per user."""
     return training.per_user(_records(spark, data_dir))
+
+
+def sport_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sport of every held-out workout (line number divisible by 5)."""
+    return models.sport_classifier(_records(spark, data_dir))
