@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import ingest
 from quarry.operators import weblog as wl
 from quarry.operators import weblog_reports as rep
+from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 
@@ -129,3 +131,15 @@ def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_file", "line_no", "client", "ts", "method", "path", "protocol", "status", "size", "custId"
     )
 
+
+
+def log_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the logs into a typed request table and a quarantine, then read the requests back."""
+    requests_path, _ = ingest.ingest_access_logs(_logs(spark, data_dir), fresh_dir(spark, "ingest"))
+    return ingest.read_ingested(spark, requests_path)
+
+
+def billing_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer, per-day billing built by merging daily log batches oldest first."""
+    ledger = ingest.DailyBilling(spark, fresh_dir(spark, "daily-billing"))
+    return ledger.run(_logs(spark, data_dir), _customers(spark, data_dir))

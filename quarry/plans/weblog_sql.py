@@ -49,7 +49,7 @@ _REQUESTS = (
          TRY_CAST(nullif(regexp_extract(path, 'customer/([0-9]*)', 1), '') AS BIGINT) AS custId
   FROM parsed WHERE ok
 ), usage AS (
-  SELECT log_file, line_no, custId, amount, client FROM requests
+  SELECT log_file, line_no, custId, amount, client, ts FROM requests
   WHERE method = 'GET' AND custId IS NOT NULL
 ), cust AS (
   SELECT DISTINCT custId, name, streetAddr, postOffic FROM customers
@@ -174,3 +174,9 @@ FROM prior WHERE prior IS NOT NULL AND date_diff('second', ts, prior) > 3600
 LOG_INGEST_VALIDATED_SQL = _REQUESTS + """
 SELECT log_file, line_no, client, ts, method, path, protocol, status, size, custId FROM requests
 """
+
+BILLING_INCREMENTAL_MERGE_SQL = _REQUESTS + """
+SELECT custId, CAST(ts AS DATE) AS day, count(*) AS requests, CAST(sum(amount) AS BIGINT) AS bytes
+FROM usage WHERE custId IN (SELECT custId FROM customers)
+GROUP BY custId, CAST(ts AS DATE)
+"""
