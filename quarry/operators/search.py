@@ -175,3 +175,27 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
         .where(F.col("docs") >= 2)
         .select("first_doc_id", "docs", F.length("text").cast("bigint").alias("length"))
     )
+
+
+def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) -> tuple[str, str]:
+    """Store the flat term-frequency and position tables under ``out_dir``.
+
+    Both are range-partitioned and sorted by term, so each file covers a
+    narrow, ordered slice of terms and its Parquet min/max statistics let a
+    later ``term = ...`` filter skip every file and row group that cannot
+    hold the term.  Returns the two table paths.
+    """
+    spark = tokens.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tf_path = f"{out_dir.rstrip('/')}/term_frequencies"
+    pos_path = f"{out_dir.rstrip('/')}/positions"
+    tf = term_frequencies(tokens)
+    tf.repartitionByRange(parts, "term").sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(tf_path)
+    positions = token_positions(tokens).select("term", "doc_id", "pos")
+    (
+        positions.repartitionByRange(parts, "term")
+        .sortWithinPartitions("term", "doc_id", "pos")
+        .write.mode("overwrite")
+        .parquet(pos_path)
+    )
+    return tf_path, pos_path

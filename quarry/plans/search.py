@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import search
+from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 W1, W2 = "of", "the"
@@ -78,3 +79,9 @@ def bigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts shared by several documents."""
     return search.duplicate_texts(read_table(spark, data_dir, "snippets"))
+
+
+def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both indexes, then summarise the stored term-frequency table per term."""
+    tf_path, _ = search.write_indexes(_tokens(spark, data_dir), fresh_dir(spark, "search-index"))
+    return search.index_summary(spark.read.parquet(tf_path))

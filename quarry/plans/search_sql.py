@@ -73,3 +73,7 @@ DUPLICATE_SNIPPETS_SQL = """
 SELECT min(doc_id) AS first_doc_id, count(*) AS docs, CAST(length(text) AS BIGINT) AS length
 FROM snippets WHERE text IS NOT NULL GROUP BY text HAVING count(*) >= 2
 """
+
+SEARCH_INDEX_BUILD_SQL = _TOKENS + """
+SELECT term, count(*) AS docs, CAST(sum(tf) AS BIGINT) AS occurrences FROM tf GROUP BY term
+"""

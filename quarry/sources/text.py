@@ -19,7 +19,7 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str, file_col: str
     A final newline ends the last line rather than starting an empty one.
     """
     root = root.rstrip("/")
-    whole = spark.read.option("wholetext", "true").text(f"{root}/{pattern}")
+    whole = spark.read.text(f"{root}/{pattern}", wholetext=True)
     path = F.url_decode(F.col("_metadata.file_path"))
     relative = F.substring(path, F.instr(path, F.lit(root + "/")) + F.lit(len(root) + 1), F.lit(1 << 30))
     content = F.col("value")

@@ -146,7 +146,9 @@ def _league_batch_writer(match_sink: str, table_sink: str):
         spark = changed.sparkSession
         touched = changed.select("file").distinct()
         matches = changelog.latest(spark, match_sink, ["file", "match_id"]).join(touched, "file", "left_semi")
-        table = league.league_table(matches).select("file", "team", "points")
+        table = league.league_table(matches).groupBy("file").agg(
+            F.collect_list(F.struct("team", "points")).alias("standings")
+        )
         changelog.write_batch(table, batch_id, table_sink)
 
     return write
@@ -160,7 +162,8 @@ def start_league_table(
     State keeps, per (file, match_id), the valid line with the smallest line
     number seen so far, so a line arriving late with a smaller number replaces
     the one counted before.  Each micro-batch recomputes only the seasons
-    whose matches changed.
+    whose matches changed and stores each season's whole table as one row,
+    so a team that no longer appears in a season's valid matches drops out.
     """
     lines = read_lines(spark, source, LINE_SCHEMA, kw.get("max_files_per_trigger"))
     best = league.match_lines(lines).groupBy("file", "match_id").agg(
@@ -184,3 +187,9 @@ def start_league_table(
 def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The current contents of a changelog sink."""
     return changelog.latest(spark, sink, keys)
+
+
+def read_league_table(spark: SparkSession, table_sink: str) -> DataFrame:
+    """``file, team, points`` from the newest standings of every season."""
+    seasons = changelog.latest(spark, table_sink, ["file"])
+    return seasons.select("file", F.inline("standings")).select("file", "team", "points")
