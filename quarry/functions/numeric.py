@@ -12,18 +12,19 @@ _MAX_EXPONENT = 31
 def prime_factors(n: Column) -> Column:
     """Prime factors of ``n`` in ascending order, repeated by multiplicity.
 
-    Values below 2 (and nulls) give an empty array.  Trial division runs over
-    2 and the odd numbers up to the square root of ``n``; once a divisor is
-    found it is divided out completely, and whatever remains above 1 at the end
-    is itself prime.  Everything is one fold per row, so it runs as a single
-    projection without Python.
+    Values below 2 (and nulls) give an empty array.  The divisors of ``n`` up
+    to its square root are found with one cheap filter; walking them in
+    ascending order and dividing each out completely leaves only the prime
+    ones (a composite divisor no longer divides what remains), and whatever
+    remains above 1 at the end is itself prime.  Everything is array
+    functions in one projection, so no Python runs.
     """
     value = n.cast("bigint")
     root = F.floor(F.sqrt(value)).cast("bigint")
-    odd = F.when(root >= 3, F.sequence(F.lit(3).cast("bigint"), root, F.lit(2).cast("bigint"))).otherwise(
+    candidates = F.when(root >= 2, F.sequence(F.lit(2).cast("bigint"), root)).otherwise(
         F.array().cast("array<bigint>")
     )
-    candidates = F.concat(F.array(F.lit(2).cast("bigint")), odd)
+    divisors = F.filter(candidates, lambda d: value % d == 0)
     start = F.struct(value.alias("rem"), F.array().cast("array<bigint>").alias("factors"))
 
     def divide_out(acc: Column, d: Column) -> Column:
@@ -40,9 +41,9 @@ def prime_factors(n: Column) -> Column:
             powers["rem"].alias("rem"),
             F.concat(acc["factors"], F.array_repeat(d, powers["times"])).alias("factors"),
         )
-        return F.when((d * d > rem) | (rem % d != 0), acc).otherwise(divided)
+        return F.when(rem % d != 0, acc).otherwise(divided)
 
-    folded = F.aggregate(candidates, start, divide_out)
+    folded = F.aggregate(divisors, start, divide_out)
     factors = F.when(
         folded["rem"] > 1, F.concat(folded["factors"], F.array(folded["rem"]))
     ).otherwise(folded["factors"])
