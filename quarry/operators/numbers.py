@@ -22,12 +22,17 @@ def value_copies(numbers: DataFrame, col: str = "n") -> DataFrame:
     """
     counted = numbers.where(F.col(col) >= 2).groupBy(F.col(col).alias("n")).agg(F.count(F.lit(1)).alias("copies"))
     parts = int(numbers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return counted.repartition(parts, "n")
+    return counted.repartition(parts)
 
 
 def factor_table(numbers: DataFrame, col: str = "n") -> DataFrame:
-    """``n, factors, copies``: prime factors (ascending, with multiplicity) per distinct value."""
-    return value_copies(numbers, col).select("n", prime_factors(F.col("n")).alias("factors"), "copies")
+    """``n, factors, copies``: prime factors (ascending, with multiplicity) per distinct value.
+
+    The factor array comes out of a one-element generator, so later
+    expressions that read it several times do not factorise again.
+    """
+    counted = value_copies(numbers, col)
+    return counted.select("n", F.explode(F.array(prime_factors(F.col("n")))).alias("factors"), "copies")
 
 
 def factor_histogram(numbers: DataFrame, col: str = "n") -> DataFrame:
@@ -35,12 +40,14 @@ def factor_histogram(numbers: DataFrame, col: str = "n") -> DataFrame:
     factored = factor_table(numbers, col)
     per_prime = factored.select(
         "copies",
-        "factors",
-        F.explode(F.array_distinct("factors")).alias("prime"),
-    ).select(
-        "prime",
-        "copies",
-        F.size(F.filter("factors", lambda f: f == F.col("prime"))).alias("multiplicity"),
+        F.inline(
+            F.transform(
+                F.array_distinct("factors"),
+                lambda p: F.struct(
+                    p.alias("prime"), F.size(F.filter("factors", lambda f: f == p)).alias("multiplicity")
+                ),
+            )
+        ),
     )
     return per_prime.groupBy("prime").agg(
         F.sum(F.col("multiplicity") * F.col("copies")).cast("bigint").alias("occurrences"),
