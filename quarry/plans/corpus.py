@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import corpus
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_lines_table, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "article_lines")
+    return read_lines_table(spark, data_dir, "article_lines")
 
 
 def article_corpus_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import clubs, league, models
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_lines_table, read_table
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return league.read_matches(read_table(spark, data_dir, "match_csv"))
+    return league.read_matches(read_lines_table(spark, data_dir, "match_csv"))
 
 
 def read_match_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from quarry.operators import search
 from quarry.session import fresh_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_lines_table, read_table
 
 W1, W2 = "of", "the"
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.tokenize(read_table(spark, data_dir, "snippets"))
+    return search.tokenize(read_lines_table(spark, data_dir, "snippets"))
 
 
 def tokenize_snippets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import models, training
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_lines_table, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "training_jsonl")
+    return read_lines_table(spark, data_dir, "training_jsonl")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

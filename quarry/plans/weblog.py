@@ -13,11 +13,11 @@ from quarry.operators import ingest
 from quarry.operators import weblog as wl
 from quarry.operators import weblog_reports as rep
 from quarry.session import fresh_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_lines_table, read_table
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    return read_lines_table(spark, data_dir, "access_log")
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,3 +12,23 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A table written as one Parquet row group is read by a single task, which
+    would then also do all of the text parsing.  Such input is dealt
+    round-robin over the cores first; input already split into at least that
+    many partitions (any large table) is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of raw text lines for parsing, spread over the cores if it is narrow."""
+    return spread_narrow(read_table(spark, data_dir, name))
