@@ -130,7 +130,15 @@ def per_user(recs: DataFrame) -> DataFrame:
     )
 
 
-def running(recs: DataFrame, sport: str = "running") -> DataFrame:
-    return recs.where(F.col("sportType") == F.lit(sport)).select(
-        "file", "line_no", "userId", "length", "maxHR", "averageHR", "comment"
-    )
+def select_workouts(recs: DataFrame, predicate: str) -> DataFrame:
+    """Workouts satisfying a SQL predicate over the record fields, e.g. ``"sportType = 'running'"``.
+
+    The predicate goes through Spark's SQL parser, so it can be supplied as
+    configuration rather than code.
+    """
+    return recs.where(predicate).select("file", "line_no", "userId", "length", "maxHR", "averageHR", "comment")
+
+
+def running(recs: DataFrame) -> DataFrame:
+    """Workouts whose sport is exactly ``running`` (case-sensitive)."""
+    return select_workouts(recs, "sportType = 'running'")

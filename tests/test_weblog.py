@@ -159,3 +159,32 @@ def test_daily_billing_reprocessing_does_not_double(spark, scratch):
     again = sorted(tuple(r) for r in ledger.table().collect())
     assert first == again
     assert [(str(d), n, b) for _, d, n, b in again] == [("2016-03-13", 1, 12345), ("2016-03-14", 2, 24690)]
+
+
+def test_slot_parser_agrees_with_whole_line_pattern(spark, data_root):
+    import os
+
+    tables = [os.path.join(data_root, d, "access_log.parquet") for d in ("sf0.01", "odd")]
+    raw = spark.read.parquet(*[t for t in tables if os.path.exists(t)])
+    # Made-up variants of a good line that probe each slot check.
+    variants = [
+        GOOD.replace(" 200 ", " 2000 "),
+        GOOD.replace("'GET", "'"),
+        GOOD.replace("HTTP/1.1'", "'"),
+        GOOD.replace("+0200]", "+020]"),
+        GOOD.replace("[14", "[4"),
+        GOOD + "  two spaces",
+        GOOD.replace("10.0.0.1", ""),
+        GOOD.replace("'GET /api", "'GET  /api"),
+        GOOD.replace("HTTP/1.1'", "HTTP/1.1\""),
+        "a b c [14/Mar/2016:10:00:00 +0200] \"GET x'y HTTP/1.0\" 500 -",
+        GOOD.replace(" 12345", " 12345\r"),
+    ]
+    extra = _logs(spark, [("v", i, line) for i, line in enumerate(variants)])
+    both = raw.unionByName(extra)
+    checked = weblog.parse_log_lines(both).select(
+        "ok", F.col("line").rlike(weblog.LOG_LINE_PATTERN).alias("pattern"), "line"
+    )
+    disagree = checked.where(F.col("ok") != F.col("pattern")).limit(5).collect()
+    assert disagree == []
+    assert checked.where("ok").count() > 0 and checked.where("not ok").count() > 0
