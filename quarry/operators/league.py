@@ -198,3 +198,19 @@ def head_to_head(matches: DataFrame) -> DataFrame:
         F.sum(gf).cast("bigint").alias("goals_for"),
         F.sum(ga).cast("bigint").alias("goals_against"),
     )
+
+
+def season_attendance(matches: DataFrame) -> DataFrame:
+    """Matches with a known audience, total and truncated average per league and season.
+
+    League and season come from the file path ``<league>/<season>.csv``.
+    """
+    known = home_audiences(matches).select(
+        F.regexp_extract("file", r"^(.*)/[^/]*$", 1).alias("league"),
+        F.regexp_extract("file", r"([^/]*?)(\.[^./]*)?$", 1).alias("season"),
+        "audience",
+    )
+    per_season = known.groupBy("league", "season").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum(F.col("audience").cast("bigint")).alias("total")
+    )
+    return per_season.select("league", "season", "matches", "total", F.expr("total div matches").alias("average"))

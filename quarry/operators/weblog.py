@@ -117,6 +117,7 @@ def _fields(p: Column) -> dict[str, Column]:
         "protocol": F.substring(protocol_slot, F.lit(1), F.length(protocol_slot) - 1),
         "status": F.get(p, 8).cast("int"),
         "size": F.when(size_slot != F.lit("-"), size_slot.cast("decimal(38,0)").cast("bigint")),
+        "rest": F.get(p, 10),
     }
 
 
@@ -147,20 +148,20 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["log_file", "line_no"])
 
 
-def well_formed_requests(raw: DataFrame) -> DataFrame:
+def well_formed_requests(raw: DataFrame, with_rest: bool = False) -> DataFrame:
     """Only the well-formed lines, with their typed fields (no null padding).
 
     Jobs that drop malformed lines anyway use this form: the layout check runs
     once as a filter and the fields are read without re-testing it, which keeps
-    the generated code of the fused stage small.
+    the generated code of the fused stage small.  ``with_rest`` adds ``rest``,
+    the text after the size (referer and agent), null when there is none.
     """
     slotted = raw.select("*", F.explode(F.array(_slots(F.col("line")))).alias("__slots"))
     p = F.col("__slots")
     fields = _fields(p)
     kept = [c for c in raw.columns if c != "line"]
-    return slotted.where(_well_formed(p)).select(
-        *kept, *[fields[name].alias(name) for name in ("client", "ts", "method", "path", "protocol", "status", "size")]
-    )
+    names = ["client", "ts", "method", "path", "protocol", "status", "size"] + (["rest"] if with_rest else [])
+    return slotted.where(_well_formed(p)).select(*kept, *[fields[name].alias(name) for name in names])
 
 
 def parsed_requests(raw: DataFrame) -> DataFrame:

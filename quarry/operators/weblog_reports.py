@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.weblog import customer_totals, known_customers
+from quarry.operators.weblog import customer_totals, known_customers, well_formed_requests
 
 # HTTP status labels used by the status report.
 STATUS_LABELS = [
@@ -236,3 +236,60 @@ def bytes_percentiles(usage: DataFrame, customers: DataFrame, accuracy: int = 10
         F.col("q")[1].cast("bigint").alias("p95"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+# Buckets per customer when ranking its clients, so that one busy customer's
+# clients are ranked in many tasks before the final per-customer ranking.
+CLIENT_RANK_BUCKETS = 16
+
+
+def top_clients(usage_with_client: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` client addresses with most bytes per known customer, ties by address.
+
+    Bytes are summed per (customer, client) with partial aggregation; clients
+    are then ranked within hash buckets of each customer, keeping ``k`` per
+    bucket, and only those survivors are ranked per customer.  No task ever
+    holds all clients of a hot customer.
+    """
+    per_client = usage_with_client.join(customers.select("custId"), "custId", "left_semi").groupBy(
+        "custId", "client"
+    ).agg(F.sum("amount").cast("bigint").alias("bytes"), F.count(F.lit(1)).alias("requests"))
+    bucket = F.pmod(F.xxhash64("client"), F.lit(CLIENT_RANK_BUCKETS))
+    order = [F.desc("bytes"), F.asc("client")]
+    in_bucket = Window.partitionBy("custId", "bucket").orderBy(*order)
+    survivors = (
+        per_client.withColumn("bucket", bucket)
+        .withColumn("r", F.row_number().over(in_bucket))
+        .where(F.col("r") <= k)
+        .drop("r", "bucket")
+    )
+    final = Window.partitionBy("custId").orderBy(*order)
+    return (
+        survivors.withColumn("rank", F.row_number().over(final).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("custId", "rank", "client", "requests", "bytes")
+    )
+
+
+# Host of a referer URL written in double quotes right after the size.
+REFERER_HOST = r'^"[a-zA-Z][a-zA-Z0-9+.-]*://([^/":?#]+)'
+
+
+def referer_domains(raw: DataFrame) -> DataFrame:
+    """Requests and bytes per referer host, from well-formed lines that carry a referer.
+
+    The referer is a double-quoted URL right after the size; lines without
+    one, or with ``"-"``, are not counted.  Hosts are lower-cased.
+    """
+    reqs = well_formed_requests(raw, with_rest=True).select(
+        "log_file",
+        "line_no",
+        F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
+        F.lower(F.regexp_extract(F.coalesce(F.col("rest"), F.lit("")), REFERER_HOST, 1)).alias("host"),
+    )
+    return (
+        reqs.where(F.col("host") != F.lit(""))
+        .distinct()
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("amount").cast("bigint").alias("bytes"))
+    )

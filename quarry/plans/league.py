@@ -101,3 +101,8 @@ def club_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted home win, draw or away win of held-out matches from earlier results."""
     return models.match_result_model(_matches(spark, data_dir))
+
+
+def season_attendance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience totals and averages per league and season."""
+    return league.season_attendance(_matches(spark, data_dir))

@@ -111,3 +111,11 @@ SELECT c.club, coalesce(cs.stadiums, []::VARCHAR[]) AS stadiums,
        coalesce(pc.players, 0) AS players, coalesce(hg.home_games, 0) AS home_games
 FROM clubs c LEFT JOIN cs USING (club) LEFT JOIN pc USING (club) LEFT JOIN hg USING (club)
 """
+
+SEASON_ATTENDANCE_TREND_SQL = _MATCHES + r"""
+SELECT regexp_extract(file, '^(.*)/[^/]*$', 1) AS league,
+       regexp_extract(file, '([^/]*?)(\.[^./]*)?$', 1) AS season,
+       count(*) AS matches, CAST(sum(audience) AS BIGINT) AS total,
+       CAST(sum(audience) // count(*) AS BIGINT) AS average
+FROM matches WHERE audience IS NOT NULL GROUP BY 1, 2
+"""

@@ -143,3 +143,14 @@ def billing_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer, per-day billing built by merging daily log batches oldest first."""
     ledger = ingest.DailyBilling(spark, fresh_dir(spark, "daily-billing"))
     return ledger.run(_logs(spark, data_dir), _customers(spark, data_dir))
+
+
+def top_clients_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five client addresses with most billed bytes per known customer."""
+    usage = wl.usage_lines(_logs(spark, data_dir), with_client=True)
+    return rep.top_clients(usage, _customers(spark, data_dir), 5)
+
+
+def referer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per referer host."""
+    return rep.referer_domains(_logs(spark, data_dir))

@@ -180,3 +180,25 @@ SELECT custId, CAST(ts AS DATE) AS day, count(*) AS requests, CAST(sum(amount) A
 FROM usage WHERE custId IN (SELECT custId FROM customers)
 GROUP BY custId, CAST(ts AS DATE)
 """
+
+TOP_CLIENTS_PER_CUSTOMER_SQL = _REQUESTS + """
+, per_client AS (
+  SELECT custId, client, count(*) AS requests, CAST(sum(amount) AS BIGINT) AS bytes
+  FROM usage WHERE custId IN (SELECT custId FROM customers) GROUP BY custId, client
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY custId ORDER BY bytes DESC, client COLLATE C) AS INTEGER) AS rank
+  FROM per_client
+)
+SELECT custId, rank, client, requests, bytes FROM ranked WHERE rank <= 5
+"""
+
+REFERER_DOMAINS_SQL = PARSED_LINES_SQL + r"""
+, rest AS (
+  SELECT p.log_file, p.line_no, coalesce(p.size, 0) AS amount,
+         lower(regexp_extract(regexp_extract(l.line, '^(?:[^ ]* ){10}(.*)$', 1),
+                              '^"[a-zA-Z][a-zA-Z0-9+.-]*://([^/":?#]+)', 1)) AS host
+  FROM parsed p JOIN (SELECT DISTINCT log_file, line_no, line FROM access_log) l USING (log_file, line_no)
+  WHERE p.ok
+)
+SELECT host, count(*) AS requests, CAST(sum(amount) AS BIGINT) AS bytes FROM rest WHERE host <> '' GROUP BY host
+"""
