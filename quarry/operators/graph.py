@@ -29,8 +29,13 @@ ROUNDS = 10
 
 
 def distinct_pages(web_links: DataFrame) -> DataFrame:
-    """Crawled pages counted once; rows with the same page are identical."""
-    return web_links.dropDuplicates(["page"])
+    """Crawled pages counted once.
+
+    Rows with the same page are identical copies, so a hash ``distinct`` over
+    the whole row removes them (keeping the links as a grouping key avoids
+    the sort-based aggregate that picking one array per page would need).
+    """
+    return web_links.select("page", "links").distinct()
 
 
 def edges(web_links: DataFrame) -> DataFrame:

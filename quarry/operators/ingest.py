@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.timestamps import day_of
 from quarry.operators import weblog
 
 _FILE_DATE = r"(\d{8})$"
@@ -42,7 +43,7 @@ def ingest_access_logs(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     """
     requests_path = f"{out_dir.rstrip('/')}/requests"
     quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    clean = validated_requests(raw).withColumn("day", F.to_date("ts"))
+    clean = validated_requests(raw).withColumn("day", day_of(F.col("ts")))
     clean.write.mode("overwrite").partitionBy("day").parquet(requests_path)
     quarantined_lines(raw).write.mode("overwrite").parquet(quarantine_path)
     return requests_path, quarantine_path
@@ -69,7 +70,7 @@ def _daily_usage(raw_batch: DataFrame, customers: DataFrame, extra_keys: list[st
             *keys,
             "log_file",
             "line_no",
-            F.to_date("ts").alias("day"),
+            day_of(F.col("ts")).alias("day"),
             weblog.path_customer_id(F.col("path")).alias("custId"),
             F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
         )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.timestamps import hour_start
 from quarry.operators.weblog import customer_totals, known_customers, well_formed_requests
 
 # HTTP status labels used by the status report.
@@ -97,7 +98,7 @@ def hourly_request_counts(requests: DataFrame) -> DataFrame:
     """Requests, GET bytes and distinct clients per UTC hour."""
     get_bytes = F.when(F.col("method") == F.lit("GET"), F.col("amount")).otherwise(F.lit(0))
     return (
-        requests.withColumn("hour", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
+        requests.withColumn("hour", hour_start(F.col("ts")))
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -140,7 +141,7 @@ def client_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     """
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
     reqs = requests.where(F.col("ts").isNotNull()).select(
-        "client", "ts", "amount", F.date_trunc("hour", F.col("ts")).alias("bucket")
+        "client", "ts", "amount", hour_start(F.col("ts")).alias("bucket")
     )
     in_bucket = Window.partitionBy("client", "bucket").orderBy("ts")
     local = reqs.withColumn(

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.timestamps import hour_start
 from quarry.operators import corpus, league, training, weblog
 from quarry.streaming import changelog
 
@@ -85,7 +86,7 @@ def start_hourly_bytes(
         .select("log_file", "line_no", "ts", F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"))
         .dropDuplicates(["log_file", "line_no"])
     )
-    hourly = gets.groupBy(F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour")).agg(
+    hourly = gets.groupBy(hour_start(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("amount").cast("bigint").alias("bytes")
     )
     return _start(hourly, checkpoint, "hourly_bytes", foreach_batch=changelog.writer(sink), trigger_once=trigger_once)

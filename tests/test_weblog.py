@@ -188,3 +188,16 @@ def test_slot_parser_agrees_with_whole_line_pattern(spark, data_root):
     disagree = checked.where(F.col("ok") != F.col("pattern")).limit(5).collect()
     assert disagree == []
     assert checked.where("ok").count() > 0 and checked.where("not ok").count() > 0
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    # 02:30 UTC on 13 March 2016 falls in a daylight-saving gap of US zones.
+    line = "10.0.0.9 - - [13/Mar/2016:02:30:00 +0000] 'GET /api/customer/1/data/x HTTP/1.1' 200 10"
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        reqs = weblog.parsed_requests(_logs(spark, [("f", 1, line)]))
+        hours = [r["hour"] for r in weblog_reports.hourly_request_counts(reqs).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert hours == [dt.datetime(2016, 3, 13, 2, 0, 0)]
