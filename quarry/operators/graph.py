@@ -267,9 +267,12 @@ def random_surfer_rank(
     estimate of the damped PageRank in which dead ends pass nothing on.
 
     Randomness is a hash of (start page, walker, step, seed), so a recomputed
-    task repeats the same walk.  Surfers are rows; every step is a join with
-    the pages' link lists, and surfers and visit counts are checkpointed every
-    ``steps_per_checkpoint`` steps.  The walk runs until no surfer is left.
+    task repeats the same walk.  Surfers are rows and every step is a join
+    with the pages' link lists.  Steps run in blocks: within a block each
+    surfer carries the pages it visited and a stopped surfer carries a null
+    position, so a block is one lineage that is materialised once; visit
+    counts and the surviving surfers are then checkpointed.  The walk runs
+    until no surfer is left.
     """
     checkpoint_root(web_links.sparkSession)
     pages = distinct_pages(web_links).where(F.size("links") > 0).select(
@@ -285,31 +288,32 @@ def random_surfer_rank(
     visits = walkers.groupBy("at").agg(F.count(F.lit(1)).alias("visits")).checkpoint(eager=True)
     walkers = walkers.checkpoint(eager=True)
     step = 0
-    while True:
-        block = []
+    while not walkers.isEmpty():
+        moving = walkers.withColumn("trail", F.array().cast("array<string>"))
         for _ in range(steps_per_checkpoint):
             step += 1
-            here = walkers.join(pages, "at", "inner")
-            go_on = _uniform(F.col("start"), F.col("k"), F.lit(step), F.lit(seed), F.lit("go")) < F.lit(damping)
-            pick = F.pmod(F.xxhash64(F.col("start"), F.col("k"), F.lit(step), F.lit(seed), F.lit("link")), F.size("links"))
-            walkers = (
-                here.where(go_on)
-                .select("start", "k", F.get(F.col("links"), pick.cast("int")).alias("at"))
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            here = moving.join(pages, "at", "left")
+            go_on = (
+                F.col("links").isNotNull()
+                & (F.size("links") > 0)
+                & (_uniform(F.col("start"), F.col("k"), F.lit(step), F.lit(seed), F.lit("go")) < F.lit(damping))
             )
-            block.append(walkers)
-            if walkers.isEmpty():
-                break
-        stepped = block[0].select("at")
-        for extra in block[1:]:
-            stepped = stepped.unionAll(extra.select("at"))
-        counted = stepped.groupBy("at").agg(F.count(F.lit(1)).alias("visits"))
+            pick = F.pmod(
+                F.xxhash64(F.col("start"), F.col("k"), F.lit(step), F.lit(seed), F.lit("link")), F.size("links")
+            )
+            nxt = F.when(go_on, F.get(F.col("links"), pick.cast("int")))
+            moving = here.select("start", "k", nxt.alias("at"), "trail").select(
+                "start",
+                "k",
+                "at",
+                F.when(F.col("at").isNotNull(), F.array_append("trail", F.col("at"))).otherwise(F.col("trail")).alias(
+                    "trail"
+                ),
+            )
+        moving = moving.checkpoint(eager=True)
+        counted = moving.select(F.explode("trail").alias("at")).groupBy("at").agg(F.count(F.lit(1)).alias("visits"))
         visits = visits.unionByName(counted).groupBy("at").agg(F.sum("visits").alias("visits")).checkpoint(eager=True)
-        walkers = walkers.checkpoint(eager=True)
-        for cached in block:
-            cached.unpersist()
-        if walkers.isEmpty():
-            break
+        walkers = moving.where(F.col("at").isNotNull()).select("start", "k", "at")
     scale = (1.0 - damping) / (n * walkers_per_page)
     result = verts.join(visits, verts["page"] == visits["at"], "left").select(
         "page", (F.coalesce(F.col("visits"), F.lit(0)).cast("double") * F.lit(scale)).alias("rank_est")
