@@ -1,8 +1,8 @@
 """Reports over parsed requests: customers, hours, statuses, sessions, lateness.
 
 Every report aggregates with partial (map-side) aggregation before its
-shuffle.  Order-dependent work (sessions, lateness) is split into bounded
-buckets first and stitched together over the much smaller per-bucket
+shuffle.  Order-dependent work (sessions, lateness) is first summarised per
+bounded bucket and then stitched together over the much smaller per-bucket
 summaries, so a client or a log file holding a third of all lines never has
 to be sorted in one task.
 """
@@ -134,24 +134,25 @@ def status_label_counts(spark: SparkSession, requests: DataFrame) -> DataFrame:
 def client_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per client: runs of requests with gaps of at most ``gap_seconds``.
 
-    Step one sessionises each (client, hour) bucket with a window, so a busy
-    client is spread over many tasks.  Step two stitches bucket sessions
-    together per client; their number is bounded by the hours in the data,
-    not by the request count.
+    Time is cut into buckets ``gap_seconds`` long.  Two requests in the same
+    bucket are less than a gap apart, so a bucket never splits a session:
+    each (client, bucket) is summarised by one aggregation (partial, so a busy
+    client is pre-summed in every task).  The summaries are then stitched per
+    client in time order; a client has at most one summary per bucket, a
+    number bounded by the time span, not by the request count.
     """
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
-    reqs = requests.where(F.col("ts").isNotNull()).select(
-        "client", "ts", "amount", hour_start(F.col("ts")).alias("bucket")
-    )
-    in_bucket = Window.partitionBy("client", "bucket").orderBy("ts")
-    local = reqs.withColumn(
-        "brk", F.when(F.col("ts") - F.lag("ts").over(in_bucket) > gap, 1).otherwise(0)
-    ).withColumn("local_id", F.sum("brk").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = local.groupBy("client", "bucket", "local_id").agg(
-        F.min("ts").alias("start"),
-        F.max("ts").alias("end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("amount").alias("bytes"),
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col("ts")) / F.lit(gap_seconds))
+    pieces = (
+        requests.where(F.col("ts").isNotNull())
+        .groupBy("client", bucket.alias("bucket"))
+        .agg(
+            F.min("ts").alias("start"),
+            F.max("ts").alias("end"),
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("amount").alias("bytes"),
+        )
     )
     per_client = Window.partitionBy("client").orderBy("start")
     stitched = pieces.withColumn(
