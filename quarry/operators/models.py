@@ -7,8 +7,9 @@
   regression.
 
 Both hold out a deterministic part of the data (rows whose line number is a
-multiple of five) for evaluation, train on the rest, and return the
-predictions for the held-out rows.  Training is distributed by Spark ML;
+multiple of five) for evaluation and train on the rest.  The sport
+classifier returns predictions for the held-out workouts; the match model
+returns every match, flagged when it was held out.  Training is distributed by Spark ML;
 features are built with window functions over small per-team partitions.
 """
 
@@ -117,10 +118,13 @@ MATCH_FEATURES = [
 
 
 def match_result_model(matches: DataFrame) -> DataFrame:
-    """Held-out matches with actual and predicted result (H, D or A) and probabilities."""
+    """Every match with its actual and predicted result (H, D or A) and probabilities.
+
+    The model is fitted on matches whose line number is not a multiple of
+    five; ``held_out`` marks the others, on which accuracy should be judged.
+    """
     examples = match_features(matches)
     train = examples.where(~_held_out(F.col("line_no")))
-    test = examples.where(_held_out(F.col("line_no")))
     indexer = StringIndexer(inputCol="result", outputCol="label").fit(train)
     pipeline = Pipeline(
         stages=[
@@ -131,11 +135,13 @@ def match_result_model(matches: DataFrame) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    scored = model.transform(examples.withColumn("held_out", _held_out(F.col("line_no"))))
     p = vector_to_array("probability")
     labels = indexer.labels
     prob_cols = [
         (p[labels.index(k)] if k in labels else F.lit(0.0)).alias(name)
         for k, name in (("H", "p_home"), ("D", "p_draw"), ("A", "p_away"))
     ]
-    return scored.select("file", "match_id", "home_team", "away_team", "result", "predicted", *prob_cols)
+    return scored.select(
+        "file", "match_id", "home_team", "away_team", "held_out", "result", "predicted", *prob_cols
+    )

@@ -89,7 +89,9 @@ def test_sport_classifier_beats_the_bar_on_held_out_rows(spark, sf001):
 
 
 def test_match_model_beats_always_home(spark, sf001):
-    result = league_plans.match_result_model(spark, sf001)
+    everything = league_plans.match_result_model(spark, sf001)
+    assert everything.count() == league_plans.read_match_csv(spark, sf001).count()
+    result = everything.where("held_out")
     row = result.agg(
         F.avg((F.col("predicted") == F.col("result")).cast("double")).alias("acc"),
         F.avg((F.col("result") == F.lit("H")).cast("double")).alias("home"),
@@ -129,4 +131,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, query, monkeypatch)
 
     for module in (corpus, league, search, weblog):
         monkeypatch.setattr(module, "read_table", spread)
+        if hasattr(module, "read_lines_table"):
+            monkeypatch.setattr(module, "read_lines_table", spread)
     assert sorted(tuple(r) for r in query(spark, sf001).collect()) == plain
