@@ -31,7 +31,7 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
         weblog.parse_log_lines(raw)
         .where(~F.col("ok"))
         .select("log_file", "line_no", "line")
-        .dropDuplicates(["log_file", "line_no"])
+        .distinct()
     )
 
 

@@ -83,7 +83,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         _with_parts(lines)
         .where(~_valid(p))
         .select("file", "line_no", "line", reason.alias("reason"))
-        .dropDuplicates(["file", "line_no"])
+        .distinct()
     )
 
 

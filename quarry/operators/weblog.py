@@ -144,8 +144,13 @@ def parse_log_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """Collapse rows repeated by re-shipped files: one row per (log_file, line_no)."""
-    return df.dropDuplicates(["log_file", "line_no"])
+    """Collapse rows repeated by re-shipped files: one row per (log_file, line_no).
+
+    Rows sharing a position are identical copies, so a hash ``distinct`` over
+    the whole row gives one row per position without the sort-based aggregate
+    that picking one text per key would need.
+    """
+    return df.distinct()
 
 
 def well_formed_requests(raw: DataFrame, with_rest: bool = False) -> DataFrame:
@@ -207,7 +212,7 @@ def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:
 
 def known_customers(customers: DataFrame) -> DataFrame:
     """Distinct customer rows; rows with the same id are identical copies."""
-    return customers.dropDuplicates(["custId"])
+    return customers.distinct()
 
 
 def customer_totals(usage: DataFrame) -> DataFrame:

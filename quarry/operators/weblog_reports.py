@@ -176,13 +176,12 @@ def duplicate_positions(raw: DataFrame) -> DataFrame:
 
 
 def customer_master(customers: DataFrame) -> DataFrame:
-    """One row per customer id with its stored values and number of copies."""
-    return customers.groupBy("custId").agg(
-        F.first("name").alias("name"),
-        F.first("streetAddr").alias("streetAddr"),
-        F.first("postOffic").alias("postOffic"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    """One row per customer id with its stored values and number of copies.
+
+    Rows with the same id are identical, so grouping by the whole row is one
+    row per id and stays a hash aggregation.
+    """
+    return customers.groupBy("custId", "name", "streetAddr", "postOffic").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_lines(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
