@@ -56,24 +56,46 @@ def vertices(web_links: DataFrame, edge_df: DataFrame | None = None) -> DataFram
 
 
 def degree_stats(web_links: DataFrame) -> DataFrame:
-    """Out-degree, distinct out-degree, in-degree and crawl flag of every vertex."""
-    e = edges(web_links)
-    out = e.groupBy(F.col("src").alias("page")).agg(
-        F.count(F.lit(1)).alias("out_degree"), F.countDistinct("dst").alias("distinct_out")
-    )
-    inc = e.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("in_degree"))
-    zero = F.lit(0).cast("bigint")
+    """Out-degree, distinct out-degree, in-degree and crawl flag of every vertex.
+
+    One pass: each link of a crawled page (or the page alone, when its list
+    is empty or null) gives a row for the page, counting the outgoing link,
+    and a row for the target, counting the incoming one; a single aggregation
+    per vertex then yields all four figures, so the links are read,
+    de-duplicated and shuffled once.
+    """
+    pages = distinct_pages(web_links)
+    link = pages.select("page", F.explode_outer("links").alias("dst"))
+    has = F.col("dst").isNotNull()
+    incidence = link.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("page").alias("vertex"),
+                    F.lit(True).alias("in_table"),
+                    F.when(has, 1).otherwise(0).alias("out"),
+                    F.lit(0).alias("inn"),
+                    F.col("dst").alias("dst"),
+                ),
+                F.struct(
+                    F.col("dst").alias("vertex"),
+                    F.lit(False).alias("in_table"),
+                    F.lit(0).alias("out"),
+                    F.lit(1).alias("inn"),
+                    F.lit(None).cast("string").alias("dst"),
+                ),
+            )
+        )
+    ).where(F.col("vertex").isNotNull())
     return (
-        vertices(web_links, e)
-        .join(out, "page", "left")
-        .join(inc, "page", "left")
-        .select(
-            "page",
-            F.coalesce("out_degree", zero).alias("out_degree"),
-            F.coalesce("distinct_out", zero).alias("distinct_out"),
-            F.coalesce("in_degree", zero).alias("in_degree"),
-            "in_table",
+        incidence.groupBy("vertex")
+        .agg(
+            F.sum("out").cast("bigint").alias("out_degree"),
+            F.countDistinct("dst").alias("distinct_out"),
+            F.sum("inn").cast("bigint").alias("in_degree"),
+            F.max("in_table").alias("in_table"),
         )
+        .select(F.col("vertex").alias("page"), "out_degree", "distinct_out", "in_degree", "in_table")
     )
 
 

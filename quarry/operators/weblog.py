@@ -169,27 +169,25 @@ def well_formed_requests(raw: DataFrame, with_rest: bool = False) -> DataFrame:
     return slotted.where(_well_formed(p)).select(*kept, *[fields[name].alias(name) for name in names])
 
 
-def parsed_requests(raw: DataFrame) -> DataFrame:
-    """Well-formed lines, one per position, with ``amount`` ('-' as 0) and ``custId``.
+REQUEST_COLUMNS = ("client", "ts", "method", "path", "protocol", "status", "size", "amount", "custId")
 
-    Filtering and projecting happen before the de-duplicating shuffle, so only
-    the parsed fields of well-formed lines cross the network.  Rows sharing a
-    position are identical, so a plain ``distinct`` removes the copies.
+
+def parsed_requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
+    """Well-formed lines, one per position: ``log_file, line_no`` and ``columns``.
+
+    Besides the parsed fields, ``amount`` is the size with '-' as 0 and
+    ``custId`` the id in the path.  Only the requested columns are projected
+    before the de-duplicating shuffle, so a report moves just what it uses.
+    Rows sharing a position are identical, so a plain ``distinct`` removes
+    the copies.
     """
-    typed = well_formed_requests(raw).select(
-        "log_file",
-        "line_no",
-        "client",
-        "ts",
-        "method",
-        "path",
-        "protocol",
-        "status",
-        "size",
-        F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
-        path_customer_id(F.col("path")).alias("custId"),
-    )
-    return typed.distinct()
+    reqs = well_formed_requests(raw)
+    derived = {
+        "amount": F.coalesce(F.col("size"), F.lit(0).cast("bigint")),
+        "custId": path_customer_id(F.col("path")),
+    }
+    cols = [derived[c].alias(c) if c in derived else F.col(c) for c in columns]
+    return reqs.select("log_file", "line_no", *cols).distinct()
 
 
 def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timestamps import hour_start
 from quarry.operators.weblog import customer_totals, known_customers, well_formed_requests
+from quarry.session import checkpoint_root
 
 # HTTP status labels used by the status report.
 STATUS_LABELS = [
@@ -188,22 +189,33 @@ def late_lines(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     """Lines whose request time is well before a time written earlier in the file.
 
     ``prior`` is the running maximum of earlier times in the same file.  The
-    file is cut into stretches of :data:`LINES_PER_STRETCH` lines; the maximum
-    of each stretch is carried forward over the (few) stretches of a file, and
-    the running maximum inside a stretch is a window over that stretch only.
+    file is cut into stretches of :data:`LINES_PER_STRETCH` lines.  One window
+    over each stretch gives both the running maximum inside the stretch and
+    the stretch's maximum; the stretch maxima are carried forward over the
+    (few) stretches of a file and joined back.  The compact (file, line,
+    time) rows are checkpointed into the shared checkpoint folder first, so
+    both branches read them instead of parsing the log twice.
     """
-    reqs = requests.where(F.col("ts").isNotNull()).select(
-        "log_file", "line_no", "ts", F.floor(F.col("line_no") / LINES_PER_STRETCH).alias("stretch")
-    )
-    stretch_max = reqs.groupBy("log_file", "stretch").agg(F.max("ts").alias("stretch_max"))
-    before = Window.partitionBy("log_file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = stretch_max.select("log_file", "stretch", F.max("stretch_max").over(before).alias("carried"))
-    inside = (
-        Window.partitionBy("log_file", "stretch").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(requests.sparkSession)
+    reqs = (
+        requests.where(F.col("ts").isNotNull())
+        .select("log_file", "line_no", "ts", F.floor(F.col("line_no") / LINES_PER_STRETCH).alias("stretch"))
+        .checkpoint(eager=True)
     )
-    with_prior = reqs.withColumn("inside", F.max("ts").over(inside)).join(
-        carried, ["log_file", "stretch"], "left"
+    stretch = Window.partitionBy("log_file", "stretch")
+    inside = stretch.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    windowed = reqs.select(
+        "log_file",
+        "line_no",
+        "ts",
+        "stretch",
+        F.max("ts").over(inside).alias("inside"),
+        F.max("ts").over(stretch).alias("stretch_max"),
     )
+    per_stretch = windowed.groupBy("log_file", "stretch").agg(F.max("stretch_max").alias("stretch_max"))
+    before = Window.partitionBy("log_file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_stretch.select("log_file", "stretch", F.max("stretch_max").over(before).alias("carried"))
+    with_prior = windowed.join(carried, ["log_file", "stretch"], "left")
     prior = F.greatest(F.col("inside"), F.col("carried"))
     lateness = F.timestamp_diff("SECOND", F.col("ts"), prior)
     return (

@@ -82,22 +82,23 @@ def usage_by_post_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, GET bytes and distinct clients per UTC hour."""
-    return rep.hourly_request_counts(wl.parsed_requests(_logs(spark, data_dir)))
+    reqs = wl.parsed_requests(_logs(spark, data_dir), ("client", "ts", "method", "amount"))
+    return rep.hourly_request_counts(reqs)
 
 
 def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes and '-' sizes per HTTP status."""
-    return rep.request_status_summary(wl.parsed_requests(_logs(spark, data_dir)))
+    return rep.request_status_summary(wl.parsed_requests(_logs(spark, data_dir), ("status", "size", "amount")))
 
 
 def status_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per status label from a literal label table."""
-    return rep.status_label_counts(spark, wl.parsed_requests(_logs(spark, data_dir)))
+    return rep.status_label_counts(spark, wl.parsed_requests(_logs(spark, data_dir), ("status",)))
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per client with gaps of at most 30 minutes."""
-    return rep.client_sessions(wl.parsed_requests(_logs(spark, data_dir)))
+    return rep.client_sessions(wl.parsed_requests(_logs(spark, data_dir), ("client", "ts", "amount")))
 
 
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def customer_master_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines written more than an hour after a later request time in the same file."""
-    return rep.late_lines(wl.parsed_requests(_logs(spark, data_dir)))
+    return rep.late_lines(wl.parsed_requests(_logs(spark, data_dir), ("ts",)))
 
 
 def approx_distinct_clients_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
