@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,7 +181,8 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
 def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) -> tuple[str, str]:
     """Store the flat term-frequency and position tables under ``out_dir``.
 
-    Both are range-partitioned and sorted by term, so each file covers a
+    Tokens are persisted while both tables are written, so the documents are
+    tokenised once.  Both are range-partitioned and sorted by term, so each file covers a
     narrow, ordered slice of terms and its Parquet min/max statistics let a
     later ``term = ...`` filter skip every file and row group that cannot
     hold the term.  Returns the two table paths.
@@ -189,6 +191,7 @@ def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) ->
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tf_path = f"{out_dir.rstrip('/')}/term_frequencies"
     pos_path = f"{out_dir.rstrip('/')}/positions"
+    tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     tf = term_frequencies(tokens)
     tf.repartitionByRange(parts, "term").sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(tf_path)
     positions = token_positions(tokens).select("term", "doc_id", "pos")
@@ -198,4 +201,5 @@ def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) ->
         .write.mode("overwrite")
         .parquet(pos_path)
     )
+    tokens.unpersist()
     return tf_path, pos_path

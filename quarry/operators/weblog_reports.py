@@ -44,8 +44,12 @@ def usage_customer_outer(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Full outer pairing of usage rows and customers, unique column names.
 
     Written as a left outer join (which adaptive execution can split when one
-    customer is hot) plus the customers that have no usage at all.
+    customer is hot, unlike a full outer join) plus the customers that have
+    no usage at all.  The compact usage rows feed both branches, so they are
+    checkpointed once instead of being parsed from the log twice.
     """
+    checkpoint_root(usage.sparkSession)
+    usage = usage.checkpoint(eager=True)
     people = known_customers(customers).select("custId", "name")
     left = usage.withColumnRenamed("custId", "usage_custId")
     matched = left.join(people, left["usage_custId"] == people["custId"], "left").select(
