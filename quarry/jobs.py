@@ -146,9 +146,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder the job writes to")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    running = SparkSession.getActiveSession()
     spark = build_session(f"quarry-{args.job}", master=args.master)
     JOBS[args.job](spark, args.input.rstrip("/"), args.output.rstrip("/"))
-    spark.stop()
+    if running is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
