@@ -19,7 +19,7 @@ while building its result:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
@@ -155,11 +155,10 @@ class _Ranks:
         self.vertices = vertices(web_links, e).select("page").persist(StorageLevel.MEMORY_AND_DISK)
         self.n = self.vertices.count()
         deg = out_degrees(e)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.weighted = (
             e.join(deg, e["src"] == deg["page"])
             .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-            .repartition(parts, "src")
+            .repartition(self._edge_partitions(spark), "src")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.sources = deg.select(F.col("page").alias("node"))
@@ -167,6 +166,21 @@ class _Ranks:
         self.base = (1.0 - damping) / self.n if self.n else 0.0
         self.checkpoint_every = max(1, checkpoint_every)
 
+    # Vertices per core below which the rank table is small enough to be
+    # broadcast each round, so the edge layout need not match its shuffle.
+    _SMALL_GRAPH_PER_CORE = 100_000
+
+    def _edge_partitions(self, spark: SparkSession) -> int:
+        """Edge partitions: the cores for a small graph, else the shuffle partitions.
+
+        A large graph's ranks come out of a shuffle into the session's shuffle
+        partitions, and edges laid out the same way join them without moving.
+        """
+        cores = spark.sparkContext.defaultParallelism
+        if self.n <= self._SMALL_GRAPH_PER_CORE * cores:
+            return cores
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def initial(self) -> DataFrame:
         """Ranks of the linking pages before the first round: ``1/N`` each."""
         return self.sources.select("node", F.lit(1.0 / max(self.n, 1)).alias("rank"))
