@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from quarry.sources.delimited import digits_as_int, field, fields, is_digits
 
-MATCH_COLUMNS = ["match_id", "home_team", "away_team", "home_goals", "away_goals", "audience"]
-
-
 def _with_parts(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", "line", fields(F.col("line")).alias("__parts"))
 

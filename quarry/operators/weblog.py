@@ -78,10 +78,6 @@ def _well_formed(p: Column) -> Column:
     )
 
 
-def is_well_formed(line: Column) -> Column:
-    return _well_formed(_slots(line))
-
-
 def _time_from_slots(p: Column) -> Column:
     stamp, offset = F.get(p, 3), F.get(p, 4)
 
