@@ -316,11 +316,13 @@ def random_surfer_rank(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     verts = vertices(web_links).select("page").persist(StorageLevel.MEMORY_AND_DISK)
     n = verts.count()
+    # Surfers are dealt over the cores: the vertex table they start from is
+    # small enough that adaptive execution packs it into very few partitions.
     walkers = verts.select(
         F.col("page").alias("start"),
         F.explode(F.sequence(F.lit(0), F.lit(walkers_per_page - 1))).alias("k"),
         F.col("page").alias("at"),
-    )
+    ).repartition(web_links.sparkSession.sparkContext.defaultParallelism)
     visits = walkers.groupBy("at").agg(F.count(F.lit(1)).alias("visits")).checkpoint(eager=True)
     walkers = walkers.checkpoint(eager=True)
     step = 0
