@@ -13,7 +13,9 @@ de-duplicated log copy, which is an append-only Parquet file sink.
 Each ``start_*`` function returns the running query; ``trigger_once`` runs
 until everything available at start is processed (``availableNow``), which is
 how a scheduled incremental job runs, and otherwise polls every
-``interval``.
+``interval``.  The keyword ``state_partitions`` picks the number of state
+partitions for a new checkpoint (default: the session's shuffle partitions);
+``max_files_per_trigger`` bounds the files read per micro-batch.
 
 State notes for large deployments: de-duplication by file position keeps
 every position seen, because re-shipped files may arrive any time later;
@@ -52,14 +54,30 @@ def _start(
     sink_path: str | None = None,
     trigger_once: bool = True,
     interval: str = "30 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its state and shuffle partitions.
+
+    Spark fixes that number on a checkpoint's first start and keeps it in the
+    checkpoint, so it only matters for a new checkpoint; the session setting
+    is restored once the query has started.
+    """
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).queryName(name)
     if foreach_batch is not None:
         w = w.foreachBatch(foreach_batch)
     else:
         w = w.format("parquet").option("path", sink_path)
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime=interval)
-    return w.start()
+    if not state_partitions:
+        return w.start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_log_dedup(
@@ -68,7 +86,15 @@ def start_log_dedup(
     """Append each log position once, whatever the number of deliveries."""
     lines = read_lines(spark, source, LOG_SCHEMA, kw.get("max_files_per_trigger"))
     unique = lines.dropDuplicates(["log_file", "line_no"])
-    return _start(unique, checkpoint, "log_dedup", output_mode="append", sink_path=sink, trigger_once=trigger_once)
+    return _start(
+        unique,
+        checkpoint,
+        "log_dedup",
+        output_mode="append",
+        sink_path=sink,
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
 
 
 def start_hourly_bytes(
@@ -89,7 +115,14 @@ def start_hourly_bytes(
     hourly = gets.groupBy(hour_start(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("amount").cast("bigint").alias("bytes")
     )
-    return _start(hourly, checkpoint, "hourly_bytes", foreach_batch=changelog.writer(sink), trigger_once=trigger_once)
+    return _start(
+        hourly,
+        checkpoint,
+        "hourly_bytes",
+        foreach_batch=changelog.writer(sink),
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
 
 
 def start_word_counts(
@@ -98,7 +131,14 @@ def start_word_counts(
     """Running count of every word of arriving article lines."""
     lines = read_lines(spark, source, LINE_SCHEMA, kw.get("max_files_per_trigger"))
     counts = corpus.words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, checkpoint, "word_counts", foreach_batch=changelog.writer(sink), trigger_once=trigger_once)
+    return _start(
+        counts,
+        checkpoint,
+        "word_counts",
+        foreach_batch=changelog.writer(sink),
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
 
 
 def start_training_max_hr(
@@ -108,7 +148,14 @@ def start_training_max_hr(
     lines = read_lines(spark, source, LINE_SCHEMA, kw.get("max_files_per_trigger"))
     recs = training.records(lines, training.WORKOUT_FIELDS)
     per_sport = training.per_sport(recs)
-    return _start(per_sport, checkpoint, "training_max_hr", foreach_batch=changelog.writer(sink), trigger_once=trigger_once)
+    return _start(
+        per_sport,
+        checkpoint,
+        "training_max_hr",
+        foreach_batch=changelog.writer(sink),
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
 
 
 def start_billing(
@@ -136,7 +183,14 @@ def start_billing(
     )
     known = usage.join(customers.select("custId").distinct(), "custId", "left_semi")
     totals = known.groupBy("custId").agg(F.sum("amount").cast("bigint").alias("bytes"))
-    return _start(totals, checkpoint, "billing", foreach_batch=changelog.writer(sink), trigger_once=trigger_once)
+    return _start(
+        totals,
+        checkpoint,
+        "billing",
+        foreach_batch=changelog.writer(sink),
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
 
 
 def _league_batch_writer(match_sink: str, table_sink: str):
@@ -181,7 +235,12 @@ def start_league_table(
         F.col("m.audience").alias("audience"),
     )
     return _start(
-        flat, checkpoint, "league_table", foreach_batch=_league_batch_writer(match_sink, table_sink), trigger_once=trigger_once
+        flat,
+        checkpoint,
+        "league_table",
+        foreach_batch=_league_batch_writer(match_sink, table_sink),
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
     )
 
 
