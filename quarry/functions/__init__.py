@@ -1,0 +1 @@
+"""Reusable Column expressions built from Spark's own functions (no Python at run time)."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving files, with restartable checkpoints and changelog sinks."""
