@@ -31,11 +31,13 @@ WORKOUT_FIELDS = [
 
 
 def _parsed(line: Column) -> Column:
+    """The parsed object, or null.  Only text shaped ``{...}`` is parsed, so
+    anything that parses is a JSON object and needs no per-row type check."""
     return F.when(line.rlike(_OBJECT_SHAPE), F.try_parse_json(line))
 
 
 def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    return v.isNotNull()
 
 
 def classify(lines: DataFrame) -> DataFrame:
