@@ -145,6 +145,7 @@ class RecurrentNetwork:
         for k, side in enumerate("fb"):
             own, back = w[f"own_{side}"], np.zeros((numbers.shape[1], h), np.float32)
             to_own, to_ready = np.zeros_like(own), np.zeros((len(inputs), 3 * h), np.float32)
+            to_given = np.empty((*numbers.shape, 3 * h), np.float32)
             for t, state, update, reset, fresh in reversed(notes[side]):
                 back = back + to_states[t, :, k * h : (k + 1) * h]
                 to_fresh = back * update * (1 - fresh**2)
@@ -154,8 +155,10 @@ class RecurrentNetwork:
                 gates = np.hstack([to_update, to_reset])
                 to_own[:, : 2 * h] += state.T @ gates
                 to_own[:, 2 * h :] += (reset * state).T @ to_fresh
-                np.add.at(to_ready, numbers[t], np.hstack([gates, to_fresh]))
+                to_given[t, :, : 2 * h], to_given[t, :, 2 * h :] = gates, to_fresh
                 back = back * (1 - update) + through * reset + gates @ own[:, : 2 * h].T
+            rows, sums = _by_row(numbers.ravel(), to_given.reshape(-1, 3 * h))
+            to_ready[rows] = sums
             out |= {f"own_{side}": to_own, f"add_{side}": to_ready.sum(axis=0), f"in_{side}": inputs.T @ to_ready}
             to_inputs += to_ready @ w[f"in_{side}"].T
         length = np.diff(words.bounds)
