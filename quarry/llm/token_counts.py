@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from quarry.llm.batches import map_texts, value_lengths
+from quarry.llm.tokens import byte_letters
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -26,13 +27,6 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 REMEMBERED_PIECES = 1_000_000
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in a byte-level vocabulary."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
 class MergeCounter(dict):
     """Number of tokens of a piece of text; remembers the pieces it has counted."""
 

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word tokenised once.
+"""Token ids of whole texts, with each distinct word tokenised once for many texts.
 
 The tokenizer's definition is read where the job is submitted and travels with
 the tasks, so executors need no copy of the file.
@@ -21,14 +21,25 @@ from quarry.llm.batches import binary_array, binary_data, map_texts
 from quarry.session import fresh_dir
 
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
+
+
+#: Punctuation that is set apart from the end of a word, so that the word is tokenised once with and without it.
+ENDINGS = ".,;:!?|"
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never joins words across it.
+    """Encodes texts with a byte-level tokenizer that ignores case and white space and never joins letters to anything else.
 
-    For such a tokenizer the ids of a text are the ids of its space-separated
-    words, one after the other, so only words not met before are tokenised.
+    For such a tokenizer the ids of a text are the ids of its pieces, one after
+    the other, so only pieces not met before are tokenised.
     """
 
     def __init__(self, definition: str):
@@ -37,6 +48,7 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self.id_type = np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self._letters = byte_letters()
         self._forget()
 
     def _forget(self) -> None:
@@ -44,30 +56,48 @@ class WordEncoder:
         self._ids = np.empty(0, self.id_type)
         self._bounds = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _tokenise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.id_type, int(lengths.sum())), lengths
+
+    def _learn(self, pieces: list[str]) -> None:
+        # Latin words need no more than lower case and go straight to the merges.
+        plain = [p for p in pieces if p.isalpha() and max(p) < "\u0250" and "İ" not in p]
+        merge, letters = self._tokenizer.model.tokenize, self._letters
+        found = [[t.id for t in merge(p.lower().encode().decode("latin-1").translate(letters))] for p in plain]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), self.id_type, int(lengths.sum()))
-        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
-        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
+        known = set(plain)
+        others = [p for p in pieces if p not in known]
+        more, more_lengths = self._tokenise(others)
+        self._known.update(zip(chain(plain, others), range(len(self._known), len(self._known) + len(pieces))))
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(np.concatenate([lengths, more_lengths]))])
+        self._ids = np.concatenate([self._ids, ids, more])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's closed by ``end_id``, and the bounds of each text in them."""
-        split = pc.split_pattern(texts, " ")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        whole = words.dictionary
+        stem = pc.utf8_rtrim(whole, ENDINGS)
+        # Lower-casing this letter ends in a mark that would join the punctuation.
+        cut = pc.and_(pc.utf8_is_alpha(stem), pc.invert(pc.match_substring(stem, "İ")))
+        ending = pc.if_else(cut, pc.replace_substring_regex(whole, r"^\p{L}+", ""), "")
+        stem = pc.if_else(cut, pc.ascii_lower(stem), whole)
+        pieces = pa.concat_arrays([stem, ending]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self._known) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
-        if new := [w for w in distinct if w not in self._known]:
+        if new := [p for p in distinct if p not in self._known]:
             self._learn(new)
         number = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
-        number = number[words.indices.to_numpy()]
+        number = number[pieces.indices.to_numpy()].reshape(2, -1).T[words.indices.to_numpy()].ravel()
         starts, lengths = self._bounds[number], self._bounds[number + 1] - self._bounds[number]
         before = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
         word_bounds = split.offsets.to_numpy().astype(np.int64)
-        bounds = before[word_bounds - word_bounds[0]]
+        bounds = before[2 * (word_bounds - word_bounds[0])]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
