@@ -23,19 +23,17 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import binary_data, chunks, map_texts, texts_of
 
-ANCHOR = 24
+ANCHOR = 16
 #: Texts around anchors that are compared before the results are passed on.
 GROUP_ROWS = 50_000
 
 
 def _rolling(data: np.ndarray) -> np.ndarray:
-    """A hash of every run of ANCHOR (8 + 16) bytes."""
+    """A hash of every run of ANCHOR bytes, put together from runs half as long."""
     power, out = 0x9E3779B97F4A7C15, (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     for size in (1, 2, 4, 8):
-        eight = out
         out = out[:-size] * np.uint64(power) + out[size:]
         power = power * power % (1 << 64)
-    out = eight[:-16] * np.uint64(power) + out[8:]
     out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return out ^ (out >> np.uint64(29))
 
@@ -135,6 +133,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in chunks(batches):
             earliest: dict[tuple[int, bytes], tuple] = {}
             done: dict = {}
+            batch = batch.filter(batch["places"].is_valid())
             docs = sorted(zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["places"].to_pylist()), key=lambda d: d[0])
             for doc, text, places in docs:
                 for place in sorted(places):
@@ -155,7 +154,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_pydict(rows, pa.schema([("key", pa.int64()), ("doc_id", batch["doc_id"].type), ("first", pa.int64()), ("distance", pa.int32()), ("around", pa.binary()), ("spans", pa.list_(pa.int64()))]))
 
     schema = f"key long, doc_id {kind}, first long, distance int, around binary, spans array<long>"
-    around = texts_of(named).join(places, "doc_id").mapInArrow(surroundings, schema)
+    # The same join side as in remove_repeats, so that Spark shuffles the texts once for both.
+    around = texts_of(docs).join(places, "doc_id", "left").mapInArrow(surroundings, schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, at, spans, held = [], None, {}, 0
