@@ -61,6 +61,6 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def map_texts(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Run ``work`` over runs of (doc_id, text) rows of bounded size."""
-    return texts_of(docs).mapInArrow(lambda batches: work(chunks(batches)), schema)
+def map_texts(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str, size: int = CHUNK_BYTES) -> DataFrame:
+    """Run ``work`` over runs of (doc_id, text) rows with about ``size`` bytes of text."""
+    return texts_of(docs).mapInArrow(lambda batches: work(chunks(batches, size=size)), schema)

@@ -31,6 +31,9 @@ ECHOES = 3
 #: Labelled documents that the network is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 
+#: Bytes of text handled at once; each word takes some hundred bytes of vectors meanwhile.
+CHUNK = 2 << 20
+
 _ALL = WORD_VECTORS + SHAPE_VECTORS
 _SLICES = 32
 
@@ -84,7 +87,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([sums.tobytes()], pa.binary())], names=["slice", "sums"])
 
     schema = "slice int, sums binary"
-    parts = map_texts(docs, gather, schema).repartition("slice").mapInArrow(add, schema).orderBy("slice").collect()
+    parts = map_texts(docs, gather, schema, CHUNK).repartition("slice").mapInArrow(add, schema).orderBy("slice").collect()
     if not parts:
         return np.zeros((_ALL, DIMENSIONS), np.float32)
     sums = np.concatenate([np.frombuffer(p["sums"], np.int64) for p in parts]).reshape(_ALL, DIMENSIONS).astype(np.float64)
@@ -122,7 +125,7 @@ def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                 names=["doc_id", "features"],
             )
 
-    return map_texts(docs, pool, f"doc_id {dict(docs.dtypes)['doc_id']}, features array<float>")
+    return map_texts(docs, pool, f"doc_id {dict(docs.dtypes)['doc_id']}, features array<float>", CHUNK)
 
 
 class Network:

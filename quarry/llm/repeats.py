@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import binary_data, chunks, map_texts, texts_of
 
-ANCHOR = 16
+ANCHOR = 24
 #: Texts around anchors that are compared before the results are passed on.
 GROUP_ROWS = 50_000
 
 
 def _rolling(data: np.ndarray) -> np.ndarray:
-    """A hash of every run of ANCHOR bytes, put together from runs half as long."""
+    """A hash of every run of ANCHOR bytes, put together from runs of 8 and 16."""
     power, out = 0x9E3779B97F4A7C15, (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     for size in (1, 2, 4, 8):
+        eight = out
         out = out[:-size] * np.uint64(power) + out[size:]
         power = power * power % (1 << 64)
+    out = eight[:-16] * np.uint64(power) + out[8:]
     out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return out ^ (out >> np.uint64(29))
 
@@ -105,8 +107,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     ``spans`` holds start and end of stretches, one after the other; they may
     overlap.  Documents without any are left out.
     """
-    if length < 2 * ANCHOR:
-        raise ValueError(f"passages need {2 * ANCHOR} bytes or more")
+    if not 2 * ANCHOR <= length < 256:
+        raise ValueError(f"passages have {2 * ANCHOR} to 255 bytes")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,15 +121,15 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             again[at] = False
             key = np.where(again, key + np.arange(len(key), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), key)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(first << 16 | count << 8 | distance), pa.array(known)],
-                names=["key", "doc_id", "place", "known"],
+                [pa.array(key.view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(first << 17 | count << 9 | distance << 1 | known)],
+                names=["key", "doc_id", "place"],
             )
 
     kind = dict(docs.dtypes)["doc_id"]
     named = docs.where("doc_id is not null")
-    found = map_texts(named, find, f"key long, doc_id {kind}, place long, known boolean")
+    found = map_texts(named, find, f"key long, doc_id {kind}, place long")
     seen = F.count("*").over(Window.partitionBy("key"))
-    places = found.withColumn("seen", seen).where("known or seen > 1").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = found.withColumn("seen", seen).where("place % 2 = 1 or seen > 1").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -137,7 +139,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             docs = sorted(zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["places"].to_pylist()), key=lambda d: d[0])
             for doc, text, places in docs:
                 for place in sorted(places):
-                    first, count, distance = place >> 16, place >> 8 & 255, place & 255
+                    first, count, distance = place >> 17, place >> 9 & 255, place >> 1 & 255
                     around = text[first : first + count + length - 1]
                     # Equal surroundings after the first are repeats; no comparison is needed.
                     if earliest.setdefault((distance, around), (doc, first)) != (doc, first):
@@ -146,14 +148,13 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             rows = {
                 "key": key + [xxhash.xxh64_intdigest(str(d)) - (1 << 63) for d in done],
                 "doc_id": [doc for doc, _ in earliest.values()] + list(done),
-                "first": [first for _, first in earliest.values()] + [None] * len(done),
-                "distance": [d for d, _ in earliest] + [None] * len(done),
+                "place": [first << 8 | d for (_, first), (d, _) in zip(earliest.values(), earliest)] + [None] * len(done),
                 "around": [around for _, around in earliest] + [None] * len(done),
                 "spans": [None] * len(earliest) + list(done.values()),
             }
-            yield pa.RecordBatch.from_pydict(rows, pa.schema([("key", pa.int64()), ("doc_id", batch["doc_id"].type), ("first", pa.int64()), ("distance", pa.int32()), ("around", pa.binary()), ("spans", pa.list_(pa.int64()))]))
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([("key", pa.int64()), ("doc_id", batch["doc_id"].type), ("place", pa.int64()), ("around", pa.binary()), ("spans", pa.list_(pa.int64()))]))
 
-    schema = f"key long, doc_id {kind}, first long, distance int, around binary, spans array<long>"
+    schema = f"key long, doc_id {kind}, place long, around binary, spans array<long>"
     # The same join side as in remove_repeats, so that Spark shuffles the texts once for both.
     around = texts_of(docs).join(places, "doc_id", "left").mapInArrow(surroundings, schema)
 
@@ -183,14 +184,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
         for batch in batches:
             doc_type = batch["doc_id"].type
-            for key, doc, first, distance, text, ready in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, doc, found, text, ready in zip(*(column.to_pylist() for column in batch.columns)):
                 if ready is not None:
                     spans.setdefault(doc, []).extend(ready)
                     continue
                 if key != at:
                     close()
                     group, at = [], key
-                group.append((doc, first, distance, text))
+                group.append((doc, found >> 8, found & 255, text))
             held += len(batch)
             if held >= GROUP_ROWS and spans:
                 yield result()

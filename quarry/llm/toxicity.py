@@ -26,7 +26,9 @@ WINDOW, STRIDE = 24, 12
 WORD_VECTORS, RUN_VECTORS, RUN_BYTES = 1 << 14, 1 << 17, (4, 5)
 INPUT, HIDDEN = 12, 10
 #: Labelled documents of each kind to learn from, of at most so many characters, chosen by a hash of their id.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 4_000, 6_000
+TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 2_500, 5_000
+#: Bytes of text scored at once.
+CHUNK = 4 << 20
 
 _STEPS, _BATCH = 450, 192
 
@@ -186,15 +188,17 @@ class RecurrentNetwork:
 
 def _evidence(words: Words, codes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each word, how much more often its character runs occur in toxic texts than in clean ones (log ratio)."""
-    pairs = np.unique(text * (1 << 32) + codes + 1)
-    text, word = pairs >> 32, pairs & 0xFFFFFFFF
-    length = np.diff(words.bounds)[word]
-    runs = words.runs[np.repeat(words.bounds[word] - np.cumsum(length) + length, length) + np.arange(length.sum())]
-    held = np.unique(np.repeat(text, length) * RUN_VECTORS + runs)
-    toxic, clean = (
-        (np.bincount(held[labels[held // RUN_VECTORS] == kind] % RUN_VECTORS, minlength=RUN_VECTORS) + 1) / ((labels == kind).sum() + 2)
-        for kind in (1, 0)
-    )
+    texts_with = np.ones((2, RUN_VECTORS))
+    for some in np.array_split(np.arange(len(labels)), len(labels) // 200 + 1):
+        part = slice(*np.searchsorted(text, [some[0], some[-1] + 1]))
+        pairs = np.unique(text[part] * (1 << 32) + codes[part] + 1)
+        doc, word = pairs >> 32, pairs & 0xFFFFFFFF
+        length = np.diff(words.bounds)[word]
+        runs = words.runs[np.repeat(words.bounds[word] - np.cumsum(length) + length, length) + np.arange(length.sum())]
+        held = np.unique(np.repeat(doc, length) * RUN_VECTORS + runs)
+        for kind in (0, 1):
+            texts_with[kind] += np.bincount(held[labels[held // RUN_VECTORS] == kind] % RUN_VECTORS, minlength=RUN_VECTORS)
+    clean, toxic = texts_with / [[(labels == 0).sum() + 2], [(labels == 1).sum() + 2]]
     return np.maximum.reduceat(np.log(toxic / clean)[words.runs], words.bounds[:-1])
 
 
@@ -291,4 +295,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             raw = network.score_texts(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(network.probability(raw))], names=["doc_id", "score"])
 
-    return map_texts(docs, score, f"doc_id {kind}, score double")
+    return map_texts(docs, score, f"doc_id {kind}, score double", CHUNK)
