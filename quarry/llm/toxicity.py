@@ -25,8 +25,8 @@ WINDOW, STRIDE = 24, 12
 #: Hashed word vectors, hashed vectors of character runs, and their lengths in bytes.
 WORD_VECTORS, RUN_VECTORS, RUN_BYTES = 1 << 14, 1 << 17, (4, 5)
 INPUT, HIDDEN = 12, 10
-#: Labelled documents of each kind to learn from, of at most so many characters, chosen by a hash of their id.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 2_500, 5_000
+#: Labels of each kind to learn from, chosen by a hash of the id; longer texts than this many characters are passed over.
+TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 3_000, 5_000
 #: Bytes of text scored at once.
 CHUNK = 4 << 20
 
@@ -278,9 +278,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     every score is the share of toxic labels (zero without any).
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    usable = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS).join(known, "doc_id")
+    # The chosen labels are bounded, so they can go to every task; no text is shuffled.
+    texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS)
     parts = [
-        usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("text", "toxic").toArrow()
+        texts.join(F.broadcast(known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)), "doc_id")
+        .orderBy("doc_id").select("text", "toxic").toArrow()
         for kind in (0, 1)
     ]
     sample = pa.concat_tables(parts).combine_chunks()
