@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of ``edges`` (``a``, ``b``); the component is its smallest node.
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     map-side aggregation and joined back, so a node with very many links is
     not gathered in one place.  Each round is checkpointed.
     """
+    checkpoint_root(edges.sparkSession)
     edges = _directed(edges.select("a", "b")).checkpoint()
     total = None
     while True:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import chunks, texts_of
+from quarry.session import checkpoint_root
 
 #: Bytes of benchmark text that travel to the tasks at once; more is matched in several passes.
 BLOCK_BYTES = 32 << 20
@@ -147,6 +148,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
         rows = tuple(sorted((r["item"], r["text"]) for r in mine.toLocalIterator()))
         found = _match(found, rows, window, last=block == blocks - 1)
         if block < blocks - 1:
+            checkpoint_root(docs.sparkSession)
             found = found.checkpoint()
     return found
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_texts
 from quarry.llm.components import connected_components
+from quarry.session import checkpoint_root
 
 #: Groups with more fingerprints than this are split by a second set of masks.
 LARGEST_GROUP = 4096
@@ -129,6 +130,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     reached over links.  All texts without words share fingerprint zero and so
     one component.  Repeated rows stay repeated and share a component.
     """
+    checkpoint_root(docs.sparkSession)
     stored = fingerprints(docs, shingle).checkpoint()
     # Copies and texts with equal fingerprints collapse to one node before any comparison.
     nodes = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
