@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.timestamps import day_of
+from quarry.session import checkpoint_root
 from quarry.operators import weblog
 
 _FILE_DATE = r"(\d{8})$"
@@ -67,9 +68,7 @@ def _daily_usage(raw_batch: DataFrame, customers: DataFrame, extra_keys: list[st
     reqs = weblog.well_formed_requests(raw_batch).where(F.col("method") == F.lit("GET"))
     usage = (
         reqs.select(
-            *keys,
-            "log_file",
-            "line_no",
+            *dict.fromkeys([*keys, "log_file", "line_no"]),
             day_of(F.col("ts")).alias("day"),
             weblog.path_customer_id(F.col("path")).alias("custId"),
             F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
@@ -86,14 +85,14 @@ def _daily_usage(raw_batch: DataFrame, customers: DataFrame, extra_keys: list[st
 class DailyBilling:
     """A per-customer, per-day billing table kept current from daily log batches.
 
-    A batch is the set of log files whose names carry one date.  Each batch's
-    totals per (custId, day) are stored in the batch's own partition
-    ``deltas/batch=<yyyymmdd>``; the table is the sum over all batches, so a
-    late line written into a later file updates the day of its request.
-    Writing a batch replaces its partition (dynamic partition overwrite), so
-    reprocessing a batch never counts it twice, and a run that stopped part
-    way is finished by running again.  Batches already stored are skipped;
-    all pending batches are computed in one job, in one pass over their files.
+    Each log file's totals per (custId, day) are stored in the file's own
+    partition ``deltas/batch=<yyyymmdd>/log_file=<name>``; the table is the sum
+    over all files, so a late line written into a later file updates the day of
+    its request, and a server's file that arrives after others of its date is
+    added to them.  Writing a file replaces its partition (dynamic partition
+    overwrite), so reprocessing never counts it twice, and a run that stopped
+    part way is finished by running again.  Files already stored are skipped;
+    all pending files are computed in one job, in one pass.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
@@ -109,29 +108,31 @@ class DailyBilling:
                 return None
             raise
 
-    def done_batches(self) -> set[str]:
-        stored = self._stored()
-        if stored is None:
-            return set()
-        return {str(r["batch"]) for r in stored.select(F.col("batch").cast("string")).distinct().collect()}
-
     def merge(self, raw: DataFrame, customers: DataFrame, reprocess: list[str] | None = None) -> list[str]:
-        """Store every batch of ``raw`` not stored yet, plus any named in ``reprocess``.
+        """Store every file of ``raw`` not stored yet, plus all files of the dates named in ``reprocess``.
 
-        Returns the batch dates written, oldest first.
+        Returns the dates of the files written, oldest first.  A file without
+        billable lines stores nothing and is looked at again by the next run.
         """
-        dates = file_dates(raw)
-        done = self.done_batches()
-        pending = sorted(d for d in dates if d not in done or d in set(reprocess or []))
+        batch = F.regexp_extract("log_file", _FILE_DATE, 1)
+        files = raw.select("log_file", batch.alias("batch")).where("batch != ''").distinct()
+        stored = self._stored()
+        if stored is not None:
+            done = stored.select("log_file").distinct()
+            if reprocess:
+                done = done.where(~batch.isin(reprocess))
+            files = files.join(done, "log_file", "left_anti")
+        pending = sorted(r["batch"] for r in files.select("batch").distinct().collect())
         if not pending:
             return []
-        batch = F.regexp_extract("log_file", _FILE_DATE, 1)
-        todo = raw.where(batch.isin(pending)).withColumn("batch", batch)
-        totals = _daily_usage(todo, customers, extra_keys=["batch"])
+        todo = raw.join(files.select("log_file"), "log_file", "left_semi").withColumn("batch", batch)
+        checkpoint_root(self.spark)
+        # Stored first: the job reads the table that it adds to.
+        totals = _daily_usage(todo, customers, extra_keys=["batch", "log_file"]).checkpoint()
         (
             totals.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy("batch", "log_file")
             .parquet(self.deltas)
         )
         return pending

@@ -31,9 +31,17 @@ WORKOUT_FIELDS = [
 
 
 def _parsed(line: Column) -> Column:
-    """The parsed object, or null.  Only text shaped ``{...}`` is parsed, so
-    anything that parses is a JSON object and needs no per-row type check."""
-    return F.when(line.rlike(_OBJECT_SHAPE), F.try_parse_json(line))
+    """The parsed object, or null.
+
+    Only text shaped ``{...}`` is parsed.  The parser stops after the first
+    value, so the line is also read as the first element of a list that must
+    have exactly one more: a second object or trailing text breaks that.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
+    alone = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.lit("end"), F.lit(False)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(line.rlike(_OBJECT_SHAPE) & alone, F.try_parse_json(line))
 
 
 def _is_object(v: Column) -> Column:

@@ -97,10 +97,11 @@ def _time_from_slots(p: Column) -> Column:
 def path_customer_id(path: Column) -> Column:
     """The digits directly after a path's first ``customer/``, as a bigint.
 
-    Null when the path has no ``customer/`` or no digit follows it.
+    Null when the path has no ``customer/``, no digit follows it, or the
+    number does not fit: clients choose the path and must not stop a job.
     """
     digits = F.regexp_extract(path, CUSTOMER_ID_PATTERN, 1)
-    return F.when(digits != F.lit(""), digits.cast("decimal(38,0)").cast("bigint"))
+    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
 def _fields(p: Column) -> dict[str, Column]:
@@ -112,7 +113,7 @@ def _fields(p: Column) -> dict[str, Column]:
         "path": F.get(p, 6),
         "protocol": F.substring(protocol_slot, F.lit(1), F.length(protocol_slot) - 1),
         "status": F.get(p, 8).cast("int"),
-        "size": F.when(size_slot != F.lit("-"), size_slot.cast("decimal(38,0)").cast("bigint")),
+        "size": F.when(size_slot != F.lit("-"), size_slot.try_cast("bigint")),
         "rest": F.get(p, 10),
     }
 
