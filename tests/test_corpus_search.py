@@ -34,11 +34,11 @@ def test_needle_filters_partition_the_lines(spark):
 
 
 def test_word_frequencies_and_top_words(spark):
-    df = _article(spark, ["punk is a punk", "is a  punk", "Is"])
+    df = _article(spark, ["x9 x9 , ,", "", "X9  ,  x9 b a"])
     freq = {r["word"]: r["n"] for r in corpus.word_frequencies(df).collect()}
-    assert freq == {"punk": 3, "is": 2, "a": 2, "Is": 1}
+    assert freq == {"x9": 3, ",": 3, "X9": 1, "b": 1, "a": 1}
     top = [(r["position"], r["word"]) for r in corpus.top_words(df, 3).collect()]
-    assert top == [(1, "punk"), (2, "a"), (3, "is")]
+    assert top == [(1, ","), (2, "x9"), (3, "X9")]
 
 
 def test_frequent_words_bounds(spark):
@@ -66,7 +66,7 @@ def _docs(spark, rows):
 
 
 def test_term_frequencies_sum_to_token_counts(spark):
-    docs = _docs(spark, [(1, "He likes to drink, he likes to swim."), (2, None), (3, ""), (4, "A  b")])
+    docs = _docs(spark, [(1, "fern moss 7 moss"), (2, None), (3, ""), (4, "A  b")])
     tokens = search.tokenize(docs)
     tf = search.term_frequencies(tokens)
     per_doc = Counter()
@@ -76,7 +76,7 @@ def test_term_frequencies_sum_to_token_counts(spark):
     assert per_doc == Counter(sizes)
     assert 2 not in sizes and sizes[3] == 1
     index = {r["term"]: [tuple(p) for p in r["postings"]] for r in search.inverted_index(tf).collect()}
-    assert index["likes"] == [(1, 2)] and index[""] == [(3, 1), (4, 1)]
+    assert index["moss"] == [(1, 2)] and index[""] == [(3, 1), (4, 1)]
 
 
 def test_searches_agree_with_brute_force(spark):
