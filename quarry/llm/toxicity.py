@@ -10,6 +10,7 @@ run in numpy.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -278,19 +279,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     every score is the share of toxic labels (zero without any).
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    # The chosen labels are bounded, so they can go to every task; no text is shuffled.
+    clean, toxic = (
+        known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for kind in (0, 1)
+    )
+    # The chosen labels are bounded, so they can go to every task; only texts of the sample are shuffled.
     texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS)
-    parts = [
-        texts.join(F.broadcast(known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)), "doc_id")
-        .orderBy("doc_id").select("text", "toxic").toArrow()
-        for kind in (0, 1)
-    ]
-    sample = pa.concat_tables(parts).combine_chunks()
+    sample = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id").dropDuplicates(["doc_id"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if parts:
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            target = rows["toxic"].to_numpy()
+            both = len(set(target.tolist())) == 2
+            network = pickle.dumps(train(rows["text"].combine_chunks(), target)) if both else None
+            yield pa.RecordBatch.from_arrays([pa.array([float(target.mean())]), pa.array([network], pa.binary())], names=["share", "network"])
+
+    # Trained in a task: the sample stays off the driver, and numpy keeps to one core there.
+    fitted = sample.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(fit, "share double, network binary").first()
     kind = dict(docs.dtypes)["doc_id"]
-    target = sample["toxic"].to_numpy()
-    if len(set(target.tolist())) < 2:
-        return docs.select("doc_id", F.lit(float(target.mean()) if len(target) else 0.0).alias("score"))
-    network = train(sample["text"].combine_chunks(), target)
+    if fitted is None or fitted["network"] is None:
+        return docs.select("doc_id", F.lit(fitted["share"] if fitted else 0.0).alias("score"))
+    network = pickle.loads(fitted["network"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
