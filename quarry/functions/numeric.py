@@ -12,14 +12,15 @@ _MAX_EXPONENT = 31
 def prime_factors(n: Column) -> Column:
     """Prime factors of ``n`` in ascending order, repeated by multiplicity.
 
-    Values below 2 (and nulls) give an empty array.  The divisors of ``n`` up
+    Values below 2 (and nulls) give an empty array; values beyond 32 bits
+    raise an error.  The divisors of ``n`` up
     to its square root are found with one cheap filter; walking them in
     ascending order and dividing each out completely leaves only the prime
     ones (a composite divisor no longer divides what remains), and whatever
     remains above 1 at the end is itself prime.  Everything is array
     functions in one projection, so no Python runs.
     """
-    value = n.cast("bigint")
+    value = F.when(n > 2**31 - 1, F.raise_error(F.lit("prime_factors takes 32-bit integers"))).otherwise(n).cast("bigint")
     root = F.floor(F.sqrt(value)).cast("bigint")
     candidates = F.when(root >= 2, F.sequence(F.lit(2).cast("bigint"), root)).otherwise(
         F.array().cast("array<bigint>")

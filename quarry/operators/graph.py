@@ -158,7 +158,7 @@ class _Ranks:
         self.weighted = (
             e.join(deg, e["src"] == deg["page"])
             .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-            .repartition(self._edge_partitions(spark), "src")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.sources = deg.select(F.col("page").alias("node"))
@@ -166,21 +166,6 @@ class _Ranks:
         self.base = (1.0 - damping) / self.n if self.n else 0.0
         self.checkpoint_every = max(1, checkpoint_every)
 
-    # Vertices per core below which the rank table is small enough to be
-    # broadcast each round, so the edge layout need not match its shuffle.
-    _SMALL_GRAPH_PER_CORE = 100_000
-
-    def _edge_partitions(self, spark: SparkSession) -> int:
-        """Edge partitions: the cores for a small graph, else the shuffle partitions.
-
-        A large graph's ranks come out of a shuffle into the session's shuffle
-        partitions, and edges laid out the same way join them without moving.
-        """
-        cores = spark.sparkContext.defaultParallelism
-        if self.n <= self._SMALL_GRAPH_PER_CORE * cores:
-            return cores
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     def initial(self) -> DataFrame:
         """Ranks of the linking pages before the first round: ``1/N`` each."""
         return self.sources.select("node", F.lit(1.0 / max(self.n, 1)).alias("rank"))
@@ -244,7 +229,8 @@ def pagerank_converged(
 
     With damping ``d`` the remaining error is at most ``d / (1 - d)`` times the
     last change, so the default tolerance keeps every rank well within 1e-6
-    of the fixed point.  Ranks are checkpointed at every check.
+    of the fixed point.  Ranks are checkpointed at every check.  Raises
+    ``RuntimeError`` if ``max_rounds`` do not suffice.
     """
     state = _Ranks(web_links, rounds_per_check, damping)
     if state.n == 0:
@@ -269,6 +255,9 @@ def pagerank_converged(
         ranks = current
         if change is None or change < tolerance:
             break
+    else:
+        state.release()
+        raise RuntimeError(f"ranks still change by {change:g} after {done} rounds")
     result = state.all_vertices(ranks).checkpoint(eager=True)
     state.release()
     return result

@@ -19,8 +19,8 @@ searches never go through them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,25 +181,39 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
 def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) -> tuple[str, str]:
     """Store the flat term-frequency and position tables under ``out_dir``.
 
-    Tokens are persisted while both tables are written, so the documents are
-    tokenised once.  Both are range-partitioned and sorted by term, so each file covers a
-    narrow, ordered slice of terms and its Parquet min/max statistics let a
-    later ``term = ...`` filter skip every file and row group that cannot
-    hold the term.  Returns the two table paths.
+    The documents are tokenised once, for the positions; frequencies are
+    counted from the stored positions.  Both tables are range-partitioned and
+    sorted by term and document, so each file covers a narrow slice of terms,
+    a frequent term spans several files, and Parquet statistics let a later
+    ``term = ...`` filter skip every file and row group that cannot hold the
+    term.  Returns the two table paths.
     """
     spark = tokens.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tf_path = f"{out_dir.rstrip('/')}/term_frequencies"
     pos_path = f"{out_dir.rstrip('/')}/positions"
-    tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
-    tf = term_frequencies(tokens)
-    tf.repartitionByRange(parts, "term").sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(tf_path)
-    positions = token_positions(tokens).select("term", "doc_id", "pos")
-    (
-        positions.repartitionByRange(parts, "term")
-        .sortWithinPartitions("term", "doc_id", "pos")
-        .write.mode("overwrite")
-        .parquet(pos_path)
+    tables = (
+        (pos_path, ["term", "doc_id", "pos"], lambda: token_positions(tokens)),
+        (tf_path, ["term", "doc_id", "tf"], lambda: spark.read.parquet(pos_path).groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))),
     )
-    tokens.unpersist()
+    for path, columns, rows in tables:
+        ordered = rows().select(*columns).repartitionByRange(parts, "term", "doc_id").sortWithinPartitions(*columns)
+        ordered.write.mode("overwrite").parquet(path)
     return tf_path, pos_path
+
+
+def search_stored(tf_index: DataFrame, positions: DataFrame, searches: list[tuple[str, str]]) -> DataFrame:
+    """Answer several two-term searches from the stored tables alone.
+
+    ``w1, w2, doc_id``, the product ``score`` and ``phrase_hits``, the places
+    where ``w2`` directly follows ``w1``.
+    """
+    found = []
+    for w1, w2 in searches:
+        phrases = phrase_search_index(positions, w1, w2).groupBy("doc_id").agg(F.count(F.lit(1)).alias("hits"))
+        found.append(
+            two_term_search_index(tf_index, w1, w2)
+            .join(phrases, "doc_id", "left")
+            .select(F.lit(w1).alias("w1"), F.lit(w2).alias("w2"), "doc_id", "score", F.coalesce("hits", F.lit(0).cast("bigint")).alias("phrase_hits"))
+        )
+    return reduce(DataFrame.unionByName, found)

@@ -65,52 +65,30 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return classify(lines).where(F.col("kind") == F.lit("malformed")).select("file", "line_no", "line")
 
 
-def _split_top_level(body: str) -> list[str]:
-    parts, depth, current = [], 0, []
-    for ch in body:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append("".join(current).strip())
-            current = []
-        else:
-            current.append(ch)
-    if "".join(current).strip():
-        parts.append("".join(current).strip())
-    return parts
-
-
-def parse_object_schema(text: str) -> list[tuple[str, str]]:
-    """``OBJECT<a: BIGINT, b: STRING>`` as ``[("a", "bigint"), ("b", "string")]``, sorted by code point."""
-    if not text or not text.startswith("OBJECT<"):
-        return []
-    fields = []
-    for part in _split_top_level(text[len("OBJECT<") : -1]):
-        name, _, kind = part.partition(":")
-        name = name.strip().strip("`")
-        kind = kind.strip().lower()
-        fields.append((name, "string" if kind == "void" else kind))
-    return sorted(fields)
-
-
 def infer_fields(lines: DataFrame) -> list[tuple[str, str]]:
     """The union of fields over all records with their types, alphabetical.
 
-    One distributed aggregate merges the per-record schemas; only the merged
-    schema text (one short string) comes back to the driver.
+    One distributed aggregate merges the types of each field; only one row for
+    each field name comes back to the driver.  Fields without any value are
+    strings, and nested objects are read as their JSON text.
     """
-    records = classify(lines).where(F.col("kind") == F.lit("record"))
-    text = records.agg(F.schema_of_variant_agg("__v").alias("s")).first()["s"]
-    return parse_object_schema(text)
+    records = classify(lines).where(F.col("kind") == F.lit("record")).select("__v")
+    members = records.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("__v").outer()))
+    found = members.groupBy("key").agg(F.schema_of_variant_agg("value").alias("type")).collect()
+    kinds = {r["key"]: r["type"].lower() for r in found}
+    return sorted((name, "string" if kind == "void" or "object<" in kind else kind) for name, kind in kinds.items())
+
+
+def _path(name: str) -> str:
+    quote = "'" if '"' in name else '"'
+    return f"$[{quote}{name}{quote}]"
 
 
 def records(lines: DataFrame, fields: list[tuple[str, str]] | None = None) -> DataFrame:
     """``file, line_no`` and one column per field; absent keys and JSON nulls are null."""
     fields = infer_fields(lines) if fields is None else fields
     typed = classify(lines).where(F.col("kind") == F.lit("record"))
-    cols = [F.try_variant_get("__v", "$." + name, kind).alias(name) for name, kind in fields]
+    cols = [F.try_variant_get("__v", _path(name), kind).alias(name) for name, kind in fields]
     return typed.select("file", "line_no", *cols)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timestamps import hour_start
+from quarry.functions.timestamps import day_of, hour_start
 from quarry.operators.weblog import customer_totals, known_customers, well_formed_requests
 from quarry.session import checkpoint_root
 
@@ -193,9 +193,8 @@ def late_lines(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     """Lines whose request time is well before a time written earlier in the file.
 
     ``prior`` is the running maximum of earlier times in the same file.  The
-    file is cut into stretches of :data:`LINES_PER_STRETCH` lines.  One window
-    over each stretch gives both the running maximum inside the stretch and
-    the stretch's maximum; the stretch maxima are carried forward over the
+    file is cut into stretches of :data:`LINES_PER_STRETCH` lines.  A window
+    gives the running maximum inside each stretch; the stretch maxima are carried forward over the
     (few) stretches of a file and joined back.  The compact (file, line,
     time) rows are checkpointed into the shared checkpoint folder first, so
     both branches read them instead of parsing the log twice.
@@ -214,9 +213,8 @@ def late_lines(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
         "ts",
         "stretch",
         F.max("ts").over(inside).alias("inside"),
-        F.max("ts").over(stretch).alias("stretch_max"),
     )
-    per_stretch = windowed.groupBy("log_file", "stretch").agg(F.max("stretch_max").alias("stretch_max"))
+    per_stretch = reqs.groupBy("log_file", "stretch").agg(F.max("ts").alias("stretch_max"))
     before = Window.partitionBy("log_file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_stretch.select("log_file", "stretch", F.max("stretch_max").over(before).alias("carried"))
     with_prior = windowed.join(carried, ["log_file", "stretch"], "left")
@@ -229,6 +227,19 @@ def late_lines(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     )
 
 
+def late_lines_by_server(late: DataFrame) -> DataFrame:
+    """Late lines and the greatest lateness per server (first folder of the log file) and UTC day."""
+    return late.groupBy(F.substring_index("log_file", "/", 1).alias("server"), day_of(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("late_lines"), F.max("lateness").alias("max_lateness")
+    )
+
+
+def session_lengths(sessions: DataFrame, minutes: int = 5) -> DataFrame:
+    """Sessions per duration bucket of ``minutes``; ``from_minute`` is the bucket's lower bound."""
+    bucket = F.floor(F.timestamp_diff("SECOND", F.col("start"), F.col("end")) / (60 * minutes)) * minutes
+    return sessions.groupBy(bucket.cast("bigint").alias("from_minute")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
 def distinct_clients_per_customer(usage_with_client: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact requests and HyperLogLog++ distinct clients per usage id."""
     return usage_with_client.groupBy("custId").agg(

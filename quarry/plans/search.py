@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from quarry.operators import search
 from quarry.session import fresh_dir
-from quarry.sources.tables import read_lines_table, read_table
+from quarry.sources.tables import read_table
 
 W1, W2 = "of", "the"
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.tokenize(read_lines_table(spark, data_dir, "snippets"))
+    return search.tokenize(read_table(spark, data_dir, "snippets"))
 
 
 def tokenize_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,10 @@ def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both indexes, then summarise the stored term-frequency table per term."""
     tf_path, _ = search.write_indexes(_tokens(spark, data_dir), fresh_dir(spark, "search-index"))
     return search.index_summary(spark.read.parquet(tf_path))
+
+
+def stored_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index once and answer four two-term searches from it."""
+    tf_path, pos_path = search.write_indexes(_tokens(spark, data_dir), fresh_dir(spark, "search-index"))
+    searches = [("of", "the"), ("data", "is"), ("the", "the"), ("the", "unicorn")]
+    return search.search_stored(spark.read.parquet(tf_path), spark.read.parquet(pos_path), searches)

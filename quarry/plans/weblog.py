@@ -13,11 +13,11 @@ from quarry.operators import ingest
 from quarry.operators import weblog as wl
 from quarry.operators import weblog_reports as rep
 from quarry.session import fresh_dir
-from quarry.sources.tables import read_lines_table, read_table
+from quarry.sources.tables import read_table
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines_table(spark, data_dir, "access_log")
+    return read_table(spark, data_dir, "access_log")
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +31,10 @@ def log_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct log position split into typed fields; malformed lines get nulls."""
-    raw = wl.distinct_positions(_logs(spark, data_dir))
-    return wl.parse_log_lines(raw).select(
+    fields = wl.parse_log_lines(_logs(spark, data_dir)).select(
         "log_file", "line_no", "ok", "client", "ts", "method", "path", "protocol", "status", "size"
     )
+    return wl.distinct_positions(fields)
 
 
 def log_extract_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,16 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.late_lines(wl.parsed_requests(_logs(spark, data_dir), ("ts",)))
 
 
+def late_lines_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late lines per server and day, to set stream watermarks."""
+    return rep.late_lines_by_server(late_lines(spark, data_dir))
+
+
+def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client sessions per five-minute duration bucket, to tune the session gap."""
+    return rep.session_lengths(client_sessions(spark, data_dir))
+
+
 def approx_distinct_clients_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact requests and approximate distinct clients per usage id."""
     return rep.distinct_clients_per_customer(wl.usage_lines(_logs(spark, data_dir), with_client=True))

@@ -12,36 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_narrow(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    A table written as one Parquet row group is read by a single task, which
-    would then also do all of the text parsing.  Such input is spread over the
-    cores first, hashed on ``keys`` when given: rows sharing those keys then
-    already sit together, so a later de-duplication on them needs no shuffle
-    of its own.  Input already split into at least that many partitions (any
-    large table) is returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
-# Columns that identify a row of each raw-line table.
-LINE_KEYS = {
-    "access_log": ("log_file", "line_no"),
-    "snippets": ("doc_id",),
-}
-
-
-def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text lines for parsing, spread over the cores if it is narrow."""
-    return spread_narrow(read_table(spark, data_dir, name), LINE_KEYS.get(name, ("file", "line_no")))

@@ -131,6 +131,4 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, query, monkeypatch)
 
     for module in (corpus, league, search, weblog):
         monkeypatch.setattr(module, "read_table", spread)
-        if hasattr(module, "read_lines_table"):
-            monkeypatch.setattr(module, "read_lines_table", spread)
     assert sorted(tuple(r) for r in query(spark, sf001).collect()) == plain
