@@ -54,6 +54,37 @@ def players_per_listed_club(club_lines: DataFrame, player_lines: DataFrame) -> D
     )
 
 
+#: Listed clubs that a spelling is compared with in one row.
+CLUBS_PER_BLOCK = 1000
+
+
+def closest_clubs(names: DataFrame, clubs: DataFrame) -> DataFrame:
+    """For each ``club`` of ``names``, the ``closest`` listed club and its edit ``distance``, case ignored.
+
+    Ties go to the smallest name; both columns are null if no club is listed.
+    The list is cut into blocks of bounded size, and each spelling keeps only
+    its best club of every block, so no pair of names becomes a row.
+    """
+    blocks = -(-clubs.count() // CLUBS_PER_BLOCK) or 1
+    listed = clubs.groupBy(F.pmod(F.xxhash64("club"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct(F.lower("club").alias("lower"), "club")).alias("listed")
+    )
+    asked = names.select("club", F.lower("club").alias("lower"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    near = F.array_min(
+        F.transform("listed", lambda c: F.struct(F.levenshtein(F.col("lower"), c["lower"]).alias("distance"), c["club"].alias("closest")))
+    )
+    best = asked.join(listed, "block", "left").select("club", near.alias("near")).groupBy("club").agg(F.min("near").alias("near"))
+    return best.select("club", "near.closest", "near.distance")
+
+
+def club_mismatches(player_lines: DataFrame, club_lines: DataFrame) -> DataFrame:
+    """Player lines whose club is not on the list as written, with the closest listed spelling."""
+    clubs = listed_clubs(club_lines)
+    unlisted = players(player_lines).distinct().join(clubs, "club", "left_anti")
+    found = closest_clubs(unlisted.select("club").distinct(), clubs)
+    return unlisted.join(found, "club").select("file", "line_no", "player", "club", "closest", "distance")
+
+
 def club_directory(
     club_lines: DataFrame,
     stadium_lines: DataFrame,

@@ -104,6 +104,40 @@ def dead_ends(web_links: DataFrame) -> DataFrame:
     return degree_stats(web_links).where(F.col("out_degree") == 0).select("page", "in_table", "in_degree")
 
 
+def link_core(web_links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Peel off pages without outgoing or without incoming links until none is left.
+
+    All such vertices of a round go together, with their edges, which may lay
+    bare others for the next round.  Returns ``page, removed_round`` for every
+    vertex (null for those that stay) and the edges ``src, dst`` between the
+    vertices that stay.  Each round is checkpointed, so lineage stays short.
+    """
+    checkpoint_root(web_links.sparkSession)
+    every = edges(web_links)
+    left, links = vertices(web_links, every).select("page").checkpoint(), every.distinct().checkpoint()
+    removed, number = left.select("page", F.lit(0).alias("removed_round")).limit(0), 0
+    while True:
+        number += 1
+        ends = F.array(
+            F.struct(F.col("src").alias("page"), F.lit(True).alias("out"), F.lit(False).alias("into")),
+            F.struct(F.col("dst").alias("page"), F.lit(False).alias("out"), F.lit(True).alias("into")),
+        )
+        linked = links.select(F.inline(ends)).groupBy("page").agg(F.max("out").alias("out"), F.max("into").alias("into"))
+        stay = linked.where("out and into").select("page").checkpoint()
+        gone = left.join(stay, "page", "left_anti").withColumn("removed_round", F.lit(number)).checkpoint()
+        if gone.isEmpty():
+            break
+        removed, left = removed.unionByName(gone), stay
+        links = _between(links, stay).checkpoint()
+    return removed.unionByName(left.withColumn("removed_round", F.lit(None).cast("int"))), _between(every, left)
+
+
+def _between(edge_df: DataFrame, pages: DataFrame) -> DataFrame:
+    """Edges whose two ends are both among ``pages``."""
+    sources, targets = pages.withColumnRenamed("page", "src"), pages.withColumnRenamed("page", "dst")
+    return edge_df.join(sources, "src", "left_semi").join(targets, "dst", "left_semi").select("src", "dst")
+
+
 def out_degrees(edge_df: DataFrame) -> DataFrame:
     return edge_df.groupBy(F.col("src").alias("page")).agg(F.count(F.lit(1)).alias("out_degree"))
 

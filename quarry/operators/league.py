@@ -119,10 +119,11 @@ def _points(goals_for: Column, goals_against: Column) -> Column:
     return F.when(goals_for > goals_against, 3).when(goals_for == goals_against, 1).otherwise(0)
 
 
-def team_rows(matches: DataFrame) -> DataFrame:
+def team_rows(matches: DataFrame, *carried: str) -> DataFrame:
     """Two rows per match, one per side, from that side's point of view.
 
-    Generated with ``inline`` in the same pass over the matches.
+    Generated with ``inline`` in the same pass over the matches; ``carried``
+    names further match columns to keep.
     """
     home = F.struct(
         F.lit("home").alias("side"),
@@ -138,7 +139,7 @@ def team_rows(matches: DataFrame) -> DataFrame:
         F.col("away_goals").alias("goals_for"),
         F.col("home_goals").alias("goals_against"),
     )
-    sides = matches.select("file", "match_id", F.inline(F.array(home, away)))
+    sides = matches.select("file", "match_id", *carried, F.inline(F.array(home, away)))
     return sides.withColumn("points", _points(F.col("goals_for"), F.col("goals_against")).cast("int"))
 
 
@@ -157,6 +158,25 @@ def league_table(matches: DataFrame) -> DataFrame:
     return _rank_in_file(totals)
 
 
+def standings_by_round(matches: DataFrame) -> DataFrame:
+    """Points and position of every team after each of its matches of a season.
+
+    A team's round ``k`` is its ``k``-th match in line order.  It is ranked
+    among the teams of the file that have played ``k`` matches too.
+    """
+    # Should a team meet itself, its home side counts first.
+    season = Window.partitionBy("file", "team").orderBy("line_no", F.desc("side"))
+    so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rounds = team_rows(matches, "line_no").select(
+        "file",
+        "team",
+        F.row_number().over(season).alias("round"),
+        F.sum("points").over(so_far).cast("bigint").alias("points"),
+    )
+    order = Window.partitionBy("file", "round").orderBy(F.desc("points"), F.asc("team"))
+    return rounds.withColumn("position", F.row_number().over(order))
+
+
 def full_standings(matches: DataFrame) -> DataFrame:
     """Played, won, drawn, lost, goals, difference, points and position per (file, team)."""
     rows = team_rows(matches)

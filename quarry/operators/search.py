@@ -18,10 +18,11 @@ searches never go through them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import snippet_tokens
@@ -202,6 +203,27 @@ def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) ->
     return tf_path, pos_path
 
 
+def merge_delivery(index_dir: str, number: int, docs: DataFrame, removed: DataFrame | None = None) -> None:
+    """Add a delivery of new and changed ``docs``, and of the ``doc_id`` values ``removed``, to a stored index.
+
+    Only the delivered texts are tokenised.  ``number`` orders the deliveries:
+    the highest one that names a document decides about it, so merging a
+    delivery again changes nothing.  Postings are written before the list of
+    documents that refers to them; a merge that stops in between has no effect.
+    """
+    part = f"part=p{uuid.uuid4().hex}"
+    named = docs.select("doc_id") if removed is None else docs.select("doc_id").unionByName(removed.select("doc_id"))
+    term_frequencies(tokenize(docs)).write.parquet(f"{index_dir}/postings/{part}")
+    named.withColumn("delivery", F.lit(number)).write.parquet(f"{index_dir}/documents/{part}")
+
+
+def current_postings(spark: SparkSession, index_dir: str) -> DataFrame:
+    """``term, doc_id, tf`` of the current documents of an index kept by :func:`merge_delivery`."""
+    newest = spark.read.parquet(f"{index_dir}/documents").groupBy("doc_id").agg(F.max(F.struct("delivery", "part")).alias("newest"))
+    postings = spark.read.parquet(f"{index_dir}/postings")
+    return postings.join(newest.select("doc_id", "newest.part"), ["doc_id", "part"], "left_semi").select("term", "doc_id", "tf")
+
+
 def search_stored(tf_index: DataFrame, positions: DataFrame, searches: list[tuple[str, str]]) -> DataFrame:
     """Answer several two-term searches from the stored tables alone.
 

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.timestamps import day_of
+
 # English month abbreviations as written in access-log timestamps.
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
@@ -114,6 +116,8 @@ def _fields(p: Column) -> dict[str, Column]:
         "protocol": F.substring(protocol_slot, F.lit(1), F.length(protocol_slot) - 1),
         "status": F.get(p, 8).cast("int"),
         "size": F.when(size_slot != F.lit("-"), size_slot.try_cast("bigint")),
+        # Null only if the size does not fit.
+        "amount": F.when(size_slot == F.lit("-"), F.lit(0)).otherwise(size_slot.try_cast("bigint")),
         "rest": F.get(p, 10),
     }
 
@@ -162,7 +166,7 @@ def well_formed_requests(raw: DataFrame, with_rest: bool = False) -> DataFrame:
     p = F.col("__slots")
     fields = _fields(p)
     kept = [c for c in raw.columns if c != "line"]
-    names = ["client", "ts", "method", "path", "protocol", "status", "size"] + (["rest"] if with_rest else [])
+    names = ["client", "ts", "method", "path", "protocol", "status", "size", "amount"] + (["rest"] if with_rest else [])
     return slotted.where(_well_formed(p)).select(*kept, *[fields[name].alias(name) for name in names])
 
 
@@ -205,6 +209,17 @@ def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:
     return requests.select(*cols).where(F.col("custId").isNotNull()).distinct()
 
 
+def dated_usage(raw: DataFrame) -> DataFrame:
+    """Usage lines with the UTC ``day`` of their request: ``log_file, line_no, day, custId, amount``.
+
+    Lines whose customer id or size does not fit 64 bits are left out.
+    """
+    requests = well_formed_requests(raw).where(F.col("method") == F.lit("GET"))
+    custid = path_customer_id(F.col("path")).alias("custId")
+    usage = requests.select("log_file", "line_no", day_of(F.col("ts")).alias("day"), custid, "amount")
+    return usage.where("custId is not null and amount is not null").distinct()
+
+
 def known_customers(customers: DataFrame) -> DataFrame:
     """Distinct customer rows; rows with the same id are identical copies."""
     return customers.distinct()

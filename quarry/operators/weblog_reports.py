@@ -72,6 +72,36 @@ def passive_customers(usage: DataFrame, customers: DataFrame) -> DataFrame:
     return known_customers(customers).join(active, "custId", "left_anti")
 
 
+def weekday_usage(dated: DataFrame, customers: DataFrame) -> DataFrame:
+    """Bytes per known customer and weekday (1 is Monday), and those of its busiest single day."""
+    daily = dated.groupBy("custId", "day").agg(F.sum("amount").alias("daily")).join(customers.select("custId"), "custId", "left_semi")
+    return daily.groupBy("custId", (F.weekday("day") + 1).alias("weekday")).agg(
+        F.sum("daily").alias("bytes"), F.max("daily").alias("peak_day_bytes")
+    )
+
+
+def late_adjustments(dated: DataFrame, customers: DataFrame) -> DataFrame:
+    """Usage that was logged after its day was billed, per known customer and day.
+
+    A log file ends its name with the date (``yyyymmdd``) it was billed on; a
+    line of an earlier day is late.  Files without a date are left out.
+    """
+    billed_on = F.try_to_timestamp(F.regexp_extract("log_file", r"(\d{8})$", 1), F.lit("yyyyMMdd")).cast("date")
+    late = F.col("day") < F.col("billed_on")
+    return (
+        dated.withColumn("billed_on", billed_on)
+        .where(F.col("billed_on").isNotNull())
+        .groupBy("custId", "day")
+        .agg(
+            F.coalesce(F.sum(F.when(~late, F.col("amount"))), F.lit(0)).cast("bigint").alias("billed_bytes"),
+            F.count(F.when(late, 1)).alias("late_requests"),
+            F.sum(F.when(late, F.col("amount"))).cast("bigint").alias("late_bytes"),
+        )
+        .where("late_requests > 0")
+        .join(customers.select("custId"), "custId", "left_semi")
+    )
+
+
 def unknown_customer_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Requests and bytes per usage id that is not in the register."""
     return customer_totals(usage).join(customers.select("custId"), "custId", "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph
+from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 
@@ -42,6 +43,16 @@ def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dead_ends(_links(spark, data_dir))
 
 
+def rankable_link_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round in which each page drops out of the part of the graph that ranks can flow through.
+
+    The edges of that part are stored in the shared folder.
+    """
+    pages, core = graph.link_core(_links(spark, data_dir))
+    core.write.parquet(fresh_dir(spark, "link-core"))
+    return pages
+
+
 def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest-ranked pages after ten rounds."""
     return graph.top_pages(graph.pagerank(_links(spark, data_dir), rounds=10), 20)

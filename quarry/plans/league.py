@@ -62,6 +62,16 @@ def league_standings_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return league.full_standings(_matches(spark, data_dir))
 
 
+def standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table after every round of each season."""
+    return league.standings_by_round(_matches(spark, data_dir))
+
+
+def player_club_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player lines whose club is not listed, with the closest listed spelling."""
+    return clubs.club_mismatches(read_table(spark, data_dir, "player_csv"), read_table(spark, data_dir, "club_csv"))
+
+
 def league_table_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings rendered as ``(team,points)`` lines."""
     return league.report_lines(league.league_table(_matches(spark, data_dir)))

@@ -61,6 +61,17 @@ SELECT file, team, count(*) AS played,
 FROM pts GROUP BY file, team
 """
 
+STANDINGS_BY_ROUND_SQL = _MATCHES + """
+, played AS (
+  SELECT p.file, p.team, row_number() OVER w AS round, sum(p.points) OVER w AS total
+  FROM pts p JOIN matches m ON p.file = m.file AND p.match_id = m.match_id
+  WINDOW w AS (PARTITION BY p.file, p.team ORDER BY m.line_no, p.side DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT file, team, CAST(round AS INTEGER) AS round, CAST(total AS BIGINT) AS points,
+       CAST(row_number() OVER (PARTITION BY file, round ORDER BY total DESC, team) AS INTEGER) AS position
+FROM played
+"""
+
 LEAGUE_TABLE_REPORT_LINES_SQL = _MATCHES + """
 SELECT file,
        CAST(row_number() OVER (PARTITION BY file ORDER BY sum(points) DESC, team) AS INTEGER) AS position,

@@ -65,6 +65,18 @@ def passive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_weekday_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed bytes per customer and weekday, to size daily capacity."""
+    return rep.weekday_usage(wl.dated_usage(_logs(spark, data_dir)), _customers(spark, data_dir))
+
+
+def billing_late_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage logged after its day was billed; the table is stored in the shared folder and read back."""
+    path = fresh_dir(spark, "late-adjustments")
+    rep.late_adjustments(wl.dated_usage(_logs(spark, data_dir)), _customers(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def unknown_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per usage id missing from the customer register."""
     return rep.unknown_customer_usage(wl.usage_lines(_logs(spark, data_dir)), _customers(spark, data_dir))

@@ -93,6 +93,28 @@ SELECT custId, name, streetAddr, postOffic FROM cust
 WHERE custId NOT IN (SELECT custId FROM usage)
 """
 
+CUSTOMER_WEEKDAY_USAGE_SQL = _REQUESTS + """
+, daily AS (
+  SELECT custId, CAST(ts AS DATE) AS day, sum(amount) AS bytes FROM usage
+  WHERE custId IN (SELECT custId FROM customers) GROUP BY 1, 2
+)
+SELECT custId, CAST(isodow(day) AS INTEGER) AS weekday, CAST(sum(bytes) AS BIGINT) AS bytes,
+       CAST(max(bytes) AS BIGINT) AS peak_day_bytes
+FROM daily GROUP BY 1, 2
+"""
+
+BILLING_LATE_ADJUSTMENTS_SQL = _REQUESTS + """
+, dated AS (
+  SELECT custId, CAST(ts AS DATE) AS day, amount,
+         CAST(try_strptime(regexp_extract(log_file, '([0-9]{8})$', 1), '%Y%m%d') AS DATE) AS billed_on
+  FROM usage WHERE custId IN (SELECT custId FROM customers)
+)
+SELECT custId, day, CAST(coalesce(sum(amount) FILTER (WHERE day >= billed_on), 0) AS BIGINT) AS billed_bytes,
+       count(*) FILTER (WHERE day < billed_on) AS late_requests,
+       CAST(sum(amount) FILTER (WHERE day < billed_on) AS BIGINT) AS late_bytes
+FROM dated WHERE billed_on IS NOT NULL GROUP BY 1, 2 HAVING late_requests > 0
+"""
+
 UNKNOWN_CUSTOMER_REQUESTS_SQL = _REQUESTS + """
 SELECT custId, count(*) AS requests, CAST(sum(amount) AS BIGINT) AS bytes
 FROM usage WHERE custId NOT IN (SELECT custId FROM customers)

@@ -193,6 +193,29 @@ def start_billing(
     )
 
 
+def start_active_customers(
+    spark: SparkSession, source: str, customers: DataFrame, checkpoint: str, sink: str, trigger_once: bool = True, **kw
+) -> StreamingQuery:
+    """Note each known customer when its first usage line arrives; the state holds one id per customer."""
+    lines = read_lines(spark, source, LOG_SCHEMA, kw.get("max_files_per_trigger"))
+    ids = weblog.well_formed_requests(lines).where(F.col("method") == F.lit("GET")).select(weblog.path_customer_id(F.col("path")).alias("custId"))
+    known = ids.where(F.col("custId").isNotNull()).join(customers.select("custId").distinct(), "custId", "left_semi")
+    return _start(
+        known.dropDuplicates(["custId"]),
+        checkpoint,
+        "active_customers",
+        output_mode="append",
+        foreach_batch=changelog.writer(sink),
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
+
+
+def read_passive_customers(spark: SparkSession, customers: DataFrame, sink: str) -> DataFrame:
+    """Customers that no usage line has named so far, one row each."""
+    return customers.distinct().join(spark.read.parquet(sink).select("custId"), "custId", "left_anti")
+
+
 def _league_batch_writer(match_sink: str, table_sink: str):
     """Stores changed matches, then recomputes the standings of the files they touch."""
 
