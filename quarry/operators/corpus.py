@@ -8,7 +8,6 @@ shuffle.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from quarry.functions.text import (
     space_words,
     utf16_length,
 )
-from quarry.session import checkpoint_root
 
 NEEDLE = "DisCo"
 
@@ -85,60 +83,26 @@ def balanced_parens(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", brackets_balanced(line).alias("balanced"), bracket_count(line).alias("brackets"))
 
 
-def _misra_gries(capacity: int):
-    """A partition-level Misra-Gries summary over a stream of word batches.
+#: Partial sketches that are merged before the last one, so that no task merges those of every partition.
+SKETCH_GROUPS = 64
 
-    Counters are merged batch by batch; whenever more than ``capacity``
-    words are held, the (capacity+1)-th largest count is subtracted from all
-    and non-positive counters are dropped.  Memory stays bounded by the
-    capacity plus one batch, and each estimate undercounts by at most the
-    words seen divided by ``capacity + 1``.  The partition's word total is
-    emitted as one extra row with a null word.
-    """
-    def prune(summary: pd.Series) -> pd.Series:
-        if len(summary) <= capacity:
-            return summary
-        cut = summary.nlargest(capacity + 1).iloc[-1]
-        kept = summary[summary > cut] - cut
-        return kept
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            summary = prune(summary.add(words.value_counts(), fill_value=0).astype("int64"))
-        out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    return run
-
-
-def frequent_words(
-    lines: DataFrame, share: float = 0.001, slack: float = 0.0001, capacity: int = 20000
-) -> DataFrame:
+
+def frequent_words(lines: DataFrame, share: float = 0.001, slack: float = 0.0001) -> DataFrame:
     """Words occurring at least ``share`` of all words, with estimated counts.
 
-    Each partition builds a bounded Misra-Gries summary; the summaries are
-    merged (summed per word, then pruned to ``capacity`` counters again), so
-    memory never depends on the vocabulary.  With ``W`` words in total an
-    estimate is at most ``W / (capacity + 1)`` below the true count; words
-    are reported when the estimate reaches ``(share - slack / 2) * W``, so
-    every word at ``share`` is reported and none below ``share - slack``.
+    Counts come from frequent-items sketches, whose memory never depends on
+    the vocabulary.  A sketch that tracks ``m`` words is off by less than
+    ``3.5 / m`` of all words, which is kept below half of ``slack``; every word
+    at ``share`` is reported and none below ``share - slack``.
     """
-    if 1.0 / (capacity + 1) > slack / 2:
-        raise ValueError("capacity too small for the requested slack")
-    summaries = words(lines).mapInPandas(_misra_gries(capacity), "word string, n bigint")
-    checkpoint_root(lines.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where(F.col("word").isNull()).agg(F.sum("n").alias("w")).first()["w"] or 0
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n"))
-    top = merged.orderBy(F.desc("n")).limit(capacity + 1).agg(F.min("n").alias("cut"), F.count(F.lit(1)).alias("held"))
-    row = top.first()
-    cut = row["cut"] if row["held"] > capacity else 0
-    threshold = (share - slack / 2) * total
-    return (
-        merged.select("word", (F.col("n") - F.lit(cut)).cast("bigint").alias("n_est"))
-        .where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(threshold)))
+    tracked, most = int(7 / slack), int(1 / (share - slack)) + 1
+    partial = (
+        words(lines)
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"))
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n"))
     )
+    # Grouped by a constant, so that no words give no row.
+    whole = partial.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total"))
+    top = whole.select("total", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("top"))
+    enough = F.col("top.count") >= (share - slack / 2) * F.col("total")
+    return top.where(enough).select(F.col("top.item").alias("word"), F.col("top.count").alias("n_est"))

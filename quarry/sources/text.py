@@ -20,7 +20,7 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str, file_col: str
     """
     root = root.rstrip("/")
     whole = spark.read.text(f"{root}/{pattern}", wholetext=True)
-    path = F.url_decode(F.col("_metadata.file_path"))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))  # a plus sign is not a space here
     relative = F.substring(path, F.instr(path, F.lit(root + "/")) + F.lit(len(root) + 1), F.lit(1 << 30))
     content = F.col("value")
     body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(content)

@@ -51,7 +51,7 @@ def test_frequent_words_bounds(spark):
     df = _article(spark, lines).repartition(4)
     exact = Counter(w for line in lines for w in line.split(" ") if w)
     total = sum(exact.values())
-    got = {r["word"]: r["n_est"] for r in corpus.frequent_words(df, share=0.01, slack=0.002, capacity=1500).collect()}
+    got = {r["word"]: r["n_est"] for r in corpus.frequent_words(df, share=0.01, slack=0.002).collect()}
     for word, f in exact.items():
         if f >= 0.01 * total:
             assert word in got
