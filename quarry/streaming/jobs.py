@@ -267,6 +267,22 @@ def start_league_table(
     )
 
 
+def start_bad_match_lines(
+    spark: SparkSession, source: str, checkpoint: str, sink: str, trigger_once: bool = True, **kw
+) -> StreamingQuery:
+    """Set arriving lines that cannot be read as a match aside, each position once, with the reason."""
+    lines = read_lines(spark, source, LINE_SCHEMA, kw.get("max_files_per_trigger"))
+    return _start(
+        league.bad_lines(lines),
+        checkpoint,
+        "bad_match_lines",
+        output_mode="append",
+        sink_path=sink,
+        trigger_once=trigger_once,
+        state_partitions=kw.get("state_partitions"),
+    )
+
+
 def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The current contents of a changelog sink."""
     return changelog.latest(spark, sink, keys)

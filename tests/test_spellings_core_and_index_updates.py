@@ -1,10 +1,12 @@
-"""Closest club names, the core of the link graph and updates of a stored index, on rows made up for the tests."""
+"""Club spellings, the link graph's core, index updates, file names and quarantined lines, on rows made up for the tests."""
 
 from __future__ import annotations
 
 import os
 
-from quarry.operators import clubs, graph, search
+from quarry.operators import clubs, graph, league, search
+from quarry.sources.text import read_text_lines
+from quarry.streaming import jobs
 
 
 def _distance(a: str, b: str) -> int:
@@ -47,3 +49,21 @@ def test_merged_deliveries_equal_a_new_index(spark, scratch):
         found = {tuple(r) for r in search.current_postings(spark, index).collect()}
         assert found == {("new", 1, 2), ("words", 1, 1), ("stays", 2, 1), ("here", 2, 1), ("fresh", 5, 1)}
         assert search.current_postings(spark, index).count() == len(found)
+
+
+def test_file_names_are_kept_as_they_are(spark, scratch):
+    for name in ("a+b.txt", "a b%.txt"):
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write("one\n\ntwo\n")
+    found = sorted(map(tuple, read_text_lines(spark, scratch, "*.txt").collect()))
+    assert found == [(name, i, line) for name in ("a b%.txt", "a+b.txt") for i, line in enumerate(["one", "", "two"], 1)]
+
+
+def test_streamed_match_lines_that_cannot_be_read_are_set_aside(spark, scratch):
+    rows = [("s.csv", 1, "1,A,B,2,0,10"), ("s.csv", 2, ""), ("s.csv", 3, "2,A,B,w/o,0"), ("s.csv", 3, "2,A,B,w/o,0")]
+    lines = spark.createDataFrame(rows, jobs.LINE_SCHEMA)
+    for _ in range(2):  # the same lines arrive twice
+        lines.write.mode("append").parquet(f"{scratch}/source")
+        jobs.start_bad_match_lines(spark, f"{scratch}/source", f"{scratch}/progress", f"{scratch}/bad", state_partitions=2).awaitTermination()
+    found = sorted(map(tuple, spark.read.parquet(f"{scratch}/bad").collect()))
+    assert found == sorted(map(tuple, league.bad_lines(lines).collect())) and len(found) == 2
