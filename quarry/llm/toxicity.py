@@ -15,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
-from quarry.llm.words import character_runs, hashes, plain, word_stream
+from quarry.llm.batches import chunks, map_texts, texts_of
+from quarry.llm.words import WordStream, character_runs, hashes, plain, word_stream
 
 #: Words in a window and between the starts of two windows.
 WINDOW, STRIDE = 24, 12
 #: Hashed word vectors, hashed vectors of character runs, and their lengths in bytes.
 WORD_VECTORS, RUN_VECTORS, RUN_BYTES = 1 << 14, 1 << 17, (4, 5)
 INPUT, HIDDEN = 12, 10
-#: Labels of each kind to learn from, chosen by a hash of the id; longer texts than this many characters are passed over.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 3_000, 5_000
+#: Labels of each kind to learn from, chosen by a hash of the id, and the most windows that one text teaches through.
+TRAINING_DOCUMENTS, TRAINING_WINDOWS = 3_000, 96
 #: Bytes of text scored at once.
 CHUNK = 4 << 20
 
@@ -187,24 +188,70 @@ class RecurrentNetwork:
         return _sigmoid(np.clip(self.slope * raw + self.shift, -50, 50))
 
 
-def _evidence(words: Words, codes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each word, how much more often its character runs occur in toxic texts than in clean ones (log ratio)."""
-    texts_with = np.ones((2, RUN_VECTORS))
+def texts_with_runs(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """How many clean and how many toxic texts hold each character run; the last column counts the texts."""
+    stream = word_stream(texts)
+    words, text = Words(stream.words), np.repeat(np.arange(len(texts)), np.diff(stream.bounds))
+    out = np.zeros((2, RUN_VECTORS + 1), np.int64)
+    out[:, -1] = np.bincount(labels, minlength=2)
     for some in np.array_split(np.arange(len(labels)), len(labels) // 200 + 1):
         part = slice(*np.searchsorted(text, [some[0], some[-1] + 1]))
-        pairs = np.unique(text[part] * (1 << 32) + codes[part] + 1)
+        pairs = np.unique(text[part] * (1 << 32) + stream.codes[part] + 1)
         doc, word = pairs >> 32, pairs & 0xFFFFFFFF
         length = np.diff(words.bounds)[word]
         runs = words.runs[np.repeat(words.bounds[word] - np.cumsum(length) + length, length) + np.arange(length.sum())]
         held = np.unique(np.repeat(doc, length) * RUN_VECTORS + runs)
         for kind in (0, 1):
-            texts_with[kind] += np.bincount(held[labels[held // RUN_VECTORS] == kind] % RUN_VECTORS, minlength=RUN_VECTORS)
-    clean, toxic = texts_with / [[(labels == 0).sum() + 2], [(labels == 1).sum() + 2]]
-    return np.maximum.reduceat(np.log(toxic / clean)[words.runs], words.bounds[:-1])
+            out[kind, :-1] += np.bincount(held[labels[held // RUN_VECTORS] == kind] % RUN_VECTORS, minlength=RUN_VECTORS)
+    return out
 
 
-def train(texts: pa.Array, labels: np.ndarray, seed: int = 2) -> RecurrentNetwork:
-    """Fit the network to labelled texts.
+def evidence_of(counts: np.ndarray) -> np.ndarray:
+    """For each character run, how much more often toxic texts hold it than clean ones (log ratio)."""
+    clean, toxic = (counts[:, :-1] + 1) / (counts[:, -1:] + 2)
+    return np.log(toxic / clean)
+
+
+def window_signs(stream: WordStream, words: Words, evidence: np.ndarray) -> np.ndarray:
+    """The strongest evidence of toxicity in each window."""
+    of_word = np.maximum.reduceat(evidence[words.runs], words.bounds[:-1])
+    of_word[0] = -np.inf
+    starts, text = windows(stream.bounds)
+    parts = [slice(i, i + (1 << 14)) for i in range(0, len(starts), 1 << 14)]
+    return np.concatenate([[], *(of_word[window_words(stream.codes, starts[p], stream.bounds[text[p] + 1])].max(axis=0) for p in parts)])
+
+
+def teaching_parts(texts: pa.Array, evidence: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The parts of each text to learn from, as the text's number and the part's words.
+
+    Texts of up to ``TRAINING_WINDOWS`` windows are taken whole.  Of a longer
+    one, half of the windows are those with the strongest evidence in all of
+    the text, and half are spread evenly from its start to its end.
+    """
+    stream = word_stream(texts)
+    starts, text = windows(stream.bounds)
+    taken = np.ones(len(starts), bool)
+    edges, half = np.searchsorted(text, np.arange(len(texts) + 1)), TRAINING_WINDOWS // 2
+    long = np.flatnonzero(np.diff(edges) > TRAINING_WINDOWS)
+    if len(long):
+        signs = window_signs(stream, Words(stream.words), evidence)
+        for low, high in zip(edges[long], edges[long + 1]):
+            taken[low:high] = False
+            taken[low + np.argsort(-signs[low:high], kind="stable")[:half]] = True
+            taken[np.linspace(low, high - 1, half).astype(np.int64)] = True
+    rows = np.flatnonzero(taken)
+    # Neighbouring windows form one part, which has the same windows again.
+    fresh = (np.diff(rows, prepend=-2) != 1) | (np.diff(text[rows], prepend=-1) != 0)
+    first, last = rows[fresh], rows[np.append(fresh[1:], True)[: len(rows)]]
+    size = np.minimum(starts[last] + WINDOW, stream.bounds[text[last] + 1]) - starts[first]
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    at = np.repeat(starts[first] - bounds[:-1], size) + np.arange(bounds[-1])
+    words = stream.words.take(pa.array(stream.codes[at]))
+    return text[first], pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
+
+
+def train(parts: pa.Array, owner: np.ndarray, target: np.ndarray, evidence: np.ndarray, seed: int = 2) -> RecurrentNetwork:
+    """Fit the network to parts of labelled texts; ``owner`` is the number of each part's text in ``target``.
 
     Labels mark whole texts, not windows.  A clean text teaches through all of
     its windows.  A toxic one teaches through the windows that tell it from
@@ -212,15 +259,15 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 2) -> RecurrentNetwor
     toxic texts, then those that the network itself finds most toxic.
     """
     random, network = np.random.default_rng(seed), RecurrentNetwork()
-    aside = random.random(len(labels)) < 0.15 if len(labels) >= 100 else np.zeros(len(labels), bool)
-    stream = word_stream(texts.filter(pa.array(~aside)))
-    target, words = labels[~aside], stream.words
-    starts, text = windows(stream.bounds)
+    stream = word_stream(parts)
+    words = stream.words
+    starts, part = windows(stream.bounds)
+    text = owner[part]
     if len(set(target[text].tolist())) < 2:
         return network
 
     def numbers_of(rows: np.ndarray) -> np.ndarray:
-        return window_words(stream.codes, starts[rows], stream.bounds[text[rows] + 1])
+        return window_words(stream.codes, starts[rows], stream.bounds[part[rows] + 1])
 
     def telling(scores: np.ndarray, enough: float) -> np.ndarray:
         top = np.full(len(target), -np.inf)
@@ -229,9 +276,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 2) -> RecurrentNetwor
 
     every, clean = np.arange(len(starts)), np.flatnonzero(target[text] == 0)
     known = Words(words)
-    evidence = _evidence(known, stream.codes, np.repeat(np.arange(len(target)), np.diff(stream.bounds)), target)
-    evidence[0] = -np.inf
-    sign = evidence[numbers_of(every)].max(axis=0)
+    sign = window_signs(stream, known, evidence)
     toxic = telling(sign, np.log(8))
     if (sign[toxic] > np.log(4)).any():  # texts without any such word teach nothing yet
         toxic = toxic[sign[toxic] > np.log(4)]
@@ -241,7 +286,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 2) -> RecurrentNetwor
     for step in range(1, _STEPS + 1):
         if step in (_STEPS // 3, _STEPS * 2 // 3):
             inputs = network.inputs(known)
-            raw = np.concatenate([network.forward(numbers_of(part), inputs)[0] for part in np.array_split(every, len(every) // (1 << 14) + 1)])
+            raw = np.concatenate([network.forward(numbers_of(some), inputs)[0] for some in np.array_split(every, len(every) // (1 << 14) + 1)])
             hard = clean[np.argsort(-raw[clean])[: max(len(clean) // 50, 1)]]
             pool = np.concatenate([clean, np.repeat(hard, 20)])
             toxic = np.union1d(toxic[raw[toxic] > -4], np.flatnonzero((target[text] == 1) & (raw > 2)))
@@ -256,8 +301,6 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 2) -> RecurrentNetwor
             a = first[name][rows] = 0.9 * first[name][rows] + 0.1 * g
             b = second[name][rows] = 0.99 * second[name][rows] + 0.01 * g * g
             w[rows] -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-6)
-    if len(set(labels[aside].tolist())) == 2:
-        _calibrate(network, network.score_texts(texts.filter(pa.array(aside))), labels[aside])
     return network
 
 
@@ -283,24 +326,55 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for kind in (0, 1)
     )
     # The chosen labels are bounded, so they can go to every task; only texts of the sample are shuffled.
-    texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS)
-    sample = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id").dropDuplicates(["doc_id"])
+    chosen = texts_of(docs).join(F.broadcast(clean.unionByName(toxic)), "doc_id").dropDuplicates(["doc_id"])
+    sample = chosen.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(100)) < 15).checkpoint()
+    number = {(r["toxic"], r["aside"]): r["count"] for r in sample.groupBy("toxic", "aside").count().collect()}
+    total = sum(number.values())
+    if len({kind for kind, _ in number}) < 2:
+        return docs.select("doc_id", F.lit(sum(n for (kind, _), n in number.items() if kind) / max(total, 1)).alias("score"))
+    calibrated = total >= 100 and {(0, False), (1, False)} <= set(number)
+    taught = sample.where(~F.col("aside")) if calibrated else sample
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, RUN_VECTORS + 1), np.int64)
+        for batch in chunks(batches, size=CHUNK):
+            held += texts_with_runs(batch["text"], batch["toxic"].to_numpy())
+        runs = np.flatnonzero(held.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (runs, *held[:, runs])], names=["run", "clean", "toxic"])
+
+    counts = np.zeros((2, RUN_VECTORS + 1), np.int64)
+    found = taught.select("text", "toxic").mapInArrow(count, "run long, clean long, toxic long").groupBy("run").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+    counts[:, found[0].to_numpy()] = found[1].to_numpy(), found[2].to_numpy()
+    evidence = evidence_of(counts)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, size=CHUNK):
+            text, parts = teaching_parts(batch["text"], evidence)
+            rows = batch.select(["doc_id", "toxic"]).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.arange(len(text))), parts], names=["doc_id", "toxic", "nth", "part"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if parts:
             rows = pa.Table.from_batches(parts).combine_chunks()
-            target = rows["toxic"].to_numpy()
-            both = len(set(target.tolist())) == 2
-            network = pickle.dumps(train(rows["text"].combine_chunks(), target)) if both else None
-            yield pa.RecordBatch.from_arrays([pa.array([float(target.mean())]), pa.array([network], pa.binary())], names=["share", "network"])
+            owner = rows["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+            _, first = np.unique(owner, return_index=True)
+            network = train(rows["part"].combine_chunks(), owner, rows["toxic"].to_numpy()[first], evidence)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network)], pa.binary())], names=["network"])
 
-    # Trained in a task: the sample stays off the driver, and numpy keeps to one core there.
-    fitted = sample.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(fit, "share double, network binary").first()
     kind = dict(docs.dtypes)["doc_id"]
-    if fitted is None or fitted["network"] is None:
-        return docs.select("doc_id", F.lit(fitted["share"] if fitted else 0.0).alias("score"))
-    network = pickle.loads(fitted["network"])
+    # Trained in a task: the sample stays off the driver, and numpy keeps to one core there.
+    drawn = taught.select("doc_id", "text", "toxic").mapInArrow(draw, f"doc_id {kind}, toxic int, nth long, part string")
+    fitted = drawn.repartition(1).sortWithinPartitions("doc_id", "nth").mapInArrow(fit, "network binary").first()
+    network = pickle.loads(fitted["network"]) if fitted else RecurrentNetwork()
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, size=CHUNK):
+            yield pa.RecordBatch.from_arrays([pa.array(network.score_texts(batch["text"])), batch["toxic"]], names=["raw", "toxic"])
+
+    if calibrated and {(0, True), (1, True)} <= set(number):
+        judged = sample.where("aside").select("text", "toxic").mapInArrow(judge, "raw double, toxic int").toArrow()
+        _calibrate(network, judged["raw"].to_numpy(), judged["toxic"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

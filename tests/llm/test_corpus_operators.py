@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,25 @@ def test_quality_on_held_out_documents(spark, data_root):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = quality.score_quality(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id").collect()
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in scored) >= 0.9 * len(scored)
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    """Invented texts of 9,000 characters or more; the toxic ones hold one made-up insult at any place."""
+    numbers, rows = random.Random(5), []
+    for i in range(160):
+        words = numbers.choices(["river", "stone", "lamp", "garden", "winter", "paper", "window", "music"], k=1_600 + 10 * i)
+        if i % 2:
+            words[(at := numbers.randrange(len(words))) : at + 3] = ["you", "zorbling", "grubnik"]
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.drop("toxic"), docs.where("doc_id < 120").drop("text")).collect()}
+    assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(120, 160))
+
+
+def test_toxicity_training_is_bounded_and_covers_the_text():
+    text = " ".join(f"w{i}" for i in range(50_000))
+    owner, parts = toxicity.teaching_parts(pa.array(["a b", "", text]), np.zeros(toxicity.RUN_VECTORS))
+    taken = [p.split() for p in parts.to_pylist()[1:]]
+    assert owner[0] == 0 and parts[0].as_py() == "a b" and set(owner[1:]) == {2}
+    assert taken[0][0] == "w0" and taken[-1][-1] == "w49999"
+    assert sum(map(len, taken)) <= toxicity.TRAINING_WINDOWS * toxicity.WINDOW
