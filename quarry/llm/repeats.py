@@ -8,7 +8,9 @@ enhanced suffix array: its texts sorted from the anchor on, with the common
 prefix of neighbours.  A stack scan yields the tree of common-prefix intervals;
 sorting an interval's members by what precedes the anchor shows how far they
 agree to the left before they differ.  Each pair of such intervals is a maximal
-repeat with all of its occurrences; the earliest one stays.
+repeat with all of its occurrences; the earliest one stays.  Groups of many
+texts are not held: their passages are hashed one by one, and the earliest place
+of each hash is found by Spark.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from quarry.llm.batches import binary_data, chunks, map_texts, texts_of
 ANCHOR = 24
 #: Texts around anchors that are compared before the results are passed on.
 GROUP_ROWS = 50_000
+#: Texts around one anchor that are held and compared at once.
+GROUP_TEXTS = 5_000
 
 
 def _rolling(data: np.ndarray) -> np.ndarray:
@@ -100,12 +104,21 @@ def maximal_repeats(left: list[bytes], right: list[bytes], length: int) -> Itera
                 yield before, after, members[low:high]
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def cover(spans: list[int], start: int, end: int) -> None:
+    """Add a stretch to ``spans``, as part of the last one if it starts inside that."""
+    if spans and spans[-2] <= start <= spans[-1]:
+        spans[-1] = max(spans[-1], end)
+    else:
+        spans += start, end
+
+
+def repeated_spans(docs: DataFrame, length: int = 100, group_texts: int = GROUP_TEXTS) -> DataFrame:
     """``doc_id`` and ``spans``: bytes covered by a passage of ``length`` bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id`` or before it in the same document.
     ``spans`` holds start and end of stretches, one after the other; they may
-    overlap.  Documents without any are left out.
+    overlap.  Documents without any are left out.  At most ``group_texts`` texts
+    around an anchor are held at once.
     """
     if not 2 * ANCHOR <= length < 256:
         raise ValueError(f"passages have {2 * ANCHOR} to 255 bytes")
@@ -143,7 +156,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                     around = text[first : first + count + length - 1]
                     # Equal surroundings after the first are repeats; no comparison is needed.
                     if earliest.setdefault((distance, around), (doc, first)) != (doc, first):
-                        done.setdefault(doc, []).extend((first, first + len(around)))
+                        cover(done.setdefault(doc, []), first, first + len(around))
             key = [xxhash.xxh64_intdigest(around[d : d + ANCHOR]) - (1 << 63) for d, around in earliest]
             rows = {
                 "key": key + [xxhash.xxh64_intdigest(str(d)) - (1 << 63) for d in done],
@@ -159,7 +172,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     around = texts_of(docs).join(places, "doc_id", "left").mapInArrow(surroundings, schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, at, spans, held = [], None, {}, 0
+        group, at, spans, held, hashed = [], None, {}, 0, False
 
         def close() -> None:
             if len(group) < 2:
@@ -177,8 +190,24 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                 if before or after:
                     spans.setdefault(doc, []).extend((anchor - before, anchor + after))
 
+        def rows(passages: list[bytes], docs: list, starts: list, stretches: list) -> pa.RecordBatch:
+            columns = [pa.array(passages, pa.binary()), pa.array(docs, doc_type), pa.array(starts, pa.int64()), pa.array(stretches, pa.list_(pa.int64()))]
+            return pa.RecordBatch.from_arrays(columns, names=["passage", "doc_id", "start", "spans"])
+
+        def passages() -> pa.RecordBatch:
+            """The earliest place of each passage in the group; later ones are repeats already."""
+            earliest: dict[bytes, tuple] = {}
+            for doc, first, _, around in sorted(group, key=lambda g: g[:2]):
+                for i in range(len(around) - length + 1):
+                    place = doc, first + i
+                    if earliest.setdefault(xxhash.xxh3_128_digest(around[i : i + length]), place) != place:
+                        cover(spans.setdefault(doc, []), first + i, first + i + length)
+            group.clear()
+            return rows(list(earliest), [doc for doc, _ in earliest.values()], [start for _, start in earliest.values()], [None] * len(earliest))
+
         def result() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(list(spans), doc_type), pa.array(list(spans.values()), pa.list_(pa.int64()))], names=["doc_id", "spans"])
+            # Ready stretches get a key of their own, so that they are spread like the passages.
+            out = rows([xxhash.xxh3_128_digest(str(doc)) for doc in spans], list(spans), [None] * len(spans), list(spans.values()))
             spans.clear()
             return out
 
@@ -189,22 +218,36 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                     spans.setdefault(doc, []).extend(ready)
                     continue
                 if key != at:
-                    close()
-                    group, at = [], key
+                    if hashed:
+                        yield passages()
+                    else:
+                        close()
+                    group, at, hashed = [], key, False
                 group.append((doc, found >> 8, found & 255, text))
+                if len(group) >= group_texts:
+                    hashed = True
+                    yield passages()
             held += len(batch)
             if held >= GROUP_ROWS and spans:
                 yield result()
                 held = 0
-        close()
+        if hashed:
+            yield passages()
+        else:
+            close()
         if spans:
             yield result()
 
-    compared = around.repartition("key").sortWithinPartitions("key").mapInArrow(compare, f"doc_id {kind}, spans array<long>")
-    return compared.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    schema = f"passage binary, doc_id {kind}, start long, spans array<long>"
+    compared = around.repartition("key").sortWithinPartitions("key").mapInArrow(compare, schema)
+    place = F.struct("doc_id", "start")
+    placed = compared.withColumn("stays", F.min(place).over(Window.partitionBy("passage")))
+    later = F.when(place != F.col("stays"), F.array("start", F.col("start") + length))
+    repeated = placed.select("doc_id", F.coalesce("spans", later).alias("spans")).where("spans is not null")
+    return repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, group_texts: int = GROUP_TEXTS) -> DataFrame:
     """Every document without the bytes of passages that occur earlier.
 
     Columns: ``doc_id``, ``n_bytes``, ``spans`` (start and end of each removed
@@ -233,5 +276,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 names=["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    joined = texts_of(docs).join(repeated_spans(docs, length), "doc_id", "left")
+    joined = texts_of(docs).join(repeated_spans(docs, length, group_texts), "doc_id", "left")
     return joined.mapInArrow(cut, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, spans array<long>, kept binary")

@@ -85,19 +85,33 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
-    seen = set()
-    for row in sorted(repeats.remove_repeats(docs).collect(), key=lambda r: r.doc_id):
-        data = (TEXTS[row.doc_id] or "").encode()
+def _without_repeats(texts):
+    seen, out = set(), []
+    for data in ((t or "").encode() for t in texts):
         gone = [False] * len(data)
         for i in range(len(data) - 99):
             if data[i : i + 100] in seen:
                 gone[i : i + 100] = [True] * 100
             seen.add(data[i : i + 100])
-        assert bytes(row.kept) == bytes(b for b, g in zip(data, gone) if not g)
+        out.append(bytes(b for b, g in zip(data, gone) if not g))
+    return out
+
+
+def test_repeated_passages_equal_brute_force(docs, empty):
+    kept = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()}
+    assert kept == dict(enumerate(_without_repeats(TEXTS)))
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("group_texts", [1, 7, 1000])
+def test_passage_shared_by_more_texts_than_are_held(spark, group_texts):
+    numbers = random.Random(6)
+    texts = [f"{numbers.random()} " * numbers.randrange(1, 9) + _SHARED[i % 5 :] + f" {numbers.random()}" * 5 for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    kept = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs, group_texts=group_texts).collect()}
+    assert kept == dict(enumerate(_without_repeats(texts)))
+
+
 def test_benchmark_passages(spark, docs):
     words = _SHARED.split()
     items = spark.createDataFrame([(1, re.sub("[a-z]", lambda m: m[0].upper(), " ".join(words[5:25]))), (2, "two spaces"), (3, None), (4, "")], "item_id int, text string")
