@@ -22,6 +22,8 @@ from quarry.llm.simhash import near_duplicates
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.top_k import search
 from quarry.llm.toxicity import score_toxicity
+from quarry.llm.vector_codes import codebook_digest, compress
+from quarry.llm.vocabulary import source_divergence
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -125,3 +127,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as eight code numbers, with its rounding error and that of all vectors with its label."""
+    path = fresh_dir(spark, "vector-codes")
+    coded, codebooks = compress(read_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096, keep=("label",))
+    coded.write.parquet(path)
+    coded = spark.read.parquet(path)
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in the terms they use, and by which terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"), min_docs=10, top=10)
