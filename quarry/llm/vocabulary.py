@@ -12,55 +12,92 @@ nothing and then counted exactly, so the size affects speed, never results.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import chunks
+from quarry.llm.batches import binary_data, chunks
 from quarry.session import fresh_dir
 
 #: Lower-cases A-Z and turns every ASCII character but letters into a space.
 TO_TERMS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Bytes of the first prefixes; each level doubles them.
-FIRST_PREFIX = 4
+FIRST_PREFIX = 8
 #: Largest bit map of survivors, in bits (8 MB), and bits for each survivor below that.
 MOST_BITS, BITS_EACH = 1 << 26, 16
 _BUCKET = 1 << 15  # bits of one stored piece of a bit map
 #: Entries that a task counts before it passes them on.
-COUNTED_AT_ONCE = 500_000
-#: Prefixes a task remembers having looked up.
-REMEMBERED = 500_000
+COUNTED_AT_ONCE = 3_000_000
 #: Most numbers in a block of terms by sources.
 CELLS_AT_ONCE = 1 << 20
 
 
-def document_terms(docs: DataFrame, path: str) -> DataFrame:
-    """``lang, source, terms`` of each document, stored once: distinct terms with their numbers.
+def term_blocks(docs: DataFrame, path: str) -> DataFrame:
+    """The terms of all documents, read once and stored in blocks of a few thousand documents of one language.
 
-    ``terms`` holds the terms separated by spaces, ``counts`` their
-    occurrences in the same order.
+    A block has each of its ``terms`` once, separated by spaces; what follows
+    names them by number, four bytes each.  ``found`` holds the terms of each
+    document without repeats, one document after the other, and ``sizes`` how
+    many each has.  ``uses`` holds triples: a place in ``sources``, a term, and
+    its occurrences in that source.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            counted = [Counter(t.translate(TO_TERMS).split()) for t in batch["text"].cast(pa.binary()).to_pylist()]
-            terms = pa.array([b" ".join(c) for c in counted], pa.binary())
-            counts = pa.array([list(c.values()) for c in counted], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], terms, counts], names=["lang", "source", "terms", "counts"])
+            batch = batch.take(pc.sort_indices(batch["lang"]))  # so that each language is one stretch
+            data, bounds = binary_data(batch["text"].cast(pa.binary()))
+            letters = pa.py_buffer(data.tobytes().translate(TO_TERMS))
+            texts = pa.Array.from_buffers(pa.large_string(), len(batch), [None, pa.py_buffer(bounds), letters])
+            pieces = pc.split_pattern(texts, " ")
+            ends, flat = pieces.offsets.to_numpy(), pieces.flatten()
+            langs = batch["lang"].to_pylist()
+            starts = [i for i, lang in enumerate(langs) if not i or lang != langs[i - 1]]
+            rows = []
+            for first, last in zip(starts, [*starts[1:], len(langs)]):
+                encoded = flat.slice(ends[first], ends[last] - ends[first]).dictionary_encode()
+                terms, code = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().astype(np.int64)
+                doc = np.repeat(np.arange(last - first), np.diff(ends[first : last + 1]))
+                if "" in terms:
+                    gap = terms.index("")
+                    doc, code = doc[code != gap], code[code != gap]
+                    del terms[gap]
+                    code -= code > gap
+                size = max(len(terms), 1)
+                sources = batch["source"].slice(first, last - first).dictionary_encode()
+                found = np.unique(doc * size + code)
+                uses, n = np.unique(sources.indices.to_numpy().astype(np.int64)[doc] * size + code, return_counts=True)
+                rows.append(
+                    {
+                        "lang": langs[first],
+                        "terms": " ".join(terms).encode(),
+                        "found": (found % size).astype("<u4").tobytes(),
+                        "sizes": np.bincount(found // size, minlength=last - first).astype("<u4").tobytes(),
+                        "sources": sources.dictionary.to_pylist(),
+                        "uses": np.stack([uses // size, uses % size, n]).astype("<u4").tobytes(),
+                    }
+                )
+            yield pa.RecordBatch.from_pylist(rows, kinds)
 
+    names = {"lang": pa.string(), "terms": pa.binary(), "found": pa.binary(), "sizes": pa.binary(), "sources": pa.list_(pa.string()), "uses": pa.binary()}
+    kinds = pa.schema(list(names.items()))
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    stored = texts.mapInArrow(work, "lang string, source string, terms binary, counts array<long>")
+    stored = texts.mapInArrow(work, "lang string, terms binary, found binary, sizes binary, sources array<string>, uses binary")
     stored.write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
+def _numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<u4").astype(np.int64)
+
+
 def _checksum(lang: Column, term: Column) -> Column:
-    """The same number as :class:`Survivors` computes for a language's prefix."""
+    """The number from which :class:`Survivors` derives the bit of a language's prefix."""
     return F.crc32(F.concat(lang.cast("binary"), F.lit(b"\0"), term))
 
 
@@ -86,19 +123,11 @@ class Survivors:
             bits[piece] = np.frombuffer(content, np.uint8)
         return cls(bits.ravel())
 
-    def lookup(self, lang: str) -> dict[bytes, bool]:
-        """A dictionary that answers for any prefix of a language."""
-        bits, size, start = self.bits, 8 * len(self.bits), crc32(lang.encode() + b"\0")
-
-        class Lookup(dict):
-            def __missing__(self, prefix: bytes) -> bool:
-                if len(self) > REMEMBERED:
-                    self.clear()
-                at = crc32(prefix, start) % size
-                self[prefix] = found = bool(bits[at >> 3] >> (at & 7) & 1)
-                return found
-
-        return Lookup()
+    def holds(self, lang: str, terms: list[bytes]) -> np.ndarray:
+        """Whether each of a language's terms may be among the pairs."""
+        start = crc32(lang.encode() + b"\0")
+        at = np.fromiter((crc32(t, start) for t in terms), np.int64, len(terms)) % (8 * len(self.bits))
+        return (self.bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
 def _prefix_documents(stored: DataFrame, length: int, alive: Survivors | None) -> DataFrame:
@@ -108,27 +137,32 @@ def _prefix_documents(stored: DataFrame, length: int, alive: Survivors | None) -
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookups: dict[str, dict[bytes, bool]] = {}
-        found: dict[str, Counter] = defaultdict(Counter)
+        pending: dict[str, list[pa.Table]] = defaultdict(list)
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            for lang, counts in found.items():
-                columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "docs"])
-            found.clear()
-
-        for batch in chunks(batches, "terms"):
-            for lang, terms in zip(batch["lang"].to_pylist(), batch["terms"].to_pylist()):
-                if alive is None:
-                    found[lang].update({t[:length] for t in terms.split()})
-                else:
-                    known = lookups.get(lang) or lookups.setdefault(lang, alive.lookup(lang))
-                    found[lang].update({t[:length] for t in terms.split() if len(t) >= length // 2 and known[t[: length // 2]]})
-            if sum(map(len, found.values())) > COUNTED_AT_ONCE:
+            for lang, tables in pending.items():
+                counts = pa.concat_tables(tables).group_by("prefix").aggregate([("docs", "sum")]).combine_chunks()
+                for part in counts.select(["prefix", "docs_sum"]).to_batches():
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), *part.columns], names=["lang", "prefix", "docs"])
+            pending.clear()
+
+        for batch in chunks(batches, "found"):
+            for lang, terms, found, sizes in zip(*(batch[c].to_pylist() for c in ("lang", "terms", "found", "sizes"))):
+                terms, found, sizes = terms.split(), _numbers(found), _numbers(sizes)
+                doc = np.repeat(np.arange(len(sizes)), sizes)
+                if alive is not None:
+                    half = length // 2
+                    extended = alive.holds(lang, [t[:half] for t in terms]) & (np.fromiter(map(len, terms), np.int64, len(terms)) >= half)
+                    doc, found = doc[extended[found]], found[extended[found]]
+                prefixes = pa.array([t[:length] for t in terms], pa.binary()).dictionary_encode()
+                pairs = np.unique(prefixes.indices.to_numpy().astype(np.int64)[found] * len(sizes) + doc)
+                docs = np.bincount(pairs // max(len(sizes), 1), minlength=len(prefixes.dictionary))
+                pending[lang].append(pa.table({"prefix": prefixes.dictionary, "docs": docs}).filter(pa.array(docs > 0)))
+            if sum(len(t) for tables in pending.values() for t in tables) > COUNTED_AT_ONCE:
                 yield from passed_on()
         yield from passed_on()
 
-    counted = stored.select("lang", "terms").mapInArrow(work, "lang string, prefix binary, docs long")
+    counted = stored.select("lang", "terms", "found", "sizes").mapInArrow(work, "lang string, prefix binary, docs long")
     return counted.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs"))
 
 
@@ -146,78 +180,111 @@ def common_terms(stored: DataFrame, min_docs: int, path: str) -> DataFrame:
     return spark.read.parquet(path).where(whole).select("lang", F.col("prefix").alias("term"), "docs")
 
 
-def _source_counts(stored: DataFrame, kept: Survivors) -> DataFrame:
-    """``lang, source, term, n``: occurrences of the terms that ``kept`` may hold."""
+def _uses(stored: DataFrame, kept: Survivors) -> DataFrame:
+    """``lang, term, uses``: how often each source has the terms that ``kept`` may hold."""
+    kind = pa.struct([("source", pa.string()), ("n", pa.int64())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookups: dict[str, dict[bytes, bool]] = {}
-        found: dict[tuple[str, str], dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
+        pending: dict[str, list[pa.Table]] = defaultdict(list)
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            for (lang, source), counts in found.items():
-                names = [pa.array([name] * len(counts), pa.string()) for name in (lang, source)]
-                yield pa.RecordBatch.from_arrays([*names, pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["lang", "source", "term", "n"])
-            found.clear()
-
-        for batch in chunks(batches, "terms"):
-            for lang, source, terms, counts in zip(*(batch[c].to_pylist() for c in ("lang", "source", "terms", "counts"))):
-                known, mine = lookups.get(lang) or lookups.setdefault(lang, kept.lookup(lang)), found[lang, source]
-                for term, n in zip(terms.split(), counts):
-                    if known[term]:
-                        mine[term] += n
-            if sum(map(len, found.values())) > COUNTED_AT_ONCE:
+            for lang, tables in pending.items():
+                counts = pa.concat_tables(tables).unify_dictionaries().combine_chunks()
+                terms, sources = (counts[c].chunk(0) if len(counts) else pa.array([], pa.binary()).dictionary_encode() for c in ("term", "source"))
+                place = terms.indices.to_numpy().astype(np.int64) * max(len(sources.dictionary), 1) + sources.indices.to_numpy()
+                order = np.argsort(place)
+                firsts = np.flatnonzero(np.diff(place[order], prepend=-1))
+                n = np.add.reduceat(counts["n"].to_numpy()[order], firsts) if len(firsts) else np.empty(0, np.int64)
+                place = place[order][firsts]
+                term = place // max(len(sources.dictionary), 1)
+                begin = np.flatnonzero(np.diff(term, prepend=-1))
+                uses = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(place % max(len(sources.dictionary), 1))).cast(pa.string()), pa.array(n)], fields=list(kind))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(begin), pa.string()), terms.dictionary.take(pa.array(term[begin])), pa.ListArray.from_arrays(pa.array([*begin, len(n)], pa.int32()), uses)],
+                    names=["lang", "term", "uses"],
+                )
+            pending.clear()
+
+        for batch in chunks(batches, "uses"):
+            for lang, terms, sources, uses in zip(*(batch[c].to_pylist() for c in ("lang", "terms", "sources", "uses"))):
+                terms, (source, term, n) = terms.split(), _numbers(uses).reshape(3, -1)
+                common = kept.holds(lang, terms)[term] if terms else np.zeros(0, bool)
+                columns = [
+                    pa.DictionaryArray.from_arrays(pa.array(index[common].astype(np.int32)), pa.array(names, pa.binary()))
+                    for index, names in ((term, terms), (source, [s.encode() for s in sources]))
+                ]
+                pending[lang].append(pa.table([*columns, pa.array(n[common])], names=["term", "source", "n"]))
+            if sum(len(t) for tables in pending.values() for t in tables) > COUNTED_AT_ONCE:
                 yield from passed_on()
         yield from passed_on()
 
-    counted = stored.mapInArrow(work, "lang string, source string, term binary, n long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    # Dealt out by term once; both sums then need no further exchange.
+    counted = stored.select("lang", "terms", "sources", "uses").mapInArrow(work, "lang string, term binary, uses array<struct<source: string, n: long>>").repartition("lang", "term")
+    by_source = counted.select("lang", "term", F.inline("uses")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    return by_source.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("uses"))
 
 
-def _share(n: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share of all occurrences, in billionths and at least 1."""
-    wide = F.lit(1_000_000_000).cast("decimal(38,0)") * (n + 2).cast("decimal(20,0)")
-    return (F.call_function("div", wide, (total + 2 * terms).cast("decimal(20,0)")) + 1).cast("long")
+def _shares(n: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """1 + floor(10^9 * ``n`` / ``whole``) for n <= whole, by long division, so that nothing exceeds 64 bits."""
+    quotient = np.zeros(np.broadcast_shapes(n.shape, whole.shape), np.int64)
+    for _ in range(3):
+        more, n = np.divmod(n * 1000, whole)
+        quotient = quotient * 1000 + more
+    return quotient + 1
 
 
-def _difference(p, q):
-    """How far two shares are apart, weighted by their size; for columns and arrays alike."""
-    return (p - q) * (p - q) // (p + q)
+def _differences(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
 
 
-def _pair_sums(rows: DataFrame) -> DataFrame:
-    """``lang, one, other, value``: differences of each two sources of a language, summed over the terms.
+def _compare(terms: DataFrame, top: int) -> DataFrame:
+    """``lang, source, part, item, value``: sums over the terms seen together, and the best of them.
 
-    ``rows`` has one row for each term: ``absent``, the language's sources in
-    order with the share of a term they lack, and ``present``, the places there
-    of the sources that have the term, with its share.  A row without a term
-    makes sure that its language is there and adds nothing.
+    ``terms`` has a row for each common term with its ``uses`` and, of its
+    language, the ``sources`` with their totals and the number of terms
+    ``size``.  A row without a term only makes sure that its language is there.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"].to_pylist()
             for lang in sorted(set(langs)):
-                mine = [i for i, other in enumerate(langs) if other == lang]
-                absent = batch["absent"][mine[0]].as_py()
-                names, default = [a["source"] for a in absent], np.array([a["share"] for a in absent], np.int64)
-                values = np.zeros((len(names), len(names)), np.int64)
+                rows = batch.take(pa.array([i for i, other in enumerate(langs) if other == lang]))
+                sources = rows["sources"][0].values
+                names, size = sources.field("source"), 2 * rows["size"][0].as_py()
+                whole = sources.field("total").to_numpy() + size
+                rows = rows.filter(pc.is_valid(rows["term"]))
+                apart, best = np.zeros((len(names), len(names)), np.int64), []
                 step = max(1, CELLS_AT_ONCE // len(names))
-                for start in range(0, len(mine), step):
-                    present = [p for p in batch["present"].take(pa.array(mine[start : start + step])).to_pylist() if p]
-                    shares = np.repeat(default[None], len(present), axis=0)
-                    for row, cells in zip(shares, present):
-                        row[[c["place"] for c in cells]] = [c["share"] for c in cells]
+                for start in range(0, len(rows), step):
+                    part = rows.slice(start, step)
+                    uses, items = part["uses"].flatten(), part["term"].to_pylist()
+                    counts = np.zeros((len(part), len(names)), np.int64)
+                    row = np.repeat(np.arange(len(part)), pc.list_value_length(part["uses"]).to_numpy())
+                    counts[row, pc.index_in(uses.field("source"), names).to_numpy()] = uses.field("n").to_numpy()
+                    shares = _shares(counts + 2, whole[None])
                     for i in range(len(names) - 1):
-                        values[i, i + 1 :] += _difference(shares[:, i + 1 :], shares[:, i : i + 1]).sum(axis=0)
-                one, other = np.triu_indices(len(names), 1)
-                column = pa.array(names, pa.string())
+                        apart[i, i + 1 :] += _differences(shares[:, i + 1 :], shares[:, i : i + 1]).sum(axis=0)
+                    usual = _shares(counts.sum(axis=1, keepdims=True) + 2, np.array([[whole.sum() - (len(names) - 1) * size]]))
+                    above = np.where((counts > 0) & (shares > usual), _differences(shares, usual), -1)
+                    place = np.argsort(np.array(sorted(range(len(items)), key=items.__getitem__), np.int64))
+                    for i in range(len(names)):
+                        for k in np.lexsort((place, -above[:, i]))[:top]:
+                            if above[k, i] >= 0:
+                                best.append((i, items[k].decode(), int(above[k, i])))
+                one, other = np.nonzero(~np.eye(len(names), dtype=bool))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(one), pa.string()), column.take(pa.array(one)), column.take(pa.array(other)), pa.array(values[one, other])],
-                    names=["lang", "one", "other", "value"],
+                    [
+                        pa.array([lang] * (len(one) + len(best)), pa.string()),
+                        names.take(pa.array([*one.tolist(), *[b[0] for b in best]], pa.int64())),
+                        pa.array(["pair"] * len(one) + ["term"] * len(best), pa.string()),
+                        pa.array([*names.take(pa.array(other)).to_pylist(), *[b[1] for b in best]], pa.string()),
+                        pa.array([*(apart + apart.T)[one, other].tolist(), *[b[2] for b in best]], pa.int64()),
+                    ],
+                    names=["lang", "source", "part", "item", "value"],
                 )
 
-    summed = rows.mapInArrow(work, "lang string, one string, other string, value long")
-    return summed.groupBy("lang", "one", "other").agg(F.sum("value").alias("value"))
+    return terms.mapInArrow(work, "lang string, source string, part string, item string, value long")
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFrame:
@@ -226,51 +293,36 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     ``docs`` has ``lang``, ``source`` and ``text``; nulls count as empty.  A
     term is a run of letters and non-ASCII characters, in lower case if ASCII;
     it is common if ``min_docs`` documents of the language have it, each row
-    being a document.  Columns: ``lang, source, part, item, value, rank``.
-    Part ``pair`` compares the source with each other source of its language,
-    most different first.  Part ``term`` names the ``top`` terms that the
-    source uses more than its language does.  Ties go by item.
+    being a document.  A term's share is 1 + floor(10^9 (n + 2) / (N + 2 V))
+    for n of N occurrences of V common terms; shares p and q differ by
+    floor((p - q)^2 / (p + q)).
+
+    Columns: ``lang, source, part, item, value, rank``.  Part ``pair`` compares
+    the source with each other source of its language over all common terms,
+    most different first.  Part ``term`` names the ``top`` terms that have a
+    greater share in the source than in its language.  Ties go by item.
 
     Texts without terms still make their source appear; a language without
     common terms gives pairs of value 0; no documents give no rows.
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "vocabulary")
-    stored = document_terms(docs, f"{folder}/documents")
-    common = common_terms(stored, min_docs, f"{folder}/prefixes")
+    stored = term_blocks(docs, f"{folder}/documents")
+    common = common_terms(stored, min_docs, f"{folder}/prefixes").select("lang", "term")
     kept = Survivors.of(common, "term")
     if kept is None:
-        counts = spark.createDataFrame([], "lang string, source string, term binary, n long")
+        terms = spark.createDataFrame([], "lang string, term binary, uses array<struct<source: string, n: long>>")
     else:
-        _source_counts(stored, kept).join(common, ["lang", "term"], "left_semi").write.parquet(f"{folder}/counts")
-        counts = spark.read.parquet(f"{folder}/counts").select("lang", "source", "term", "n")
-
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    vocabulary = common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    by_source = stored.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left")
-    by_source.select("lang", "source", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total", "terms")]).write.parquet(f"{folder}/sources")
-    sources = spark.read.parquet(f"{folder}/sources")
-
-    has_terms = F.col("terms") > 0
-    lacking = F.when(has_terms, _share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))).otherwise(0)
-    absent = F.array_sort(F.collect_list(F.struct("source", lacking.alias("share"))))
-    langs = sources.groupBy("lang").agg(absent.alias("absent"), F.sum("total").alias("lang_total"), F.max("terms").alias("terms"))
-    places = langs.select("lang", "terms", F.posexplode("absent").alias("place", "a")).select("lang", F.col("a.source").alias("source"), "place")
-    shared = counts.join(sources.join(places, ["lang", "source"]), ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
-    by_term = shared.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.collect_list(F.struct("place", "share", "source")).alias("present"))
-    by_term.write.parquet(f"{folder}/terms")
-    by_term = spark.read.parquet(f"{folder}/terms")
-
-    present = by_term.select("lang", F.transform("present", lambda p: F.struct(p["place"].alias("place"), p["share"].alias("share"))).alias("present"))
-    nothing = langs.select("lang", F.array().cast("array<struct<place: int, share: long>>").alias("present"))
-    pairs = _pair_sums(present.unionByName(nothing).join(langs.select("lang", "absent"), "lang"))
-    ends = F.array(*[F.struct(F.col(a).alias("source"), F.col(b).alias("item")) for a, b in (("one", "other"), ("other", "one"))])
-    pair_rows = pairs.select("lang", "value", F.inline(ends)).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
-
-    p, q = F.col("share"), _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    used = by_term.join(langs.select("lang", "lang_total", "terms"), "lang").withColumn("q", q).select("lang", "term", "q", F.inline("present"))
-    apart = F.call_function("div", (p - F.col("q")) * (p - F.col("q")), p + F.col("q"))
-    term_rows = used.where(p > F.col("q")).select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), apart.alias("value"))
-
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    best = term_rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return pair_rows.withColumn("rank", F.row_number().over(order)).unionByName(best)
+        _uses(stored, kept).join(common, ["lang", "term"], "left_semi").write.parquet(f"{folder}/terms")
+        terms = spark.read.parquet(f"{folder}/terms")
+    totals = terms.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    sources = stored.select("lang", F.explode("sources").alias("source")).distinct().join(totals, ["lang", "source"], "left")
+    langs = (
+        sources.groupBy("lang")
+        .agg(F.array_sort(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).cast("long").alias("total")))).alias("sources"))
+        .join(common.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "lang", "left")
+        .select("lang", "sources", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    )
+    every = terms.unionByName(langs.select("lang"), allowMissingColumns=True)
+    compared = _compare(every.join(langs, "lang"), top).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    return compared.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from quarry.llm import vocabulary
@@ -49,8 +50,9 @@ def _texts():
     return [(*r, "clash", "clash") for r in rows]
 
 
-@pytest.mark.parametrize("bits_each, counted", [(16, 500_000), (1, 3)])
-def test_divergence_equals_plain_counting(spark, monkeypatch, bits_each, counted):
+@pytest.mark.parametrize("bits_each, counted, first_prefix", [(16, 3_000_000, 8), (1, 3, 1)])
+def test_divergence_equals_plain_counting(spark, monkeypatch, bits_each, counted, first_prefix):
+    monkeypatch.setattr(vocabulary, "FIRST_PREFIX", first_prefix)
     monkeypatch.setattr(vocabulary, "BITS_EACH", bits_each)
     monkeypatch.setattr(vocabulary, "COUNTED_AT_ONCE", counted)
     rows = _texts()
@@ -59,6 +61,11 @@ def test_divergence_equals_plain_counting(spark, monkeypatch, bits_each, counted
     assert sorted(map(tuple, found.collect())) == _brute_force(rows, 10, 3)
 
 
+def test_shares_of_very_many_occurrences():
+    n, whole = [2, 10**12 + 1, 3 * 10**14], 3 * 10**14 + 7
+    assert vocabulary._shares(np.array(n), np.array([whole])).tolist() == [1 + 10**9 * x // whole for x in n]
+
+
 def test_no_documents_or_no_common_terms(spark):
     df = spark.createDataFrame([(1, "one two", "en", "a", "", ""), (2, "one", "en", "b", "", "")], SCHEMA)
     assert vocabulary.source_divergence(df.limit(0)).count() == 0
