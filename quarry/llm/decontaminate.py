@@ -75,7 +75,7 @@ def _fingerprints(ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]
 class BenchmarkIndex:
     """Fingerprints and windows of the benchmark items of one block."""
 
-    def __init__(self, items: tuple[tuple[str, str], ...], window: int):
+    def __init__(self, items: tuple[tuple[str | None, str], ...], window: int):
         self.window, self.words = window, {}
         sequences = []
         for item, text in items:
@@ -89,7 +89,7 @@ class BenchmarkIndex:
                 prints.append(_fingerprints(ids, window)[1])
             starts = np.arange(len(ids) - length + 1)
             for start, value in zip(starts, _hashes(ids, starts, length).tolist()):
-                owners[length][value].add(item)
+                owners[length][value].update([item] if item is not None else [])
                 samples[length][value] = ids[start : start + length]
         self.prints = np.unique(np.concatenate(prints))
         #: By window length: sorted hashes, the words behind each, the items that hold it.
@@ -134,10 +134,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
 
     Null and empty texts have no words and match nothing; an empty benchmark
     matches nothing; repeated documents are each reported, repeated items once.
+    Words in passages of an item without an ``item_id`` are hit like any
+    others, but ``items`` cannot name it.
     """
     if window < RUN or window > len(_FACTORS):
         raise ValueError(f"a window has {RUN} to {len(_FACTORS)} words")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     found = texts_of(docs).select(
@@ -145,7 +147,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
     )
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        rows = tuple(sorted((r["item"], r["text"]) for r in mine.toLocalIterator()))
+        rows = tuple(sorted(((r["item"], r["text"]) for r in mine.toLocalIterator()), key=lambda r: (r[0] or "", r[1])))
         found = _match(found, rows, window, last=block == blocks - 1)
         if block < blocks - 1:
             checkpoint_root(docs.sparkSession)

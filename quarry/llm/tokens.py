@@ -26,6 +26,8 @@ REMEMBERED_WORDS = 900_000
 
 #: Punctuation that is set apart from the end of a word, so that the word is tokenised once with and without it.
 ENDINGS = ".,;:!?|"
+#: Latin letters, without the one whose lower case has a mark of its own (U+0130).
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 
 
 def byte_letters() -> dict[int, str]:
@@ -81,9 +83,9 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         whole = words.dictionary
         stem = pc.utf8_rtrim(whole, ENDINGS)
-        # Lower-casing this letter ends in a mark that would join the punctuation.
-        cut = pc.and_(pc.utf8_is_alpha(stem), pc.invert(pc.match_substring(stem, "İ")))
-        ending = pc.if_else(cut, pc.replace_substring_regex(whole, r"^\p{L}+", ""), "")
+        # Only these letters surely stay letters: others may end in a mark once normalised, which joins the punctuation.
+        cut = pc.match_substring_regex(stem, f"^[{LATIN}]+$")
+        ending = pc.if_else(cut, pc.replace_substring_regex(whole, f"^[{LATIN}]+", ""), "")
         stem = pc.if_else(cut, pc.ascii_lower(stem), whole)
         pieces = pa.concat_arrays([stem, ending]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()

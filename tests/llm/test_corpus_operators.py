@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, id_files, packing, quality, repeats, secret_scan, simhash, token_counts, top_k, toxicity
+from quarry.llm import decontaminate, id_files, packing, quality, repeats, secret_scan, simhash, token_counts, tokens, top_k, toxicity
 from quarry.session import fresh_dir
 
 _random = random.Random(4)
@@ -122,6 +122,27 @@ def test_benchmark_passages(spark, docs):
     assert rows[5].n_hit == 0
 
 
+def test_items_without_an_id_are_found_but_not_named(spark, docs):
+    items = spark.createDataFrame([(None, " ".join(_SHARED.split()[5:25])), (None, "two spaces"), (7, "two spaces")], "item_id int, text string")
+    rows = {r.doc_id: r for r in decontaminate.find_passages(docs, items).collect()}
+    assert (rows[2].n_hit, rows[2].items) == (20, []) and (rows[6].n_hit, rows[6].items) == (2, ["7"])
+
+
+def test_every_letter_gets_the_ids_of_the_tokenizer():
+    """Each character alone, before punctuation and inside a word; the texts are made up."""
+    path, tokenizer = _tokenizer("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    letters = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000 and c not in range(0x20000, 0x110000 - 256)]
+    texts = [f"{c} {c}. a{c}b, {c}|" for c in letters]
+    for start in range(0, len(texts), 20_000):
+        part = texts[start : start + 20_000]
+        ids, bounds = encoder.encode(pa.array(part), 2)
+        expected = [e.ids for e in tokenizer.encode_batch(part, add_special_tokens=False)]
+        found = [ids[a : b - 1].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert not [hex(ord(letters[start + i])) for i, (x, y) in enumerate(zip(found, expected)) if x != y]
+
+
 def test_secrets_are_found_once_and_masked(spark, docs):
     ledger = fresh_dir(spark, "ledger")
     rows = {r.doc_id: [(f.kind, f.start, f.end) for f in r.findings] for r in secret_scan.find_secrets(docs, ledger).collect()}
