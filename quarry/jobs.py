@@ -5,7 +5,7 @@ Run with ``spark-submit`` (or ``python -m quarry.jobs``)::
     python -m quarry.jobs log-billing --input /data/tables --output /data/out/billing
 
 Every job reads the raw-line tables it needs from ``--input`` (Parquet,
-``<name>.parquet``), writes Parquet (or text, where noted) under
+``<name>.parquet``; ``raw-file-reports`` reads folders of text files), writes Parquet (or text, where noted) under
 ``--output`` with overwrite semantics, and can therefore be rerun safely.
 Jobs that set bad input aside write it to ``<output>/quarantine``.
 """
@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import clubs, corpus, graph, ingest, league, numbers, search, training, weblog, weblog_reports
+from quarry.operators import clubs, corpus, graph, ingest, league, numbers, raw_files, search, training, weblog, weblog_reports
 from quarry.session import build_session
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_text_files
@@ -50,9 +50,16 @@ def ingest_logs(spark: SparkSession, src: str, out: str) -> None:
 
 
 def daily_billing(spark: SparkSession, src: str, out: str) -> None:
-    """Merge every not yet stored daily log batch into the per-customer, per-day billing table."""
+    """Merge new and grown log files into the per-customer, per-day totals and write the billing table."""
     ledger = ingest.DailyBilling(spark, out)
-    ledger.merge(read_table(spark, src, "access_log"), read_table(spark, src, "customers"))
+    _write(ledger.run(read_table(spark, src, "access_log"), read_table(spark, src, "customers")), f"{out}/billing")
+
+
+def weekly_invoices(spark: SparkSession, src: str, out: str) -> None:
+    """Merge the log files and issue the invoices of every week not issued yet."""
+    ledger = ingest.DailyBilling(spark, out)
+    ledger.merge(read_table(spark, src, "access_log"))
+    ingest.WeeklyInvoices(ledger).issue(read_table(spark, src, "customers"))
 
 
 def read_matches(spark: SparkSession, src: str, out: str) -> None:
@@ -120,12 +127,18 @@ def training_report(spark: SparkSession, src: str, out: str) -> None:
     _write(training.bad_lines(lines), f"{out}/quarantine")
 
 
+def raw_file_reports(spark: SparkSession, src: str, out: str) -> None:
+    """Billing, league and workout reports from the text files in ``logs``, ``matches`` and ``workouts``."""
+    raw_files.write_reports(spark, f"{src}/logs", f"{src}/matches", f"{src}/workouts", read_table(spark, src, "customers"), out)
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "log-billing": log_billing,
     "passive-customers": passive_customers,
     "customer-dedup": customer_dedup,
     "ingest-logs": ingest_logs,
     "daily-billing": daily_billing,
+    "weekly-invoices": weekly_invoices,
     "read-matches": read_matches,
     "league-table": league_table,
     "league-report-lines": league_report_lines,
@@ -136,6 +149,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "search-index": search_index,
     "pagerank": pagerank,
     "training-report": training_report,
+    "raw-file-reports": raw_file_reports,
 }
 
 

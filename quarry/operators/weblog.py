@@ -14,6 +14,11 @@ three-digit status, a size of digits or ``-``, and optionally a space and any
 trailing text (referer, agent).  Times carry the server's own offset and are
 converted to UTC ``timestamp_ntz``.
 
+A line can be well-formed and still name a time that never was (31 February),
+or a size or customer id beyond 64 bits.  One rule holds everywhere: such a
+line takes no part in a report that uses that value, and ingestion sets it
+aside with the reason.
+
 Scale notes: parsing is a narrow projection, so Catalyst computes only the
 fields a query uses.  Each job filters and projects before the one shuffle
 that removes re-shipped rows, and aggregates per customer with partial
@@ -106,6 +111,11 @@ def path_customer_id(path: Column) -> Column:
     return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
+def id_fits(path: Column) -> Column:
+    """False for a path whose customer id is too large to be read."""
+    return (F.regexp_extract(path, CUSTOMER_ID_PATTERN, 1) == F.lit("")) | path_customer_id(path).isNotNull()
+
+
 def _fields(p: Column) -> dict[str, Column]:
     method_slot, protocol_slot, size_slot = F.get(p, 5), F.get(p, 7), F.get(p, 9)
     return {
@@ -179,15 +189,18 @@ def parsed_requests(raw: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS)
     Besides the parsed fields, ``amount`` is the size with '-' as 0 and
     ``custId`` the id in the path.  Only the requested columns are projected
     before the de-duplicating shuffle, so a report moves just what it uses.
-    Rows sharing a position are identical, so a plain ``distinct`` removes
-    the copies.
+    Lines whose time, size or id cannot be read are left out if that value is
+    among ``columns``.  Rows sharing a position are identical, so a plain
+    ``distinct`` removes the copies.
     """
     reqs = well_formed_requests(raw)
-    derived = {
-        "amount": F.coalesce(F.col("size"), F.lit(0).cast("bigint")),
-        "custId": path_customer_id(F.col("path")),
-    }
-    cols = [derived[c].alias(c) if c in derived else F.col(c) for c in columns]
+    if "ts" in columns:
+        reqs = reqs.where(F.col("ts").isNotNull())
+    if {"size", "amount"} & set(columns):
+        reqs = reqs.where(F.col("amount").isNotNull())
+    if "custId" in columns:
+        reqs = reqs.where(id_fits(F.col("path")))
+    cols = [path_customer_id(F.col("path")).alias(c) if c == "custId" else F.col(c) for c in columns]
     return reqs.select("log_file", "line_no", *cols).distinct()
 
 
@@ -195,29 +208,31 @@ def usage_lines(raw: DataFrame, with_client: bool = False) -> DataFrame:
     """GET requests whose path names a customer id: ``log_file, line_no, custId, amount``.
 
     Any status counts; a size of ``-`` counts as 0.  Whether the id is a known
-    customer does not matter here.
+    customer does not matter here.  Lines whose id or size does not fit 64 bits
+    are left out.
     """
     requests = well_formed_requests(raw).where(F.col("method") == F.lit("GET"))
     cols = [
         "log_file",
         "line_no",
         path_customer_id(F.col("path")).alias("custId"),
-        F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
+        "amount",
     ]
     if with_client:
         cols.append("client")
-    return requests.select(*cols).where(F.col("custId").isNotNull()).distinct()
+    return requests.select(*cols).where("custId is not null and amount is not null").distinct()
 
 
 def dated_usage(raw: DataFrame) -> DataFrame:
     """Usage lines with the UTC ``day`` of their request: ``log_file, line_no, day, custId, amount``.
 
-    Lines whose customer id or size does not fit 64 bits are left out.
+    Lines with an impossible time, or whose customer id or size does not fit 64
+    bits, are left out.
     """
     requests = well_formed_requests(raw).where(F.col("method") == F.lit("GET"))
     custid = path_customer_id(F.col("path")).alias("custId")
     usage = requests.select("log_file", "line_no", day_of(F.col("ts")).alias("day"), custid, "amount")
-    return usage.where("custId is not null and amount is not null").distinct()
+    return usage.where("custId is not null and amount is not null and day is not null").distinct()
 
 
 def known_customers(customers: DataFrame) -> DataFrame:

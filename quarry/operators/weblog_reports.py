@@ -342,11 +342,11 @@ def referer_domains(raw: DataFrame) -> DataFrame:
     reqs = well_formed_requests(raw, with_rest=True).select(
         "log_file",
         "line_no",
-        F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
+        "amount",
         F.lower(F.regexp_extract(F.coalesce(F.col("rest"), F.lit("")), REFERER_HOST, 1)).alias("host"),
     )
     return (
-        reqs.where(F.col("host") != F.lit(""))
+        reqs.where((F.col("host") != F.lit("")) & F.col("amount").isNotNull())
         .distinct()
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("amount").cast("bigint").alias("bytes"))

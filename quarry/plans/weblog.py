@@ -168,6 +168,15 @@ def billing_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.run(_logs(spark, data_dir), _customers(spark, data_dir))
 
 
+def weekly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices of every week of log files; a second run over the same files issues nothing again."""
+    billing = ingest.DailyBilling(spark, fresh_dir(spark, "invoices"))
+    billing.merge(_logs(spark, data_dir))
+    invoices = ingest.WeeklyInvoices(billing)
+    invoices.issue(_customers(spark, data_dir))
+    return invoices.table()
+
+
 def top_clients_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five client addresses with most billed bytes per known customer."""
     usage = wl.usage_lines(_logs(spark, data_dir), with_client=True)

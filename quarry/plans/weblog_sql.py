@@ -224,3 +224,15 @@ REFERER_DOMAINS_SQL = PARSED_LINES_SQL + r"""
 )
 SELECT host, count(*) AS requests, CAST(sum(amount) AS BIGINT) AS bytes FROM rest WHERE host <> '' GROUP BY host
 """
+
+WEEKLY_INVOICES_SQL = _REQUESTS + """
+, charged AS (
+  SELECT custId, amount, ts,
+         CAST(date_trunc('week', try_strptime(regexp_extract(log_file, '([0-9]{8})$', 1), '%Y%m%d')) AS DATE) AS week
+  FROM usage WHERE ts IS NOT NULL
+)
+SELECT custId, week, name, streetAddr, postOffic, count(*) AS requests, CAST(sum(amount) AS BIGINT) AS bytes,
+       CAST(coalesce(sum(amount) FILTER (WHERE ts < week), 0) AS BIGINT) AS late_bytes
+FROM charged JOIN cust USING (custId) WHERE week IS NOT NULL
+GROUP BY custId, week, name, streetAddr, postOffic
+"""

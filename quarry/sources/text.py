@@ -1,35 +1,59 @@
-"""Text files read as numbered lines.
+"""Text files read as numbered lines, however large the files are.
 
-``read_text_lines`` gives one row per line with the file's path relative to
-a root folder and the line number from 1, keeping blank lines, form feeds and
-tabs exactly.  Each file is read whole and split at ``\\n`` inside its task,
-which is what makes exact line numbers possible; files must therefore fit in
-one task's memory (the usual case for logs rotated daily and articles).
+Spark cuts large files into splits that are read by different tasks, so no task
+knows the number of its first line.  :func:`read_text_lines` therefore reads in
+two passes: the first counts the lines of every split, sums over the splits of
+a file give each split's first line number, and the second pass adds the place
+within the split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
+#: Splits whose line numbers are sent to every task (a few hundred bytes each); more are joined by a shuffle.
+SPLITS_SENT = 200_000
+
+
+def _path_below(root: str):
+    """The path of the row's file relative to ``root``; its name may hold any characters."""
+    folder = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root) + "/"
+    # A plus sign stands for itself here, not for a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.instr(path, F.lit(folder)) + F.lit(len(folder)), F.lit(1 << 30))
+
 
-def read_text_lines(spark: SparkSession, root: str, pattern: str, file_col: str = "file") -> DataFrame:
-    """``file, line_no, line`` for every file under ``root`` matching ``pattern``.
+def read_text_lines(spark: SparkSession, root: str, pattern: str | None = None, file_col: str = "file") -> DataFrame:
+    """``file, line_no, line`` of the files under ``root`` that match ``pattern``, or of all of them.
 
-    A final newline ends the last line rather than starting an empty one.
+    ``file`` is the path relative to ``root``.  Lines end at line feeds only
+    and are kept exactly, blank ones too; a final line feed ends the last line
+    rather than starting an empty one.  A byte-order mark at a file's start is
+    not part of its first line.  Files are listed once, so lines added while
+    the job runs do not shift the numbers.
     """
     root = root.rstrip("/")
-    whole = spark.read.text(f"{root}/{pattern}", wholetext=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))  # a plus sign is not a space here
-    relative = F.substring(path, F.instr(path, F.lit(root + "/")) + F.lit(len(root) + 1), F.lit(1 << 30))
-    content = F.col("value")
-    body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(content)
-    return (
-        whole.select(relative.alias(file_col), body.alias("body"), content.alias("content"))
-        .where(F.col("content") != F.lit(""))
-        .select(file_col, F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
-        .select(file_col, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    reader = spark.read.option("lineSep", "\n")
+    text = reader.text(f"{root}/{pattern}") if pattern else reader.option("recursiveFileLookup", "true").text(root)
+    lines = text.select(
+        _path_below(root).alias(file_col),
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.monotonically_increasing_id().alias("__row"),
+        F.col("value").alias("line"),
     )
+    checkpoint_root(spark)
+    counted = lines.groupBy(file_col, "__split").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy(file_col).orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) - F.col("__first") + 1
+    splits = counted.select(file_col, "__split", before.alias("__before")).checkpoint()
+    if splits.count() <= SPLITS_SENT:
+        splits = F.broadcast(splits)
+    return lines.join(splits, [file_col, "__split"]).select(file_col, (F.col("__before") + F.col("__row")).alias("line_no"), "line")
 
 
 def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file") -> None:

@@ -109,7 +109,8 @@ def start_hourly_bytes(
     gets = (
         weblog.well_formed_requests(lines)
         .where(F.col("method") == F.lit("GET"))
-        .select("log_file", "line_no", "ts", F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"))
+        .where("ts is not null and amount is not null")
+        .select("log_file", "line_no", "ts", "amount")
         .dropDuplicates(["log_file", "line_no"])
     )
     hourly = gets.groupBy(hour_start(F.col("ts")).alias("hour")).agg(
@@ -176,9 +177,9 @@ def start_billing(
             "log_file",
             "line_no",
             weblog.path_customer_id(F.col("path")).alias("custId"),
-            F.coalesce(F.col("size"), F.lit(0).cast("bigint")).alias("amount"),
+            "amount",
         )
-        .where(F.col("custId").isNotNull())
+        .where("custId is not null and amount is not null")
         .dropDuplicates(["log_file", "line_no"])
     )
     known = usage.join(customers.select("custId").distinct(), "custId", "left_semi")

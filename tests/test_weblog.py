@@ -154,9 +154,9 @@ def test_daily_billing_reprocessing_does_not_double(spark, scratch):
     customers = spark.createDataFrame([(42, "N", None, None)], "custId bigint, name string, streetAddr string, postOffic string")
     ledger = ingest.DailyBilling(spark, scratch)
     first = sorted(tuple(r) for r in ledger.run(lines, customers).collect())
-    assert ledger.merge(lines, customers) == []
-    ledger.merge(lines, customers, reprocess=["20160315"])
-    again = sorted(tuple(r) for r in ledger.table().collect())
+    assert ledger.merge(lines) == []
+    ledger.merge(lines, reprocess=["20160315"])
+    again = sorted(tuple(r) for r in ledger.table(customers).collect())
     assert first == again
     assert [(str(d), n, b) for _, d, n, b in again] == [("2016-03-13", 1, 12345), ("2016-03-14", 2, 24690)]
 
