@@ -16,12 +16,12 @@ from quarry.functions.numeric import prime_factors
 def value_copies(numbers: DataFrame, col: str = "n") -> DataFrame:
     """Distinct values of at least 2 with the number of rows holding each.
 
-    The counted values are dealt round-robin over the cluster's cores: they
+    The counted values are dealt over the session's shuffle partitions: they
     are few bytes but costly to factorise, and adaptive execution would
     otherwise pack them into a single task by size.
     """
     counted = numbers.where(F.col(col) >= 2).groupBy(F.col(col).alias("n")).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.repartition(numbers.sparkSession.sparkContext.defaultParallelism)
+    return counted.repartition(int(numbers.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def factor_table(numbers: DataFrame, col: str = "n") -> DataFrame:

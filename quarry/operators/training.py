@@ -34,14 +34,15 @@ def _parsed(line: Column) -> Column:
     """The parsed object, or null.
 
     Only text shaped ``{...}`` is parsed.  The parser stops after the first
-    value, so the line is also read as the first element of a list that must
-    have exactly one more: a second object or trailing text breaks that.
+    value, so the line is read as the first element of a list that must have
+    exactly one more, the line's own checksum: a second object or any trailing
+    text breaks that, and no line can hold its own checksum.  An object that
+    names a key twice is malformed.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
-    alone = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.lit("end"), F.lit(False)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(line.rlike(_OBJECT_SHAPE) & alone, F.try_parse_json(line))
+    mark = F.md5(line)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.when(line.rlike(_OBJECT_SHAPE), line), F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:

@@ -97,6 +97,6 @@ def test_numbers_that_do_not_fit_do_not_stop_the_parser(spark):
 
 
 def test_two_objects_on_a_line_are_malformed(spark):
-    texts = ['{"userId":1}', '{"userId":1}{"userId":2}', '{"userId":3} junk}', ' {"userId":4} ', '{"userId":5},{"userId":6}']
+    texts = ['{"userId":1}', '{"userId":1}{"userId":2}', '{"userId":3} junk}', ' {"userId":4} ', '{"userId":5},{"userId":6}', '{"userId":1},"end"],{}', '{"userId":1,"userId":2}']
     lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, line_no long, line string")
-    assert sorted(r.line_no for r in training.bad_lines(lines).collect()) == [1, 2, 4]
+    assert sorted(r.line_no for r in training.bad_lines(lines).collect()) == [1, 2, 4, 5, 6]
