@@ -297,6 +297,115 @@ def pagerank_converged(
     return result
 
 
+def _link_lists(web_links: DataFrame) -> DataFrame:
+    """``page, to``: the non-null links of each page that has any, dealt out by page."""
+    to = F.filter("links", lambda x: x.isNotNull()).alias("to")
+    lists = distinct_pages(web_links).select("page", to).where(F.size("to") > 0)
+    return lists.repartition(int(web_links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page")
+
+
+class RankStore:
+    """PageRank kept current from crawl to crawl, at the cost of what a new crawl changed.
+
+    Stored are each page's links and rank.  A new crawl leaves most ranks almost
+    right; what is wrong with them, the residual, arises only at the targets of
+    pages whose links changed and at new pages.  :meth:`update` passes residuals
+    on along the links, page by page as long as they matter, instead of ranking
+    everything again.  An empty store makes every page a new one, so the first
+    crawl needs no other method.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str, damping: float = DAMPING):
+        self.spark, self.dir, self.damping = spark, store_dir.rstrip("/"), damping
+
+    def update(self, web_links: DataFrame, version: int, previous: int | None = None, accuracy: float = 1e-7, rounds_per_check: int = 8) -> None:
+        """Rank a crawl, starting from the stored ranks of ``previous``, and store it as ``version``.
+
+        Every rank ends within ``accuracy`` (relative) of the exact one: a
+        residual is kept back only while it is below ``accuracy`` times
+        ``(1 - d) / N``, and the exact ranks are what ``(1 - d) / N`` at every
+        page adds up to.  The error of the stored ranks it starts from, scaled by the share
+        of pages they still hold, comes on top.
+        """
+        spark, d = self.spark, self.damping
+        path = f"{self.dir}/version={version}"
+        checkpoint_root(spark)
+        distinct_pages(web_links).write.mode("overwrite").parquet(f"{path}/pages")
+        crawl = spark.read.parquet(f"{path}/pages")
+        pages = vertices(crawl).select("page").checkpoint()
+        n = pages.count()
+        if not n:
+            pages.withColumn("rank", F.lit(0.0)).write.mode("overwrite").parquet(f"{path}/ranks")
+            return
+        base = (1.0 - d) / n
+        if previous is None:
+            old_links, old = crawl.limit(0), pages.limit(0).withColumn("rank", F.lit(0.0))
+        else:
+            old_links, old = spark.read.parquet(f"{self.dir}/version={previous}/pages"), self.ranks(previous)
+        scale = old.count() / n
+        known = old.select("page", (F.col("rank") * scale).alias("rank"))
+
+        # Pages whose links differ: their old shares are taken back, their new ones handed out.
+        both = crawl.select("page", F.col("links").alias("now"), F.lit(1).alias("crawled")).join(
+            old_links.select("page", F.col("links").alias("past")), "page", "full"
+        )
+        changed = both.where(~F.col("now").eqNullSafe(F.col("past"))).join(known, "page")
+
+        def shares(links: str, sign: float) -> DataFrame:
+            to = F.filter(links, lambda x: x.isNotNull())
+            return changed.select(F.explode(to).alias("page"), (sign * d * F.col("rank") / F.size(to)).alias("residual"))
+
+        fresh = pages.join(known, "page", "left_anti").withColumn("residual", F.lit(base))
+        arisen = fresh.unionByName(shares("now", 1.0)).unionByName(shares("past", -1.0)).join(pages, "page", "left_semi")
+        state = arisen.groupBy("page").agg(F.lit(0.0).alias("gained"), F.sum("residual").alias("residual")).checkpoint()
+
+        lists = _link_lists(crawl).persist(StorageLevel.MEMORY_AND_DISK)
+        matters = F.abs("residual") > accuracy * base
+        while not state.where(matters).isEmpty():
+            for _ in range(rounds_per_check):
+                # Each page keeps its row and sends one to every page it links to.
+                share = F.when(matters, F.col("residual") * d / F.size("to"))
+                own = F.struct(
+                    "page",
+                    (F.col("gained") + F.when(matters, F.col("residual")).otherwise(0.0)).alias("gained"),
+                    F.when(matters, 0.0).otherwise(F.col("residual")).alias("residual"),
+                )
+                sent = F.transform("to", lambda x: F.struct(x.alias("page"), F.lit(0.0).alias("gained"), share.alias("residual")))
+                rows = F.when(matters & F.col("to").isNotNull(), F.concat(F.array(own), sent)).otherwise(F.array(own))
+                state = state.join(lists, "page", "left").select(F.inline(rows)).groupBy("page").agg(F.sum("gained").alias("gained"), F.sum("residual").alias("residual"))
+            state = state.checkpoint()
+        ranks = pages.join(known, "page", "left").join(state, "page", "left")
+        total = F.coalesce("rank", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0)) + F.coalesce("residual", F.lit(0.0))
+        ranks.select("page", total.alias("rank")).write.mode("overwrite").parquet(f"{path}/ranks")
+        lists.unpersist()
+
+    def ranks(self, version: int) -> DataFrame:
+        """``page, rank`` of a stored crawl."""
+        return self.spark.read.parquet(f"{self.dir}/version={version}/ranks")
+
+
+def click_depth(web_links: DataFrame, start: str, rounds_per_check: int = 4) -> DataFrame:
+    """``page, clicks``: the fewest links that lead from ``start`` to each vertex, null if none do.
+
+    The front of newly reached pages moves along the links; each page joins it
+    once.  Several steps run between checkpoints.
+    """
+    checkpoint_root(web_links.sparkSession)
+    lists = _link_lists(web_links).persist(StorageLevel.MEMORY_AND_DISK)
+    every = vertices(web_links).select("page").checkpoint()
+    reached = every.where(F.col("page") == F.lit(start)).withColumn("clicks", F.lit(0)).checkpoint()
+    clicks = 0
+    while not reached.where(F.col("clicks") == clicks).isEmpty():
+        for _ in range(rounds_per_check):
+            own, front, clicks = F.struct("page", "clicks"), F.col("clicks") == clicks, clicks + 1
+            step = F.transform("to", lambda x: F.struct(x.alias("page"), F.lit(clicks).alias("clicks")))
+            rows = F.when(front & F.col("to").isNotNull(), F.concat(F.array(own), step)).otherwise(F.array(own))
+            reached = reached.join(lists, "page", "left").select(F.inline(rows)).groupBy("page").agg(F.min("clicks").alias("clicks"))
+        reached = reached.checkpoint()
+    lists.unpersist()
+    return every.join(reached, "page", "left")
+
+
 def top_pages(ranks: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` highest-ranked pages, ties by page; a top-k, not a full sort."""
     top = ranks.orderBy(F.desc("rank"), F.asc("page")).limit(k)

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import snippet_tokens
@@ -210,18 +210,86 @@ def merge_delivery(index_dir: str, number: int, docs: DataFrame, removed: DataFr
     the highest one that names a document decides about it, so merging a
     delivery again changes nothing.  Postings are written before the list of
     documents that refers to them; a merge that stops in between has no effect.
+
+    A posting is a term, a document and the term's positions there.  Postings
+    are sorted by term and document, so that a search reads only the parts of
+    the files whose statistics admit its terms.
     """
     part = f"part=p{uuid.uuid4().hex}"
     named = docs.select("doc_id") if removed is None else docs.select("doc_id").unionByName(removed.select("doc_id"))
-    term_frequencies(tokenize(docs)).write.parquet(f"{index_dir}/postings/{part}")
+    postings = token_positions(tokenize(docs)).groupBy("term", "doc_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+    _write_postings(postings, f"{index_dir}/postings/{part}")
     named.withColumn("delivery", F.lit(number)).write.parquet(f"{index_dir}/documents/{part}")
 
 
+def _write_postings(postings: DataFrame, path: str) -> None:
+    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings.repartitionByRange(parts, "term", "doc_id").sortWithinPartitions("term", "doc_id").write.parquet(path)
+
+
+def _valid_postings(spark: SparkSession, index_dir: str, postings: DataFrame | None = None) -> DataFrame:
+    """``term, doc_id, positions`` of the current documents, out of all or of the given postings."""
+    newest = spark.read.parquet(f"{index_dir}/documents").groupBy("doc_id").agg(F.max(F.struct("delivery", "part")).alias("newest"))
+    postings = spark.read.parquet(f"{index_dir}/postings") if postings is None else postings
+    return postings.join(newest.select("doc_id", "newest.part"), ["doc_id", "part"], "left_semi").select("term", "doc_id", "positions")
+
+
 def current_postings(spark: SparkSession, index_dir: str) -> DataFrame:
     """``term, doc_id, tf`` of the current documents of an index kept by :func:`merge_delivery`."""
-    newest = spark.read.parquet(f"{index_dir}/documents").groupBy("doc_id").agg(F.max(F.struct("delivery", "part")).alias("newest"))
-    postings = spark.read.parquet(f"{index_dir}/postings")
-    return postings.join(newest.select("doc_id", "newest.part"), ["doc_id", "part"], "left_semi").select("term", "doc_id", "tf")
+    return _valid_postings(spark, index_dir).select("term", "doc_id", F.size("positions").cast("bigint").alias("tf"))
+
+
+def compact_index(spark: SparkSession, index_dir: str, target_dir: str) -> None:
+    """Write the index anew without replaced and removed postings; later deliveries can be merged into the copy.
+
+    The copy still knows which delivery decided about each document, removed
+    ones included, so an old delivery merged late changes nothing there either.
+    """
+    part = f"part=p{uuid.uuid4().hex}"
+    _write_postings(_valid_postings(spark, index_dir), f"{target_dir}/postings/{part}")
+    newest = spark.read.parquet(f"{index_dir}/documents").groupBy("doc_id").agg(F.max("delivery").alias("delivery"))
+    newest.write.parquet(f"{target_dir}/documents/{part}")
+
+
+def search_phrases(spark: SparkSession, index_dir: str, phrases: list[str]) -> DataFrame:
+    """``phrase, doc_id, pos`` wherever the words of a phrase follow each other, from the stored index alone.
+
+    Each occurrence of a phrase's word says where the phrase would have to
+    begin; the phrase is where all of its words agree.  All phrases are
+    answered in one pass over the postings of their words.
+    """
+    asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string")
+    words = asked.select("phrase", snippet_tokens(F.col("phrase")).alias("words")).collect()
+    places = [(w, r["phrase"], i, len(r["words"])) for r in words for i, w in enumerate(r["words"])]
+    wanted = spark.createDataFrame(places, "term string, phrase string, place int, words int")
+    postings = spark.read.parquet(f"{index_dir}/postings").where(F.col("term").isin([p[0] for p in places]))
+    begins = (
+        _valid_postings(spark, index_dir, postings)
+        .join(F.broadcast(wanted), "term")  # one row for each word that was asked for
+        .select("phrase", "words", "doc_id", F.explode(F.transform("positions", lambda p: p - F.col("place"))).alias("pos"))
+    )
+    found = begins.groupBy("phrase", "words", "doc_id", "pos").agg(F.count(F.lit(1)).alias("agreeing"))
+    return found.where(F.col("agreeing") == F.col("words")).select("phrase", "doc_id", "pos")
+
+
+def ranked_search(tokens: DataFrame, searches: list[str], places: int = 10) -> DataFrame:
+    """``search, place, doc_id, score``: the documents most relevant to each free-text search.
+
+    A document scores tf x ln(N / df) for each distinct word of the search that
+    it holds, so words in few documents count more.  ``tokens`` is the result
+    of :func:`tokenize`; its rows are the N documents.
+    """
+    spark = tokens.sparkSession
+    asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
+    wanted = asked.select("search", F.explode(F.array_distinct(snippet_tokens(F.col("search")))).alias("term"))
+    terms = [r["term"] for r in wanted.select("term").distinct().collect()]
+    held = tokens.select("doc_id", F.explode(F.filter("tokens", lambda t: t.isin(terms))).alias("term"))
+    tf = held.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weights = wanted.join(df, "term").select("term", "search", F.log(F.lit(float(tokens.count())) / F.col("df")).alias("weight"))
+    scored = tf.join(F.broadcast(weights), "term").groupBy("search", "doc_id").agg(F.round(F.sum(F.col("tf") * F.col("weight")), 6).alias("score"))
+    best = Window.partitionBy("search").orderBy(F.desc("score"), "doc_id")
+    return scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= places).select("search", "place", "doc_id", "score")
 
 
 def search_stored(tf_index: DataFrame, positions: DataFrame, searches: list[tuple[str, str]]) -> DataFrame:

@@ -102,6 +102,34 @@ def late_adjustments(dated: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def usage_subtotals(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Billed usage by town, weekday and status, with every subtotal.
+
+    ``requests`` has ``ts, method, status, amount, custId``.  ``all_towns``,
+    ``all_weekdays`` and ``all_statuses`` tell the rows that sum over a column,
+    which is null there, from rows of customers without a town.  Usage is
+    summed per customer first, so only those sums are multiplied by the eight
+    combinations of columns.
+    """
+    billed = requests.where("method = 'GET' and custId is not null")
+    per_customer = billed.groupBy("custId", (F.weekday("ts") + 1).alias("weekday"), "status").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("amount").alias("bytes")
+    )
+    towns = known_customers(customers).select("custId", F.lower(F.trim("postOffic")).alias("town"))
+    return (
+        per_customer.join(towns, "custId")
+        .cube("town", "weekday", "status")
+        .agg(
+            *[(F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("town", "towns"), ("weekday", "weekdays"), ("status", "statuses"))],
+            F.sum("requests").alias("requests"),
+            F.countDistinct("custId").alias("customers"),
+            F.sum("bytes").alias("bytes"),
+        )
+        .where("requests is not null")
+        .select("all_towns", "all_weekdays", "all_statuses", "town", "weekday", "status", "requests", "customers", "bytes")
+    )
+
+
 def unknown_customer_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Requests and bytes per usage id that is not in the register."""
     return customer_totals(usage).join(customers.select("custId"), "custId", "left_anti")

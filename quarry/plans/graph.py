@@ -61,3 +61,8 @@ def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_surfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank estimated by simulating random surfers."""
     return graph.random_surfer_rank(_links(spark, data_dir))
+
+
+def click_depth(spark: SparkSession, data_dir: str, start: str = "https://portal.example/") -> DataFrame:
+    """Fewest clicks from the start page to every page."""
+    return graph.click_depth(_links(spark, data_dir), start)

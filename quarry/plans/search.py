@@ -92,3 +92,9 @@ def stored_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tf_path, pos_path = search.write_indexes(_tokens(spark, data_dir), fresh_dir(spark, "search-index"))
     searches = [("of", "the"), ("data", "is"), ("the", "the"), ("the", "unicorn")]
     return search.search_stored(spark.read.parquet(tf_path), spark.read.parquet(pos_path), searches)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant documents for each of several free-text searches."""
+    searches = ["data", "which data can", "Café, ACME-9", "the unicorn", "the more the data"]
+    return search.ranked_search(_tokens(spark, data_dir), searches, 10)

@@ -8,8 +8,10 @@ and ``customers.parquet`` and returns a lazy DataFrame.  The SQL twins in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators import ingest
+from quarry.functions import sql
+from quarry.operators import ingest, log_timeline
 from quarry.operators import weblog as wl
 from quarry.operators import weblog_reports as rep
 from quarry.session import fresh_dir
@@ -177,6 +179,49 @@ def weekly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.table()
 
 
+def usage_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed usage by town, weekday and status with every subtotal."""
+    requests = wl.parsed_requests(_logs(spark, data_dir), ("ts", "method", "status", "amount", "custId"))
+    return rep.usage_subtotals(requests, _customers(spark, data_dir))
+
+
+def failures_since_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed request with the same client's latest earlier success."""
+    return log_timeline.failures_since_success(wl.parsed_requests(_logs(spark, data_dir), ("client", "ts", "status")))
+
+
+def peak_sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most client sessions open at the same time in each hour."""
+    requests = wl.parsed_requests(_logs(spark, data_dir), ("client", "ts")).withColumn("amount", F.lit(0))
+    return log_timeline.peak_sessions(rep.client_sessions(requests))
+
+
+def rolling_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active clients from stored daily summaries."""
+    path = fresh_dir(spark, "daily-clients")
+    log_timeline.store_daily_clients(wl.parsed_requests(_logs(spark, data_dir), ("client", "ts")), path)
+    return log_timeline.rolling_active_clients(spark, path)
+
+
+#: Requests, customers and bytes per data set, in plain SQL over raw log lines.
+DOWNLOADS = """
+SELECT dataset, count(*) AS requests, count(DISTINCT custId) AS customers, sum(amount) AS bytes
+FROM (
+  SELECT DISTINCT log_file, line_no, path_customer(request.path) AS custId, path_dataset(request.path) AS dataset, request.amount
+  FROM (SELECT log_file, line_no, log_request(line) AS request FROM {logs})
+  WHERE request.method = 'GET'
+)
+WHERE dataset IS NOT NULL AND amount IS NOT NULL AND custId IN (SELECT custId FROM {customers})
+GROUP BY dataset
+"""
+
+
+def dataset_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who downloads which data set, and how much."""
+    sql.register(spark)
+    return spark.sql(DOWNLOADS, logs=_logs(spark, data_dir), customers=_customers(spark, data_dir))
+
+
 def top_clients_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five client addresses with most billed bytes per known customer."""
     usage = wl.usage_lines(_logs(spark, data_dir), with_client=True)

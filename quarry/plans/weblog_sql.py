@@ -236,3 +236,29 @@ SELECT custId, week, name, streetAddr, postOffic, count(*) AS requests, CAST(sum
 FROM charged JOIN cust USING (custId) WHERE week IS NOT NULL
 GROUP BY custId, week, name, streetAddr, postOffic
 """
+
+USAGE_SUBTOTALS_SQL = _REQUESTS + """
+, billed AS (
+  SELECT r.custId, lower(trim(postOffic, ' ')) AS town, CAST(isodow(ts) AS INTEGER) AS weekday, status, amount
+  FROM requests r JOIN cust USING (custId) WHERE method = 'GET' AND ts IS NOT NULL
+)
+SELECT grouping(town) = 1 AS all_towns, grouping(weekday) = 1 AS all_weekdays, grouping(status) = 1 AS all_statuses,
+       town, weekday, status, count(*) AS requests, count(DISTINCT custId) AS customers, CAST(sum(amount) AS BIGINT) AS bytes
+FROM billed GROUP BY CUBE (town, weekday, status) HAVING count(*) > 0
+"""
+
+FAILURES_SINCE_SUCCESS_SQL = _REQUESTS + """
+, succeeded AS (
+  SELECT client, ts AS success_ts, min(struct_pack(f := encode(log_file), n := line_no, name := log_file)) AS first
+  FROM requests WHERE status BETWEEN 200 AND 299 AND ts IS NOT NULL GROUP BY client, ts
+)
+SELECT f.log_file, f.line_no, f.client, f.ts, f.status, s.success_ts, s.first.name AS success_file, s.first.n AS success_line_no
+FROM (SELECT * FROM requests WHERE status BETWEEN 400 AND 599 AND ts IS NOT NULL) f
+ASOF LEFT JOIN succeeded s ON f.client = s.client AND f.ts > s.success_ts
+"""
+
+DATASET_DOWNLOADS_SQL = _REQUESTS + """
+SELECT regexp_extract(path, 'customer/[0-9]*(/data/([^/?]*))?', 2) AS dataset,
+       count(*) AS requests, count(DISTINCT custId) AS customers, CAST(sum(amount) AS BIGINT) AS bytes
+FROM requests WHERE method = 'GET' AND custId IN (SELECT custId FROM customers) AND dataset <> '' GROUP BY dataset
+"""
