@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from quarry.operators.weblog import CUSTOMER_ID_PATTERN, LOG_LINE_PATTERN, MONTHS
 
-_QUOTE_FREE = LOG_LINE_PATTERN.replace("""['"]""", r"[\x22\x27]")
+_QUOTE_FREE = LOG_LINE_PATTERN.replace(r"""['\"]""", r"[\x22\x27]")
 
 _REQUEST = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION log_request(line STRING)
