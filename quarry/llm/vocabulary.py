@@ -34,6 +34,8 @@ MOST_BITS, BITS_EACH = 1 << 26, 16
 _BUCKET = 1 << 15  # bits of one stored piece of a bit map
 #: Entries that a task counts before it passes them on.
 COUNTED_AT_ONCE = 3_000_000
+#: Sources, over all languages, that are sent to every task (some 50 bytes each); more are joined by a shuffle.
+SOURCES_SENT = 200_000
 #: Most numbers in a block of terms by sources.
 CELLS_AT_ONCE = 1 << 20
 
@@ -322,7 +324,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
         .join(common.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "lang", "left")
         .select("lang", "sources", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
     )
+    langs.write.parquet(f"{folder}/langs")
+    langs = spark.read.parquet(f"{folder}/langs")
     every = terms.unionByName(langs.select("lang"), allowMissingColumns=True)
-    compared = _compare(every.join(langs, "lang"), top).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    # A join by language would put all terms of a common one in one task.
+    small = (langs.agg(F.sum(F.size("sources"))).first()[0] or 0) <= SOURCES_SENT
+    compared = _compare(every.join(F.broadcast(langs) if small else langs, "lang"), top).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return compared.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top))

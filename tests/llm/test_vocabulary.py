@@ -55,6 +55,7 @@ def test_divergence_equals_plain_counting(spark, monkeypatch, bits_each, counted
     monkeypatch.setattr(vocabulary, "FIRST_PREFIX", first_prefix)
     monkeypatch.setattr(vocabulary, "BITS_EACH", bits_each)
     monkeypatch.setattr(vocabulary, "COUNTED_AT_ONCE", counted)
+    monkeypatch.setattr(vocabulary, "SOURCES_SENT", counted)
     rows = _texts()
     found = vocabulary.source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(4), min_docs=10, top=3)
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"]
