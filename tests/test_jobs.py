@@ -16,7 +16,11 @@ def smallest(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.mark.parametrize("name", sorted(jobs.JOBS))
+#: The other job reads folders of text files; see test_text_lines.py.
+TABLE_JOBS = sorted(set(jobs.JOBS) - {"raw-file-reports"})
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_job_runs_twice_with_same_output(spark, smallest, scratch, name):
     jobs.JOBS[name](spark, smallest, scratch)
     first = sorted(os.listdir(scratch))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from quarry import jobs
 from quarry.operators import raw_files
 from quarry.sources import text
 
@@ -44,8 +45,9 @@ def test_reports_from_raw_files(spark, scratch):
     _write(f"{scratch}/matches/top/season2012.csv", "1,A,B,2,0,10\n2,B,A,w/o,0,1\n3,B,A,1,1,5\n")
     _write(f"{scratch}/workouts/run.jsonl", '{"sportType":"run","maxHR":180}\n{"sportType":"run","maxHR":190}\n{"sportType":\n')
     customers = spark.createDataFrame([(7, "A", None, None)], "custId long, name string, streetAddr string, postOffic string")
+    customers.write.parquet(f"{scratch}/customers.parquet")
     for _ in range(2):
-        raw_files.write_reports(spark, f"{scratch}/logs", f"{scratch}/matches", f"{scratch}/workouts", customers, f"{scratch}/out")
+        jobs.JOBS["raw-file-reports"](spark, scratch, f"{scratch}/out")
     found = sorted(map(tuple, raw_files.read_reports(spark, f"{scratch}/out").collect()), key=repr)
     season = "top/season2012.csv"
     assert found == [("billing", None, "7", 11), ("league", season, "A", 4), ("league", season, "B", 1), ("workouts", None, "run", 190)]
