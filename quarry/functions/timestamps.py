@@ -20,3 +20,17 @@ def hour_start(ts: Column) -> Column:
 def day_of(ts: Column) -> Column:
     """The calendar date of ``ts``."""
     return ts.cast("date")
+
+
+def _epoch() -> Column:
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def seconds_of(ts: Column) -> Column:
+    """Whole seconds from 1970 to ``ts``."""
+    return F.timestamp_diff("SECOND", _epoch(), ts)
+
+
+def from_seconds(seconds: Column) -> Column:
+    """The ``timestamp_ntz`` so many seconds after 1970."""
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

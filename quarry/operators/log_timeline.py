@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.timestamps import day_of
+from quarry.functions.timestamps import day_of, from_seconds, seconds_of
 
 #: Seconds of a stretch of one client's requests.
 STRETCH = 600
@@ -18,17 +18,6 @@ STRETCH = 600
 SKETCH_BITS = 14
 
 
-def _seconds(ts: str):
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("SECOND", epoch, F.col(ts))
-
-
-def _time(seconds):
-    """The ``timestamp_ntz`` so many seconds after 1970."""
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-
-
 def failures_since_success(requests: DataFrame) -> DataFrame:
     """Each failed request with the latest request before it that succeeded for the same client.
 
@@ -37,7 +26,7 @@ def failures_since_success(requests: DataFrame) -> DataFrame:
     time the one with the smallest file name and line number is named; a
     client that never got through has nulls.
     """
-    timed = requests.select("*", _seconds("ts").alias("at"), F.floor(_seconds("ts") / STRETCH).alias("stretch"))
+    timed = requests.select("*", seconds_of(F.col("ts")).alias("at"), F.floor(seconds_of(F.col("ts")) / STRETCH).alias("stretch"))
     failed = timed.where("status between 400 and 599")
     success = F.struct("at", F.col("file").alias("file"), "line")
     succeeded = (
@@ -64,7 +53,7 @@ def failures_since_success(requests: DataFrame) -> DataFrame:
         "client",
         "ts",
         "status",
-        F.when(last.isNotNull(), _time(last["at"])).alias("success_ts"),
+        F.when(last.isNotNull(), from_seconds(last["at"])).alias("success_ts"),
         last["file"].alias("success_file"),
         last["line"].alias("success_line_no"),
     )
@@ -77,7 +66,7 @@ def peak_sessions(sessions: DataFrame) -> DataFrame:
     included.  Starts and ends are summed per second, so no two sessions are
     ever compared; hours in which none is open have no row.
     """
-    start, end, hour = _seconds("start"), _seconds("end"), 3600
+    start, end, hour = seconds_of(F.col("start")), seconds_of(F.col("end")), 3600
     changes = F.array(F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct((end + 1).alias("at"), F.lit(-1).alias("change")))
     # Nothing may change in an hour through which a session stays open, so each such hour begins with a change of none.
     hours = F.transform(F.sequence(F.floor(start / hour), F.floor(end / hour)), lambda h: F.struct((h * hour).alias("at"), F.lit(0).alias("change")))
@@ -90,7 +79,7 @@ def peak_sessions(sessions: DataFrame) -> DataFrame:
     sessions_open = changed.select("hour", "at", F.sum("change").over(so_far).alias("more")).join(open_before, "hour")
     peak = F.max(F.struct((F.col("before") + F.col("more")).alias("n"), (-F.col("at")).alias("at")))
     return sessions_open.groupBy("hour").agg(peak.alias("peak")).where("peak.n > 0").select(
-        _time(F.col("hour") * hour).alias("hour"), F.col("peak.n").cast("bigint").alias("peak"), _time(-F.col("peak.at")).alias("peak_at")
+        from_seconds(F.col("hour") * hour).alias("hour"), F.col("peak.n").cast("bigint").alias("peak"), from_seconds(-F.col("peak.at")).alias("peak_at")
     )
 
 
