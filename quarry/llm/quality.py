@@ -30,6 +30,8 @@ REACH = 2
 ECHOES = 3
 #: Labelled documents that the network is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
+#: Parts into which ids are hashed when far more documents than that are labelled.
+DRAWS = 1 << 20
 
 #: Bytes of text handled at once; each word takes some hundred bytes of vectors meanwhile.
 CHUNK = 2 << 20
@@ -168,7 +170,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every document.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad) of the
-    documents to learn from; only their texts and labels are used.  Null and
+    documents to learn from; only their texts and labels are used, those of up
+    to :data:`TRAINING_DOCUMENTS` documents drawn from all of them.  Null and
     empty texts get a score like any other; repeated rows get the same score.
     Without labels, or with one kind only, every score is the share of good
     labels (one half without any).
@@ -177,7 +180,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     pooled(docs, word_vectors(docs)).write.parquet(path)
     stored = spark.read.parquet(path)
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)").dropDuplicates(["doc_id"])
-    sample = stored.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).toPandas()
+    # Ids are chosen before any features move; of many labels an evenly drawn share goes into the choice.
+    labelled = known.join(stored.select("doc_id"), "doc_id", "left_semi")
+    share = int(DRAWS * min(1, 2 * TRAINING_DOCUMENTS / max(labelled.count(), 1)))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = labelled.where(F.pmod(order[0], F.lit(DRAWS)) <= share).orderBy(*order).limit(TRAINING_DOCUMENTS)
+    # A document whose row is repeated teaches once.
+    features = stored.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("features").alias("features"))
+    sample = features.orderBy(*order).toPandas()
     good = sample["quality"].to_numpy()
     if len(set(good)) < 2:
         return stored.select("doc_id", F.lit(float(good.mean()) if len(good) else 0.5).alias("score"))
