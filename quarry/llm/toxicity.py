@@ -317,7 +317,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every document, from all of its text.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1 or 0) of the documents to
-    learn from.  Null and empty texts get the score of a window without words;
+    learn from; at most :data:`TRAINING_DOCUMENTS` of each kind are drawn from
+    them.  Null and empty texts get the score of a window without words;
     repeated rows get the same score.  Without labels, or with one kind only,
     every score is the share of toxic labels (zero without any).
     """
