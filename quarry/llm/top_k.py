@@ -52,7 +52,8 @@ class ImpactIndex:
         order = np.argsort(-impact, kind="stable")
         taken = np.cumsum(self.sizes[self.used[order]])
         n, dims = self.vectors.shape
-        floor, slack, seen = np.zeros(n), np.zeros(n), np.zeros(n)
+        floor, seen = np.zeros(n), np.zeros(n)
+        slack = weight @ (self.step - 1)  # all that a row can lie above the bottoms of its steps
         others = self.ids != own_id
         k = min(k, int(others.sum()))
         possible, done = others, 0
@@ -63,7 +64,6 @@ class ImpactIndex:
             offset = np.cumsum(sizes) - sizes
             rows = self.rows[np.repeat(self.starts[self.used[now]] - offset, sizes) + np.arange(sizes.sum())]
             floor += np.bincount(rows, np.repeat(least[now], sizes), n)
-            slack += np.bincount(rows, np.repeat(impact[now] - least[now], sizes), n)
             seen += np.bincount(rows, minlength=n)
             ahead = impact[order[stop]] if stop < len(order) else 0  # no segment left adds more
             if k:
@@ -136,6 +136,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
                     names=["query_id", "vec_id", "score"],
                 )
 
-    found = queries.join(index, "block").sortWithinPartitions("block").mapInArrow(work, "query_id long, vec_id long, score long")
+    # Every block needs all queries. A broadcast would gather these copies on the driver, whatever the size of the queries alone.
+    found = queries.hint("merge").join(index, "block").sortWithinPartitions("block").mapInArrow(work, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

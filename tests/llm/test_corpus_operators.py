@@ -165,6 +165,20 @@ def test_search_equals_all_products(spark):
         assert [(-r.score, r.vec_id) for r in found] == expected
 
 
+def test_search_over_many_blocks_broadcasts_no_queries(spark, monkeypatch):
+    """A block's copy of the queries must reach it by a shuffle: together the copies outgrow the driver."""
+    monkeypatch.setattr(top_k, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(top_k, "BLOCK_QUERIES", 7)
+    vectors = {i: np.random.default_rng(i).normal(0, 0.2, 8).tolist() for i in range(400)}
+    whole = np.floor(1024 * np.float32([vectors[i] for i in range(400)]).astype(float))
+    found = top_k.search(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0)
+    best = {(r.query_id, r["rank"]): (-r.score, r.vec_id) for r in found.collect()}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    for query in range(0, 400, 20):
+        expected = sorted((-int(whole[query] @ whole[i]), i) for i in range(400) if i != query)[:10]
+        assert [best[query, rank] for rank in range(1, 11)] == expected
+
+
 @pytest.mark.parametrize("score, column", [(quality.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
 def test_scores_without_labels(spark, docs, score, column):
     labels = spark.createDataFrame([], f"doc_id long, {column} int")
