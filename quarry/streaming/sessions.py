@@ -5,6 +5,9 @@ not the clients' clocks, moves the watermark: a request may reach the log up to
 :data:`LATENESS` after it was made, so once files of a date have been read, no
 session that ended earlier than that and a gap before it can grow.  Such
 sessions are written and leave the state, which holds open sessions alone.
+
+Clients are dealt into :data:`BUCKETS`, and the open sessions of a bucket are one
+state: a batch costs a few calls of Python, however many clients there are.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ from quarry.streaming.jobs import LOG_SCHEMA, _start, read_lines
 
 #: Hours before the start of its file's date at which a request is still in time.
 LATENESS = 12
-FIELDS = ["start", "end", "requests", "bytes"]
+#: Groups of clients that share a state; a checkpoint keeps to the number it began with.
+BUCKETS = 256
+FIELDS = ["client", "start", "end", "requests", "bytes"]
+STATE = "client array<string>, start array<bigint>, end array<bigint>, requests array<bigint>, bytes array<bigint>"
 SESSION = "client string, start timestamp_ntz, end timestamp_ntz, requests bigint, bytes bigint"
 
 
@@ -45,13 +51,13 @@ def _shorten(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield join_pieces(frame)
 
 
-def _close(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add arriving pieces to a client's open sessions; hand out and forget those that nothing can join any more."""
+def _close(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add arriving pieces to a bucket's open sessions; hand out and forget those that nothing can join any more."""
     watermark = state.getCurrentWatermarkMs() // 1000
-    known = pd.DataFrame(dict(zip(FIELDS, state.get if state.exists else [[]] * len(FIELDS))), dtype="int64").assign(client=key[0])
+    known = pd.DataFrame(dict(zip(FIELDS, state.get if state.exists else [[]] * len(FIELDS)))).astype({name: "int64" for name in FIELDS[1:]})
     for frame in () if state.hasTimedOut else frames:
-        arrived = frame.loc[frame["end"] >= watermark, known.columns]
-        known = join_pieces(pd.concat([known, arrived]))
+        arrived = frame.loc[frame["end"] >= watermark, FIELDS]
+        known = join_pieces(pd.concat([known, arrived]) if len(known) else arrived)
     still_open = known["end"] + GAP >= watermark
     kept = known[still_open]
     if len(kept):
@@ -59,7 +65,7 @@ def _close(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -
         state.setTimeoutTimestamp((int(kept["end"].min()) + GAP) * 1000)
     elif state.exists:
         state.remove()
-    yield known.loc[~still_open, ["client", *FIELDS]]
+    yield known[~still_open]
 
 
 def _with_times(sessions: DataFrame) -> DataFrame:
@@ -84,13 +90,13 @@ def start_closed_sessions(spark: SparkSession, source: str, checkpoint: str, sin
         .dropDuplicatesWithinWatermark(["log_file", "line_no"])
         .select("client", "start", F.col("start").alias("end"), F.lit(1).cast("bigint").alias("requests"), F.col("amount").alias("bytes"), "day")
     )
-    longs = [StructField(name, LongType()) for name in FIELDS]
+    longs = [StructField(name, LongType()) for name in FIELDS[1:]]
     # The schema of the requests also says that ``day`` moves the watermark.
     pieces = requests.mapInPandas(_shorten, requests.schema)
-    closed = pieces.groupBy("client").applyInPandasWithState(
+    closed = pieces.withColumn("bucket", F.pmod(F.xxhash64("client"), F.lit(BUCKETS))).groupBy("bucket").applyInPandasWithState(
         _close,
         StructType([requests.schema["client"], *longs]),
-        ", ".join(f"{name} array<bigint>" for name in FIELDS),
+        STATE,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
@@ -106,7 +112,7 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     [found] = operators.where("operatorName = 'applyInPandasWithState'").select("operatorId").distinct().collect()
     state = spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
     value = "value.groupState" if "groupState" in state.schema["value"].dataType.names else "value"
-    sessions = state.select(F.col("key.client"), F.inline(F.arrays_zip(*[F.col(f"{value}.{name}").alias(name) for name in FIELDS])))
+    sessions = state.select(F.inline(F.arrays_zip(*[F.col(f"{value}.{name}").alias(name) for name in FIELDS])))
     return _with_times(sessions)
 
 

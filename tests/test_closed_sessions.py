@@ -50,3 +50,16 @@ def test_each_session_is_written_once_when_it_closes(spark, scratch):
     # Only what may still grow is kept: nothing that ended over half an hour before noon of the third.
     still_open = sessions.open_sessions(spark, checkpoint).collect()
     assert still_open and min(r["end"] for r in still_open) >= datetime(2016, 3, 3, 11, 30)
+
+
+def test_many_clients_share_few_calls(spark, scratch, monkeypatch):
+    """Each client has two sessions; the work for each batch must not grow by a call of Python for each client."""
+    source, checkpoint, sink = f"{scratch}/many-src", f"{scratch}/many-ck", f"{scratch}/many-sink"
+    monkeypatch.setattr(sessions, "BUCKETS", 4)
+    at = datetime(2016, 3, 1, 8)
+    rows = [_row(1, 2 * i + k, f"10.0.{i // 250}.{i % 250}", at + timedelta(hours=k)) for i in range(2000) for k in (0, 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(source)
+    sessions.start_closed_sessions(spark, source, checkpoint, sink, state_partitions=2).awaitTermination()
+    found = sessions.all_sessions(spark, checkpoint, sink)
+    assert found.count() == 4000 and found.select("client").distinct().count() == 2000
+    assert spark.read.format("statestore").option("operatorId", 0).load(checkpoint).count() <= 4
