@@ -18,6 +18,8 @@ while building its result:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,6 +140,22 @@ def _between(edge_df: DataFrame, pages: DataFrame) -> DataFrame:
     return edge_df.join(sources, "src", "left_semi").join(targets, "dst", "left_semi").select("src", "dst")
 
 
+def numbered_graph(web_links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with numbers for page names, so that repeated rounds shuffle no names.
+
+    Returns ``page, node`` for every vertex and ``node, name_hash, to`` for every
+    page with links, ``to`` holding the targets' numbers in the order of the
+    page.  Both are checkpointed, which fixes the numbers.
+    """
+    checkpoint_root(web_links.sparkSession)
+    numbers = vertices(web_links).select("page", F.monotonically_increasing_id().alias("node")).checkpoint()
+    targets = numbers.select(F.col("page").alias("dst"), F.col("node").alias("target"))
+    links = distinct_pages(web_links).select("page", F.posexplode("links").alias("at", "dst")).join(targets.hint("merge"), "dst")
+    to = F.array_sort(F.collect_list(F.struct("at", "target")))["target"]
+    lists = links.groupBy("page").agg(to.alias("to")).join(numbers.hint("merge"), "page")
+    return numbers, lists.select("node", F.xxhash64("page").alias("name_hash"), "to").checkpoint()
+
+
 def out_degrees(edge_df: DataFrame) -> DataFrame:
     return edge_df.groupBy(F.col("src").alias("page")).agg(F.count(F.lit(1)).alias("out_degree"))
 
@@ -183,19 +201,14 @@ class _Ranks:
     """
 
     def __init__(self, web_links: DataFrame, checkpoint_every: int, damping: float):
-        spark = web_links.sparkSession
-        checkpoint_root(spark)
-        e = edges(web_links)
-        self.vertices = vertices(web_links, e).select("page").persist(StorageLevel.MEMORY_AND_DISK)
+        self.vertices, lists = numbered_graph(web_links)
         self.n = self.vertices.count()
-        deg = out_degrees(e)
         self.weighted = (
-            e.join(deg, e["src"] == deg["page"])
-            .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
+            lists.select(F.col("node").alias("src"), F.explode("to").alias("dst"), (F.lit(1.0) / F.size("to")).alias("w"))
+            .repartition(int(web_links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.sources = deg.select(F.col("page").alias("node"))
+        self.sources = lists.select("node")
         self.damping = damping
         self.base = (1.0 - damping) / self.n if self.n else 0.0
         self.checkpoint_every = max(1, checkpoint_every)
@@ -220,13 +233,16 @@ class _Ranks:
 
     def all_vertices(self, ranks: DataFrame) -> DataFrame:
         """``page, rank`` for every vertex; vertices without incoming links get ``(1-d)/N``."""
-        return self.vertices.join(ranks, self.vertices["page"] == ranks["node"], "left").select(
-            "page", F.coalesce(F.col("rank"), F.lit(self.base)).alias("rank")
+        return self.by_node(ranks).join(self.vertices, "node").select("page", "rank")
+
+    def by_node(self, ranks: DataFrame) -> DataFrame:
+        """``node, rank`` for every vertex, as in :meth:`all_vertices`."""
+        return self.vertices.select("node").join(ranks, "node", "left").select(
+            "node", F.coalesce(F.col("rank"), F.lit(self.base)).alias("rank")
         )
 
     def release(self) -> None:
         self.weighted.unpersist()
-        self.vertices.unpersist()
 
 
 def pagerank(
@@ -280,9 +296,9 @@ def pagerank_converged(
         current = state.step(previous, 1.0 / state.n if done == 0 else state.base).checkpoint(eager=True)
         done += 1
         change = (
-            state.all_vertices(current)
+            state.by_node(current)
             .alias("c")
-            .join(state.all_vertices(previous).alias("p"), "page")
+            .join(state.by_node(previous).alias("p"), "node")
             .agg(F.max(F.abs(F.col("c.rank") - F.col("p.rank")) / F.col("c.rank")).alias("d"))
             .first()["d"]
         )
@@ -332,7 +348,8 @@ class RankStore:
         checkpoint_root(spark)
         distinct_pages(web_links).write.mode("overwrite").parquet(f"{path}/pages")
         crawl = spark.read.parquet(f"{path}/pages")
-        pages = vertices(crawl).select("page").checkpoint()
+        numbers, lists = numbered_graph(crawl)
+        pages = numbers.select("page")
         n = pages.count()
         if not n:
             pages.withColumn("rank", F.lit(0.0)).write.mode("overwrite").parquet(f"{path}/ranks")
@@ -357,24 +374,25 @@ class RankStore:
 
         fresh = pages.join(known, "page", "left_anti").withColumn("residual", F.lit(base))
         arisen = fresh.unionByName(shares("now", 1.0)).unionByName(shares("past", -1.0)).join(pages, "page", "left_semi")
-        state = arisen.groupBy("page").agg(F.lit(0.0).alias("gained"), F.sum("residual").alias("residual")).checkpoint()
+        started = arisen.groupBy("page").agg(F.lit(0.0).alias("gained"), F.sum("residual").alias("residual"))
+        state = started.join(numbers, "page").select("node", "gained", "residual").checkpoint()
 
-        lists = _link_lists(crawl).persist(StorageLevel.MEMORY_AND_DISK)
+        lists = lists.select("node", "to").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node").persist(StorageLevel.MEMORY_AND_DISK)
         matters = F.abs("residual") > accuracy * base
         while not state.where(matters).isEmpty():
             for _ in range(rounds_per_check):
                 # Each page keeps its row and sends one to every page it links to.
                 share = F.when(matters, F.col("residual") * d / F.size("to"))
                 own = F.struct(
-                    "page",
+                    "node",
                     (F.col("gained") + F.when(matters, F.col("residual")).otherwise(0.0)).alias("gained"),
                     F.when(matters, 0.0).otherwise(F.col("residual")).alias("residual"),
                 )
-                sent = F.transform("to", lambda x: F.struct(x.alias("page"), F.lit(0.0).alias("gained"), share.alias("residual")))
+                sent = F.transform("to", lambda x: F.struct(x.alias("node"), F.lit(0.0).alias("gained"), share.alias("residual")))
                 rows = F.when(matters & F.col("to").isNotNull(), F.concat(F.array(own), sent)).otherwise(F.array(own))
-                state = state.join(lists, "page", "left").select(F.inline(rows)).groupBy("page").agg(F.sum("gained").alias("gained"), F.sum("residual").alias("residual"))
+                state = state.join(lists, "node", "left").select(F.inline(rows)).groupBy("node").agg(F.sum("gained").alias("gained"), F.sum("residual").alias("residual"))
             state = state.checkpoint()
-        ranks = pages.join(known, "page", "left").join(state, "page", "left")
+        ranks = numbers.join(state, "node", "left").join(known, "page", "left")
         total = F.coalesce("rank", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0)) + F.coalesce("residual", F.lit(0.0))
         ranks.select("page", total.alias("rank")).write.mode("overwrite").parquet(f"{path}/ranks")
         lists.unpersist()
@@ -419,13 +437,11 @@ def _uniform(*parts) -> F.Column:
     return (F.abs(h % F.lit(1 << 40)).cast("double")) / F.lit(float(1 << 40))
 
 
-def random_surfer_rank(
-    web_links: DataFrame,
-    walkers_per_page: int = 64,
-    damping: float = DAMPING,
-    seed: int = 17,
-    steps_per_checkpoint: int = 8,
-) -> DataFrame:
+#: Surfers of one page that are moved in one row.
+SURFERS_PER_ROW = 1000
+
+
+def random_surfer_rank(web_links: DataFrame, walkers_per_page: int = 64, damping: float = DAMPING, seed: int = 17) -> DataFrame:
     """Monte Carlo PageRank: simulate surfers and count their visits.
 
     Every vertex starts ``walkers_per_page`` surfers.  At each step a surfer
@@ -434,60 +450,37 @@ def random_surfer_rank(
     visits times ``(1 - damping) / (N * walkers_per_page)``, an unbiased
     estimate of the damped PageRank in which dead ends pass nothing on.
 
-    Randomness is a hash of (start page, walker, step, seed), so a recomputed
-    task repeats the same walk.  Surfers are rows and every step is a join
-    with the pages' link lists.  Steps run in blocks: within a block each
-    surfer carries the pages it visited and a stopped surfer carries a null
-    position, so a block is one lineage that is materialised once; visit
-    counts and the surviving surfers are then checkpointed.  The walk runs
-    until no surfer is left.
+    Where a surfer came from does not matter for its next step, so those on one
+    page are kept as a number, and what a step stores is bounded by the pages,
+    not by the surfers.  Each surfer still draws for itself, from a hash of
+    (page, its number there, step, seed), so a recomputed task repeats the same
+    walk.  The walk runs until no surfer is left.
     """
-    checkpoint_root(web_links.sparkSession)
-    pages = distinct_pages(web_links).where(F.size("links") > 0).select(
-        F.col("page").alias("at"), F.filter("links", lambda x: x.isNotNull()).alias("links")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    verts = vertices(web_links).select("page").persist(StorageLevel.MEMORY_AND_DISK)
-    n = verts.count()
-    # Surfers are dealt over the cores: the vertex table they start from is
-    # small enough that adaptive execution packs it into very few partitions.
-    walkers = verts.select(
-        F.col("page").alias("start"),
-        F.explode(F.sequence(F.lit(0), F.lit(walkers_per_page - 1))).alias("k"),
-        F.col("page").alias("at"),
-    ).repartition(web_links.sparkSession.sparkContext.defaultParallelism)
-    visits = walkers.groupBy("at").agg(F.count(F.lit(1)).alias("visits")).checkpoint(eager=True)
-    walkers = walkers.checkpoint(eager=True)
-    step = 0
-    while not walkers.isEmpty():
-        moving = walkers.withColumn("trail", F.array().cast("array<string>"))
-        for _ in range(steps_per_checkpoint):
-            step += 1
-            here = moving.join(pages, "at", "left")
-            go_on = (
-                F.col("links").isNotNull()
-                & (F.size("links") > 0)
-                & (_uniform(F.col("start"), F.col("k"), F.lit(step), F.lit(seed), F.lit("go")) < F.lit(damping))
-            )
-            pick = F.pmod(
-                F.xxhash64(F.col("start"), F.col("k"), F.lit(step), F.lit(seed), F.lit("link")), F.size("links")
-            )
-            nxt = F.when(go_on, F.get(F.col("links"), pick.cast("int")))
-            moving = here.select("start", "k", nxt.alias("at"), "trail").select(
-                "start",
-                "k",
-                "at",
-                F.when(F.col("at").isNotNull(), F.array_append("trail", F.col("at"))).otherwise(F.col("trail")).alias(
-                    "trail"
-                ),
-            )
-        moving = moving.checkpoint(eager=True)
-        counted = moving.select(F.explode("trail").alias("at")).groupBy("at").agg(F.count(F.lit(1)).alias("visits"))
-        visits = visits.unionByName(counted).groupBy("at").agg(F.sum("visits").alias("visits")).checkpoint(eager=True)
-        walkers = moving.where(F.col("at").isNotNull()).select("start", "k", "at")
-    scale = (1.0 - damping) / (n * walkers_per_page)
-    result = verts.join(visits, verts["page"] == visits["at"], "left").select(
-        "page", (F.coalesce(F.col("visits"), F.lit(0)).cast("double") * F.lit(scale)).alias("rank_est")
-    )
-    pages.unpersist()
-    verts.unpersist()
+    numbers, lists = numbered_graph(web_links)
+    lists = lists.repartition(int(web_links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").persist(StorageLevel.MEMORY_AND_DISK)
+    surfers = numbers.select("node", F.lit(walkers_per_page).cast("bigint").alias("surfers"))
+    visits, step = [surfers], 0
+    while not surfers.isEmpty():
+        step += 1
+        rows = surfers.hint("shuffle_hash").join(lists, "node").withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("surfers") - 1, F.lit(SURFERS_PER_ROW).cast("bigint"))))
+
+        drawn = F.lit(step), F.lit(seed)
+
+        def moved(i: F.Column) -> F.Column:
+            pick = F.pmod(F.xxhash64("name_hash", i, *drawn, F.lit("link")), F.size("to"))
+            return F.when(_uniform(F.col("name_hash"), i, *drawn, F.lit("go")) < damping, F.get("to", pick.cast("int")))
+
+        last = F.least(F.col("first") + SURFERS_PER_ROW, F.col("surfers")) - 1
+        arrived = rows.select(F.explode(F.transform(F.sequence("first", last), moved)).alias("node")).where("node is not null")
+        surfers = arrived.groupBy("node").agg(F.count(F.lit(1)).alias("surfers")).checkpoint()
+        visits.append(surfers)
+        if len(visits) > 16:
+            visits = [_total(visits).checkpoint()]
+    scale = (1.0 - damping) / (max(numbers.count(), 1) * walkers_per_page)
+    result = numbers.hint("merge").join(_total(visits), "node").select("page", (F.col("surfers") * F.lit(scale)).alias("rank_est")).checkpoint()
+    lists.unpersist()
     return result
+
+
+def _total(visits: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, visits).groupBy("node").agg(F.sum("surfers").alias("surfers"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from quarry.operators import graph, training
@@ -120,3 +122,17 @@ def test_records_bad_lines_and_schema(spark):
     sports = {r["sport"]: (r["workouts"], r["max_hr"]) for r in training.per_sport(training.records(df)).collect()}
     assert sports == {"running": (1, 170), "Running": (1, None), None: (1, None)}
     assert [r["line_no"] for r in training.running(training.records(df)).collect()] == [1]
+
+
+def test_stored_surfers_do_not_grow_with_their_number(spark):
+    """Forty pages in a ring with 80,000 surfers: what is stored of them must be far less than a row each."""
+    def stored():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+
+    ring = spark.createDataFrame([(str(i), [str((i + 1) % 40), str((i + 7) % 40)]) for i in range(40)], "page string, links array<string>")
+    graph.checkpoint_root(spark)
+    before = stored()
+    ranks = [r["rank_est"] for r in graph.random_surfer_rank(ring, walkers_per_page=2000).collect()]
+    assert len(ranks) == 40 and all(abs(r - 1 / 40) < 0.1 / 40 for r in ranks)
+    assert stored() - before < 80_000 * 16
