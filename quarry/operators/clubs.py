@@ -8,7 +8,7 @@ real sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.delimited import positional
@@ -54,26 +54,48 @@ def players_per_listed_club(club_lines: DataFrame, player_lines: DataFrame) -> D
     )
 
 
-#: Listed clubs that a spelling is compared with in one row.
+#: Names in one block; every block of spellings is compared with every block of listed clubs in one row.
 CLUBS_PER_BLOCK = 1000
 
+#: Such rows that one task compares.
+BLOCKS_PER_TASK = 8
+
+
+def _blocks(names: DataFrame, blocks: int, block: str, held: str) -> DataFrame:
+    """``block, held``: the names, with their lower-case forms, in sorted arrays of bounded size."""
+    name = F.struct("club", F.lower("club").alias("lower"))
+    return names.groupBy(F.pmod(F.xxhash64("club"), F.lit(blocks)).alias(block)).agg(F.sort_array(F.collect_list(name)).alias(held))
+
+
+def _closest(lower: Column, listed: Column) -> Column:
+    """The ``distance`` and name of the listed club nearest to a spelling, the first of equals.
+
+    Once a club is found, the others are only measured as far as they could be nearer.
+    """
+
+    def nearer(best: Column, club: Column) -> Column:
+        # -1 if the distance is beyond the bound.
+        distance = F.call_function("levenshtein", lower, club["lower"], F.greatest(best["distance"] - 1, F.lit(0)))
+        return F.when((best["distance"] > 0) & (distance >= 0), F.struct(distance.alias("distance"), club["club"].alias("closest"))).otherwise(best)
+
+    first = F.get(listed, F.lit(0))
+    return F.aggregate(listed, F.struct(F.levenshtein(lower, first["lower"]).alias("distance"), first["club"].alias("closest")), nearer)
+
 
 def closest_clubs(names: DataFrame, clubs: DataFrame) -> DataFrame:
     """For each ``club`` of ``names``, the ``closest`` listed club and its edit ``distance``, case ignored.
 
     Ties go to the smallest name; both columns are null if no club is listed.
-    The list is cut into blocks of bounded size, and each spelling keeps only
-    its best club of every block, so no pair of names becomes a row.
+    Both sides are cut into blocks of bounded size, and each spelling keeps only
+    its best club of every block, so no pair of names becomes a row.  The
+    comparisons take long but few bytes, so they are dealt out by their number.
     """
-    blocks = -(-clubs.count() // CLUBS_PER_BLOCK) or 1
-    listed = clubs.groupBy(F.pmod(F.xxhash64("club"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct(F.lower("club").alias("lower"), "club")).alias("listed")
-    )
-    asked = names.select("club", F.lower("club").alias("lower"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    near = F.array_min(
-        F.transform("listed", lambda c: F.struct(F.levenshtein(F.col("lower"), c["lower"]).alias("distance"), c["club"].alias("closest")))
-    )
-    best = asked.join(listed, "block", "left").select("club", near.alias("near")).groupBy("club").agg(F.min("near").alias("near"))
+    asked_blocks, listed_blocks = (-(-df.count() // CLUBS_PER_BLOCK) or 1 for df in (names, clubs))
+    asked = _blocks(names, asked_blocks, "part", "asked").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(listed_blocks - 1))))
+    pairs = asked.join(_blocks(clubs, listed_blocks, "block", "listed"), "block", "left")
+    pairs = pairs.select("asked", "listed").repartition(-(-asked_blocks * listed_blocks // BLOCKS_PER_TASK))
+    near = F.transform("asked", lambda a: F.struct(a["club"].alias("club"), _closest(a["lower"], F.col("listed")).alias("near")))
+    best = pairs.select(F.inline(near)).groupBy("club").agg(F.min("near").alias("near"))
     return best.select("club", "near.closest", "near.distance")
 
 

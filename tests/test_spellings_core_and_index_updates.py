@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from quarry.operators import clubs, graph, league, search
 from quarry.sources.text import read_text_lines
 from quarry.streaming import jobs
@@ -31,6 +33,14 @@ def test_closest_club_equals_comparing_with_every_club(spark, monkeypatch):
     assert len(unlisted) == len(written) and all(r.closest is None and r.distance is None for r in unlisted)
 
 
+def test_spellings_are_compared_in_as_many_tasks_as_the_work_needs(spark, monkeypatch):
+    monkeypatch.setattr(clubs, "CLUBS_PER_BLOCK", 10)
+    names = spark.range(200).select(F.concat(F.lit("club "), F.md5(F.col("id").cast("string"))).alias("club"))
+    found = clubs.closest_clubs(names, names.select(F.upper("club").alias("club")))
+    assert found.where("distance = 0 and closest = upper(club)").count() == 200
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_link_core_peels_round_by_round(spark):
     rows = [("a", ["b"]), ("b", ["c", "c", None]), ("c", ["a", "d"]), ("d", ["e"]), ("e", []), ("s", ["t"]), ("t", ["t", "a"]), ("n", None), ("a", ["b"])]
     pages, core = graph.link_core(spark.createDataFrame(rows, "page string, links array<string>"))
