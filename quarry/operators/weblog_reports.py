@@ -9,6 +9,8 @@ to be sorted in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -299,10 +301,15 @@ def session_lengths(sessions: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 def distinct_clients_per_customer(usage_with_client: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and HyperLogLog++ distinct clients per usage id."""
+    """Exact requests and HyperLogLog distinct clients per usage id.
+
+    A sketch starts as a short list and grows with the clients it has seen, so
+    the many ids with few clients take few bytes each.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     return usage_with_client.groupBy("custId").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("client", rsd).cast("bigint").alias("clients_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client", size)).cast("bigint").alias("clients_est"),
     )
 
 

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import league, models, weblog
+from quarry.operators import league, models, weblog, weblog_reports
 from quarry.plans import corpus as corpus_plans
 from quarry.plans import league as league_plans
 from quarry.plans import search as search_plans
@@ -63,6 +63,12 @@ def test_distinct_clients_within_error(spark, sf001):
         assert abs(got[cust]["clients_est"] - c) <= max(2, 0.05 * c)
 
 
+def test_few_clients_are_kept_as_a_list_and_counted_exactly(spark):
+    ids = spark.range(20_000).select((F.col("id") % 20).alias("custId"), F.concat(F.lit("10.0."), F.col("id")).alias("client"))
+    got = weblog_reports.distinct_clients_per_customer(ids.union(ids)).collect()
+    assert [(r["requests"], r["clients_est"]) for r in got] == [(2000, 1000)] * 20
+
+
 def test_frequent_words_on_articles(spark, sf001):
     exact = {r["word"]: r["n"] for r in corpus_plans.word_frequencies(spark, sf001).collect()}
     total = sum(exact.values())
