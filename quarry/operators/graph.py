@@ -112,32 +112,40 @@ def link_core(web_links: DataFrame) -> tuple[DataFrame, DataFrame]:
     All such vertices of a round go together, with their edges, which may lay
     bare others for the next round.  Returns ``page, removed_round`` for every
     vertex (null for those that stay) and the edges ``src, dst`` between the
-    vertices that stay.  Each round is checkpointed, so lineage stays short.
+    vertices that stay.
+
+    Rounds work on numbers instead of page names.  The edges are stored anew
+    only when many vertices have gone since; until then those few are left out
+    on reading, which needs no shuffle of the edges.
     """
-    checkpoint_root(web_links.sparkSession)
-    every = edges(web_links)
-    left, links = vertices(web_links, every).select("page").checkpoint(), every.distinct().checkpoint()
-    removed, number = left.select("page", F.lit(0).alias("removed_round")).limit(0), 0
+    numbers, lists = numbered_graph(web_links)
+    left, links = numbers.select("node"), lists.select(F.col("node").alias("src"), F.explode("to").alias("dst"))
+    nobody = left.limit(0)
+    removed, lately, number = nobody.withColumn("removed_round", F.lit(0)), nobody, 0
     while True:
         number += 1
+        current = _without(links, lately, "node")
         ends = F.array(
-            F.struct(F.col("src").alias("page"), F.lit(True).alias("out"), F.lit(False).alias("into")),
-            F.struct(F.col("dst").alias("page"), F.lit(False).alias("out"), F.lit(True).alias("into")),
+            F.struct(F.col("src").alias("node"), F.lit(True).alias("out"), F.lit(False).alias("into")),
+            F.struct(F.col("dst").alias("node"), F.lit(False).alias("out"), F.lit(True).alias("into")),
         )
-        linked = links.select(F.inline(ends)).groupBy("page").agg(F.max("out").alias("out"), F.max("into").alias("into"))
-        stay = linked.where("out and into").select("page").checkpoint()
-        gone = left.join(stay, "page", "left_anti").withColumn("removed_round", F.lit(number)).checkpoint()
+        linked = current.select(F.inline(ends)).groupBy("node").agg(F.max("out").alias("out"), F.max("into").alias("into"))
+        stay = linked.where("out and into").select("node").checkpoint()
+        gone = left.join(stay, "node", "left_anti").checkpoint()
         if gone.isEmpty():
             break
-        removed, left = removed.unionByName(gone), stay
-        links = _between(links, stay).checkpoint()
-    return removed.unionByName(left.withColumn("removed_round", F.lit(None).cast("int"))), _between(every, left)
-
-
-def _between(edge_df: DataFrame, pages: DataFrame) -> DataFrame:
-    """Edges whose two ends are both among ``pages``."""
-    sources, targets = pages.withColumnRenamed("page", "src"), pages.withColumnRenamed("page", "dst")
-    return edge_df.join(sources, "src", "left_semi").join(targets, "dst", "left_semi").select("src", "dst")
+        removed = removed.unionByName(gone.withColumn("removed_round", F.lit(number))).checkpoint()
+        lately, left = lately.unionByName(gone).checkpoint(), stay
+        if lately.count() * 10 > left.count():
+            links, lately = _without(links, lately, "node").checkpoint(), nobody
+    pages = numbers.join(removed, "node", "left").select("page", "removed_round").checkpoint()
+    return pages, _without(edges(web_links), pages.where("removed_round is not null"), "page")
+
+
+def _without(edge_df: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """Edges with neither end among the ``key`` values of ``gone``."""
+    sources, targets = gone.select(F.col(key).alias("src")), gone.select(F.col(key).alias("dst"))
+    return edge_df.join(sources, "src", "left_anti").join(targets, "dst", "left_anti").select("src", "dst")
 
 
 def numbered_graph(web_links: DataFrame) -> tuple[DataFrame, DataFrame]:

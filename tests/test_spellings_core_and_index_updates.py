@@ -49,6 +49,17 @@ def test_link_core_peels_round_by_round(spark):
     assert sorted(map(tuple, core.collect())) == [("a", "b"), ("b", "c"), ("b", "c"), ("c", "a"), ("t", "a"), ("t", "t")]
 
 
+def test_link_core_rounds_store_no_page_names(spark, monkeypatch):
+    stored, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: stored.append(df.columns) or checkpoint(df, *a))
+    chain = [(f"page {i}", [f"page {i + 1}"]) for i in range(12)] + [("x", ["y"]), ("y", ["x"])]
+    pages, core = graph.link_core(spark.createDataFrame(chain, "page string, links array<string>"))
+    assert {r.page: r.removed_round for r in pages.collect()} == {f"page {i}": min(i, 12 - i) + 1 for i in range(13)} | {"x": None, "y": None}
+    assert sorted(map(tuple, core.collect())) == [("x", "y"), ("y", "x")]
+    assert sum("page" in columns for columns in stored) == 2  # numbering the pages and naming them again
+
+
 def test_merged_deliveries_equal_a_new_index(spark, scratch):
     index, schema = os.path.join(scratch, "index"), "doc_id bigint, text string"
     search.merge_delivery(index, 1, spark.createDataFrame([(1, "old words"), (2, "stays here"), (3, "goes away"), (4, None)], schema))
