@@ -203,6 +203,10 @@ def write_indexes(tokens: DataFrame, out_dir: str, parts: int | None = None) ->
     return tf_path, pos_path
 
 
+#: Characters of text whose postings one task gathers and sorts.
+TEXT_PER_TASK = 8_000_000
+
+
 def merge_delivery(index_dir: str, number: int, docs: DataFrame, removed: DataFrame | None = None) -> None:
     """Add a delivery of new and changed ``docs``, and of the ``doc_id`` values ``removed``, to a stored index.
 
@@ -213,17 +217,21 @@ def merge_delivery(index_dir: str, number: int, docs: DataFrame, removed: DataFr
 
     A posting is a term, a document and the term's positions there.  Postings
     are sorted by term and document, so that a search reads only the parts of
-    the files whose statistics admit its terms.
+    the files whose statistics admit its terms.  The texts are dealt out by
+    document before they are taken apart, so a task's postings stay bounded
+    however large the delivery or its files are.
     """
+    length = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-length // TEXT_PER_TASK))
     part = f"part=p{uuid.uuid4().hex}"
     named = docs.select("doc_id") if removed is None else docs.select("doc_id").unionByName(removed.select("doc_id"))
-    postings = token_positions(tokenize(docs)).groupBy("term", "doc_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-    _write_postings(postings, f"{index_dir}/postings/{part}")
+    postings = token_positions(tokenize(docs.repartition(parts, "doc_id"))).groupBy("term", "doc_id").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+    _write_postings(postings, f"{index_dir}/postings/{part}", parts)
     named.withColumn("delivery", F.lit(number)).write.parquet(f"{index_dir}/documents/{part}")
 
 
-def _write_postings(postings: DataFrame, path: str) -> None:
-    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _write_postings(postings: DataFrame, path: str, parts: int | None = None) -> None:
+    parts = parts or int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings.repartitionByRange(parts, "term", "doc_id").sortWithinPartitions("term", "doc_id").write.parquet(path)
 
 
@@ -256,15 +264,20 @@ def search_phrases(spark: SparkSession, index_dir: str, phrases: list[str]) -> D
 
     Each occurrence of a phrase's word says where the phrase would have to
     begin; the phrase is where all of its words agree.  All phrases are
-    answered in one pass over the postings of their words.
+    answered in one pass over the postings of their words.  These are dealt out
+    by document first, over as many tasks as the index has files, because the
+    words of a phrase lie in different files.
     """
     asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string")
     words = asked.select("phrase", snippet_tokens(F.col("phrase")).alias("words")).collect()
     places = [(w, r["phrase"], i, len(r["words"])) for r in words for i, w in enumerate(r["words"])]
     wanted = spark.createDataFrame(places, "term string, phrase string, place int, words int")
-    postings = spark.read.parquet(f"{index_dir}/postings").where(F.col("term").isin([p[0] for p in places]))
+    stored = spark.read.parquet(f"{index_dir}/postings")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(stored.inputFiles()))
+    postings = stored.where(F.col("term").isin([p[0] for p in places]))
     begins = (
         _valid_postings(spark, index_dir, postings)
+        .repartition(parts, "doc_id")
         .join(F.broadcast(wanted), "term")  # one row for each word that was asked for
         .select("phrase", "words", "doc_id", F.explode(F.transform("positions", lambda p: p - F.col("place"))).alias("pos"))
     )

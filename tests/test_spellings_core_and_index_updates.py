@@ -60,6 +60,14 @@ def test_link_core_rounds_store_no_page_names(spark, monkeypatch):
     assert sum("page" in columns for columns in stored) == 2  # numbering the pages and naming them again
 
 
+def test_large_deliveries_are_indexed_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "TEXT_PER_TASK", 100)
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.md5(F.col("id").cast("string"))).alias("text"))
+    search.merge_delivery(scratch, 1, docs)
+    assert len(spark.read.parquet(f"{scratch}/postings").inputFiles()) > 50
+    assert search.current_postings(spark, scratch).count() == 400
+
+
 def test_merged_deliveries_equal_a_new_index(spark, scratch):
     index, schema = os.path.join(scratch, "index"), "doc_id bigint, text string"
     search.merge_delivery(index, 1, spark.createDataFrame([(1, "old words"), (2, "stays here"), (3, "goes away"), (4, None)], schema))
