@@ -15,6 +15,7 @@ features are built with window functions over small per-team partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -59,7 +60,8 @@ def sport_classifier(recs: DataFrame, trees: int = 30, depth: int = 10, seed: in
     for a 1 GiB heap.
     """
     examples = sport_examples(recs)
-    train = examples.where(~_held_out(F.col("line_no")))
+    # Fitting passes over the examples many times; the lines are parsed for the first pass only.
+    train = examples.where(~_held_out(F.col("line_no"))).select("sport", *SPORT_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     test = examples.where(_held_out(F.col("line_no")))
     indexer = StringIndexer(inputCol="sport", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(
@@ -71,6 +73,7 @@ def sport_classifier(recs: DataFrame, trees: int = 30, depth: int = 10, seed: in
         ]
     )
     model = pipeline.fit(train)
+    train.unpersist()
     return model.transform(test).select("file", "line_no", "predicted")
 
 

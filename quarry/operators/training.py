@@ -30,8 +30,17 @@ WORKOUT_FIELDS = [
 ]
 
 
-def _parsed(line: Column) -> Column:
-    """The parsed object, or null.
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once per row, however often later steps use it.
+
+    Spark copies a plain expression into every column and filter that refers to
+    it; the value of a one-element generator is not copied.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Adds ``__v`` (the parsed object or null) and ``kind``: record, blank or malformed.
 
     Only text shaped ``{...}`` is parsed.  The parser stops after the first
     value, so the line is read as the first element of a list that must have
@@ -39,23 +48,14 @@ def _parsed(line: Column) -> Column:
     text breaks that, and no line can hold its own checksum.  An object that
     names a key twice is malformed.
     """
-    mark = F.md5(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.when(line.rlike(_OBJECT_SHAPE), line), F.lit(',"'), mark, F.lit('"]')))
+    line, mark, wrapped = F.col("line"), F.md5("line"), F.col("__wrapped")
+    text = F.concat(F.lit("["), F.when(line.rlike(_OBJECT_SHAPE), line), F.lit(',"'), mark, F.lit('"]'))
     alone = (F.try_variant_get(wrapped, "$[1]", "string") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def _is_object(v: Column) -> Column:
-    return v.isNotNull()
-
-
-def classify(lines: DataFrame) -> DataFrame:
-    """Adds ``__v`` (the parsed object or null) and ``kind``: record, blank or malformed."""
-    line = F.col("line")
-    with_v = lines.withColumn("__v", _parsed(line))
+    parsed = _once(lines, "__wrapped", F.try_parse_json(text))
+    with_v = _once(parsed, "__v", F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))).drop("__wrapped")
     kind = (
-        F.when(line.rlike(_BLANK), F.lit("blank"))
-        .when(_is_object(F.col("__v")), F.lit("record"))
+        F.when(F.col("__v").isNotNull(), F.lit("record"))
+        .when(line.rlike(_BLANK), F.lit("blank"))
         .otherwise(F.lit("malformed"))
     )
     return with_v.withColumn("kind", kind)

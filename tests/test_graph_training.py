@@ -136,3 +136,12 @@ def test_stored_surfers_do_not_grow_with_their_number(spark):
     ranks = [r["rank_est"] for r in graph.random_surfer_rank(ring, walkers_per_page=2000).collect()]
     assert len(ranks) == 40 and all(abs(r - 1 / 40) < 0.1 / 40 for r in ranks)
     assert stored() - before < 80_000 * 16
+
+
+def test_each_workout_line_is_parsed_once(spark):
+    # Made-up records.
+    lines = [("f", 1, '{"maxHR": 150, "sportType": "running"}'), ("f", 2, '{"maxHR": 150} {}'), ("f", 3, " "), ("f", 4, "{}")]
+    recs = training.records(spark.createDataFrame(lines, "file string, line_no bigint, line string"), training.WORKOUT_FIELDS)
+    assert [(r.line_no, r.maxHR, r.sportType) for r in recs.orderBy("line_no").collect()] == [(1, 150, "running"), (4, None, None)]
+    plan = recs.where("maxHR is not null and sportType is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
