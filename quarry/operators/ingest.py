@@ -52,7 +52,9 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
         .when(F.col("size").isNull() & (F.col("written") != "-"), "size too large")
         .when(~weblog.id_fits(F.col("path")), "customer id too large")
     )
-    return parsed.withColumn("reason", reason).where("reason is not null").select("log_file", "line_no", "line", "reason").distinct()
+    # Out of a one-element generator, so that the filter does not work out the reason a second time.
+    found = parsed.select("log_file", "line_no", "line", F.explode(F.array(reason)).alias("reason"))
+    return found.where("reason is not null").distinct()
 
 
 def ingest_access_logs(raw: DataFrame, out_dir: str) -> tuple[str, str]:

@@ -100,3 +100,13 @@ def test_two_objects_on_a_line_are_malformed(spark):
     texts = ['{"userId":1}', '{"userId":1}{"userId":2}', '{"userId":3} junk}', ' {"userId":4} ', '{"userId":5},{"userId":6}', '{"userId":1},"end"],{}', '{"userId":1,"userId":2}']
     lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, line_no long, line string")
     assert sorted(r.line_no for r in training.bad_lines(lines).collect()) == [1, 2, 4, 5, 6]
+
+
+def test_the_reason_for_setting_a_line_aside_is_worked_out_once(spark):
+    # Made-up log lines.
+    text = "10.0.0.1 - - [01/Mar/2016:00:00:00 +0000] 'GET /api/customer/1/data HTTP/1.1' 200 "
+    lines = spark.createDataFrame([("a", 1, text + "5"), ("a", 2, text + "9" * 30), ("a", 3, "nothing"), ("a", 3, "nothing"), ("a", 4, text + "-")], "log_file string, line_no bigint, line string")
+    aside = ingest.quarantined_lines(lines)
+    assert sorted((r.line_no, r.reason) for r in aside.collect()) == [(2, "size too large"), (3, "malformed")]
+    plan = aside._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(weblog.LOG_LINE_PATTERN) == 1
