@@ -7,10 +7,10 @@ and link targets together are the vertices.
 PageRank is iterative, so it is the one place where the library runs jobs
 while building its result:
 
-- edges carry their weight ``1 / outdeg(src)`` and are persisted once;
-- each round joins ranks to edges, sums contributions per target with partial
-  aggregation (hub pages that receive many links are pre-summed map-side),
-  and left-joins the sums to all vertices;
+- vertices get numbers, and the links are packed into blocks once and kept
+  (:mod:`quarry.operators.link_flow`);
+- in each round every block adds up what its vertices send to another block,
+  so a round shuffles sums, never the links;
 - ranks are checkpointed into the shared checkpoint folder every few rounds
   (``checkpoint()``, never a local checkpoint), which bounds the lineage and
   lets a lost executor recompute from the last checkpoint only.
@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.link_flow import LinkFlow
 from quarry.session import checkpoint_root
 
 DAMPING = 0.85
@@ -158,10 +160,10 @@ def numbered_graph(web_links: DataFrame) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(web_links.sparkSession)
     numbers = vertices(web_links).select("page", F.monotonically_increasing_id().alias("node")).checkpoint()
     targets = numbers.select(F.col("page").alias("dst"), F.col("node").alias("target"))
-    links = distinct_pages(web_links).select("page", F.posexplode("links").alias("at", "dst")).join(targets.hint("merge"), "dst")
+    pages = distinct_pages(web_links).join(numbers.hint("merge"), "page").select("node", F.xxhash64("page").alias("name_hash"), "links")
+    links = pages.select("node", "name_hash", F.posexplode("links").alias("at", "dst")).join(targets.hint("merge"), "dst")
     to = F.array_sort(F.collect_list(F.struct("at", "target")))["target"]
-    lists = links.groupBy("page").agg(to.alias("to")).join(numbers.hint("merge"), "page")
-    return numbers, lists.select("node", F.xxhash64("page").alias("name_hash"), "to").checkpoint()
+    return numbers, links.groupBy("node", "name_hash").agg(to.alias("to")).checkpoint()
 
 
 def out_degrees(edge_df: DataFrame) -> DataFrame:
@@ -199,58 +201,34 @@ def pagerank_as_coded(web_links: DataFrame, rounds: int = ROUNDS, damping: float
 
 
 class _Ranks:
-    """The persisted inputs of the PageRank rounds and one synchronous round.
+    """The graph made ready for PageRank, and its synchronous rounds."""
 
-    Weighted edges are hash-partitioned by source once and kept; the ranks a
-    round produces come out of the per-target sum, so only linking pages carry
-    a rank row between rounds and a page without incoming links is filled in
-    with ``(1-d)/N``.  When the partitionings line up, a round shuffles only
-    the partial sums, never the edges.
-    """
-
-    def __init__(self, web_links: DataFrame, checkpoint_every: int, damping: float):
+    def __init__(self, web_links: DataFrame, damping: float):
         self.vertices, lists = numbered_graph(web_links)
         self.n = self.vertices.count()
-        self.weighted = (
-            lists.select(F.col("node").alias("src"), F.explode("to").alias("dst"), (F.lit(1.0) / F.size("to")).alias("w"))
-            .repartition(int(web_links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self.sources = lists.select("node")
+        self.flow = LinkFlow(self.vertices, lists)
         self.damping = damping
-        self.base = (1.0 - damping) / self.n if self.n else 0.0
-        self.checkpoint_every = max(1, checkpoint_every)
 
     def initial(self) -> DataFrame:
-        """Ranks of the linking pages before the first round: ``1/N`` each."""
-        return self.sources.select("node", F.lit(1.0 / max(self.n, 1)).alias("rank"))
+        """``1/N`` at every vertex."""
+        # An arrival of 1/N everywhere makes every rank (1-d)/N + d/N.
+        return self.rounds(self.flow.start(self.vertices.select("node", F.lit(1.0 / self.n).alias("amount"))), 1)
 
-    def step(self, ranks: DataFrame, fill: float) -> DataFrame:
-        """One round: ``node, rank`` for every vertex with incoming links.
-
-        ``fill`` is the rank of a linking page that has no row in ``ranks``.
-        """
-        incoming = (
-            self.weighted.join(ranks, self.weighted["src"] == ranks["node"], "left")
-            .groupBy("dst")
-            .agg(F.sum(F.coalesce(F.col("rank"), F.lit(fill)) * F.col("w")).alias("incoming"))
-        )
-        return incoming.select(
-            F.col("dst").alias("node"), (F.lit(self.base) + F.lit(self.damping) * F.col("incoming")).alias("rank")
-        )
+    def rounds(self, flow: DataFrame, count: int) -> DataFrame:
+        base, damping = (1.0 - self.damping) / self.n, self.damping
 
-    def all_vertices(self, ranks: DataFrame) -> DataFrame:
-        """``page, rank`` for every vertex; vertices without incoming links get ``(1-d)/N``."""
-        return self.by_node(ranks).join(self.vertices, "node").select("page", "rank")
+        def react(state: np.ndarray, incoming: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+            ranks = base + damping * incoming
+            return ranks, ranks, float((np.abs(ranks - state[0]) / ranks).max())
 
-    def by_node(self, ranks: DataFrame) -> DataFrame:
-        """``node, rank`` for every vertex, as in :meth:`all_vertices`."""
-        return self.vertices.select("node").join(ranks, "node", "left").select(
-            "node", F.coalesce(F.col("rank"), F.lit(self.base)).alias("rank")
-        )
+        return self.flow.rounds(flow, react, count)
 
-    def release(self) -> None:
-        self.weighted.unpersist()
+    def by_page(self, flow: DataFrame) -> DataFrame:
+        """``page, rank`` for every vertex, stored; the graph is let go."""
+        ranks = self.flow.amounts(flow).withColumnRenamed("amount", "rank")
+        result = ranks.join(self.vertices, "node").select("page", "rank").checkpoint(eager=True)
+        self.flow.release()
+        return result
 
 
 def pagerank(
@@ -261,19 +239,15 @@ def pagerank(
     ``rank(v) = (1-d)/N + d * sum(rank(u) / outdeg(u))`` over edges ``u -> v``;
     pages without outgoing edges pass nothing on.
     """
-    state = _Ranks(web_links, checkpoint_every, damping)
+    state = _Ranks(web_links, damping)
     if state.n == 0:
         return state.vertices.select("page", F.lit(0.0).alias("rank"))
-    if rounds == 0:
-        return state.vertices.select("page", F.lit(1.0 / state.n).alias("rank"))
-    ranks = state.initial()
-    for i in range(rounds):
-        ranks = state.step(ranks, 1.0 / state.n if i == 0 else state.base)
-        if (i + 1) % state.checkpoint_every == 0 and i + 1 < rounds:
-            ranks = ranks.checkpoint(eager=True)
-    result = state.all_vertices(ranks).checkpoint(eager=True)
-    state.release()
-    return result
+    flow, every = state.initial(), max(1, checkpoint_every)
+    for done in range(0, rounds, every):
+        if done:
+            flow = flow.checkpoint(eager=True)
+        flow = state.rounds(flow, min(every, rounds - done))
+    return state.by_page(flow)
 
 
 def pagerank_converged(
@@ -290,35 +264,17 @@ def pagerank_converged(
     of the fixed point.  Ranks are checkpointed at every check.  Raises
     ``RuntimeError`` if ``max_rounds`` do not suffice.
     """
-    state = _Ranks(web_links, rounds_per_check, damping)
+    state = _Ranks(web_links, damping)
     if state.n == 0:
         return state.vertices.select("page", F.lit(0.0).alias("rank"))
-    ranks = state.initial()
-    done = 0
-    while done < max_rounds:
-        previous = ranks
-        for _ in range(rounds_per_check - 1):
-            previous = state.step(previous, 1.0 / state.n if done == 0 else state.base)
-            done += 1
-        previous = previous.checkpoint(eager=True)
-        current = state.step(previous, 1.0 / state.n if done == 0 else state.base).checkpoint(eager=True)
-        done += 1
-        change = (
-            state.by_node(current)
-            .alias("c")
-            .join(state.by_node(previous).alias("p"), "node")
-            .agg(F.max(F.abs(F.col("c.rank") - F.col("p.rank")) / F.col("c.rank")).alias("d"))
-            .first()["d"]
-        )
-        ranks = current
-        if change is None or change < tolerance:
-            break
-    else:
-        state.release()
-        raise RuntimeError(f"ranks still change by {change:g} after {done} rounds")
-    result = state.all_vertices(ranks).checkpoint(eager=True)
-    state.release()
-    return result
+    flow, done, change = state.initial(), 0, float("inf")
+    while change >= tolerance:
+        if done >= max_rounds:
+            state.flow.release()
+            raise RuntimeError(f"ranks still change by {change:g} after {done} rounds")
+        flow = state.rounds(flow, rounds_per_check).checkpoint(eager=True)
+        done, change = done + rounds_per_check, state.flow.change(flow)
+    return state.by_page(flow)
 
 
 def _link_lists(web_links: DataFrame) -> DataFrame:
