@@ -338,28 +338,27 @@ class RankStore:
 
         fresh = pages.join(known, "page", "left_anti").withColumn("residual", F.lit(base))
         arisen = fresh.unionByName(shares("now", 1.0)).unionByName(shares("past", -1.0)).join(pages, "page", "left_semi")
-        started = arisen.groupBy("page").agg(F.lit(0.0).alias("gained"), F.sum("residual").alias("residual"))
-        state = started.join(numbers, "page").select("node", "gained", "residual").checkpoint()
-
-        lists = lists.select("node", "to").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node").persist(StorageLevel.MEMORY_AND_DISK)
-        matters = F.abs("residual") > accuracy * base
-        while not state.where(matters).isEmpty():
-            for _ in range(rounds_per_check):
-                # Each page keeps its row and sends one to every page it links to.
-                share = F.when(matters, F.col("residual") * d / F.size("to"))
-                own = F.struct(
-                    "node",
-                    (F.col("gained") + F.when(matters, F.col("residual")).otherwise(0.0)).alias("gained"),
-                    F.when(matters, 0.0).otherwise(F.col("residual")).alias("residual"),
-                )
-                sent = F.transform("to", lambda x: F.struct(x.alias("node"), F.lit(0.0).alias("gained"), share.alias("residual")))
-                rows = F.when(matters & F.col("to").isNotNull(), F.concat(F.array(own), sent)).otherwise(F.array(own))
-                state = state.join(lists, "node", "left").select(F.inline(rows)).groupBy("node").agg(F.sum("gained").alias("gained"), F.sum("residual").alias("residual"))
-            state = state.checkpoint()
+        started = arisen.groupBy("page").agg(F.sum("residual").alias("residual"))
+        links = LinkFlow(numbers, lists)
+        flow = links.start(started.join(numbers, "page").select("node", F.col("residual").alias("amount")))
+        limit = accuracy * base
+
+        def react(state: np.ndarray, incoming: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+            """Kept are what a page has passed on so far and its residual, which it passes on once it matters."""
+            gained, residual = state[0], state[-1] * (len(state) > 1) + incoming
+            matters = np.abs(residual) > limit
+            moved = np.where(matters, residual, 0.0)
+            return np.stack([gained + moved, residual - moved]), d * moved, float(matters.any())
+
+        change = 1.0
+        while change:
+            flow = links.rounds(flow, react, rounds_per_check).checkpoint()
+            change = links.change(flow)
+        state = links.amounts(flow, rows=2).withColumnRenamed("amount", "gained")
         ranks = numbers.join(state, "node", "left").join(known, "page", "left")
-        total = F.coalesce("rank", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0)) + F.coalesce("residual", F.lit(0.0))
+        total = F.coalesce("rank", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0))
         ranks.select("page", total.alias("rank")).write.mode("overwrite").parquet(f"{path}/ranks")
-        lists.unpersist()
+        links.release()
 
     def ranks(self, version: int) -> DataFrame:
         """``page, rank`` of a stored crawl."""
