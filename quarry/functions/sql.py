dataset_downloads: parse each log line once

Symptom: dataset_downloads took 2708 CPU seconds per GB of input, almost all of it in parsing log lines.
Evidence: the plan held the line pattern in each filter, in the join key and in the result, log_request split the line again for every field, and whole lines were shuffled to meet the customer register.
Fix: log_request splits a line once, the query takes the parsed request from a one-row LATERAL VIEW, and the register is joined to totals per data set and customer.
Effect: at 1 GB of input CPU 816 -> 355 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 60 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4555 -> 1049 s, shuffle 4.37 -> 2.05 GB, spill 0.18 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 338 -> 29 s, peak JVM execution memory of a task 1679 -> 738 MB; with hot keys, at 1 GB of input CPU 860 -> 323 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 61 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -7,7 +7,10 @@ After :func:`register`, a session's SQL knows
 - ``path_customer(path)``: the customer id in a path, null if there is none;
 - ``path_dataset(path)``: the data set that a customer's path names.
 
-They are SQL functions, so Spark merges them into the query's own plan.
+They are SQL functions, so Spark merges them into the query's own plan.  A query
+that filters on a request's fields does best to take the request from ``LATERAL
+VIEW explode(array(request))``: Spark then parses a line once, not again for
+each condition.
 """
 
 from __future__ import annotations
@@ -18,25 +21,31 @@ from quarry.operators.weblog import CUSTOMER_ID_PATTERN, LOG_LINE_PATTERN, MONTH
 
 _QUOTE_FREE = LOG_LINE_PATTERN.replace(r"""['\"]""", r"[\x22\x27]")
 
-_REQUEST = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION log_request(line STRING)
-RETURNS STRUCT<client: STRING, ts: TIMESTAMP_NTZ, method: STRING, path: STRING, protocol: STRING, status: INT, amount: BIGINT>
-RETURN if(line RLIKE r'{_QUOTE_FREE}', named_struct(
-  'client', split_part(line, ' ', 1),
+_STRUCT = "STRUCT<client: STRING, ts: TIMESTAMP_NTZ, method: STRING, path: STRING, protocol: STRING, status: INT, amount: BIGINT>"
+
+# A function of its own, because Spark works out an argument once, however often the body uses it.
+_FIELDS = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION log_fields(slots ARRAY<STRING>) RETURNS {_STRUCT}
+RETURN if(slots IS NOT NULL, named_struct(
+  'client', slots[0],
   'ts', try_make_timestamp_ntz(
-      int(substr(split_part(line, ' ', 4), 9, 4)),
-      int((instr('{MONTHS}', substr(split_part(line, ' ', 4), 5, 3)) + 2) / 3),
-      int(substr(split_part(line, ' ', 4), 2, 2)),
-      int(substr(split_part(line, ' ', 4), 14, 2)),
-      int(substr(split_part(line, ' ', 4), 17, 2)),
-      decimal(substr(split_part(line, ' ', 4), 20, 2)))
-    - make_dt_interval(0, int(substr(split_part(line, ' ', 5), 1, 3)),
-                       int(concat(substr(split_part(line, ' ', 5), 1, 1), substr(split_part(line, ' ', 5), 4, 2))), 0),
-  'method', substr(split_part(line, ' ', 6), 2),
-  'path', split_part(line, ' ', 7),
-  'protocol', substr(split_part(line, ' ', 8), 1, length(split_part(line, ' ', 8)) - 1),
-  'status', int(split_part(line, ' ', 9)),
-  'amount', if(split_part(line, ' ', 10) = '-', 0, try_cast(split_part(line, ' ', 10) AS BIGINT))), NULL)
+      int(substr(slots[3], 9, 4)),
+      int((instr('{MONTHS}', substr(slots[3], 5, 3)) + 2) / 3),
+      int(substr(slots[3], 2, 2)),
+      int(substr(slots[3], 14, 2)),
+      int(substr(slots[3], 17, 2)),
+      decimal(substr(slots[3], 20, 2)))
+    - make_dt_interval(0, int(substr(slots[4], 1, 3)), int(concat(substr(slots[4], 1, 1), substr(slots[4], 4, 2))), 0),
+  'method', substr(slots[5], 2),
+  'path', slots[6],
+  'protocol', substr(slots[7], 1, length(slots[7]) - 1),
+  'status', int(slots[8]),
+  'amount', if(slots[9] = '-', 0, try_cast(slots[9] AS BIGINT))), NULL)
+"""
+
+_REQUEST = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION log_request(line STRING) RETURNS {_STRUCT}
+RETURN log_fields(if(line RLIKE r'{_QUOTE_FREE}', split(line, ' ', 11), NULL))
 """
 
 _CUSTOMER = f"""
@@ -52,5 +61,5 @@ RETURN nullif(regexp_extract(path, r'{CUSTOMER_ID_PATTERN}(?:/data/([^/?]*))?',
 
 def register(spark: SparkSession) -> None:
     """Make the functions known to the session's SQL; doing so again changes nothing."""
-    for statement in (_REQUEST, _CUSTOMER, _DATASET):
+    for statement in (_FIELDS, _REQUEST, _CUSTOMER, _DATASET):
         spark.sql(statement)

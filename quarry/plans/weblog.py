@@ -204,14 +204,21 @@ def rolling_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Requests, customers and bytes per data set, in plain SQL over raw log lines.
+#: Each line is parsed once, and the register is joined to totals, not to lines.
 DOWNLOADS = """
-SELECT dataset, count(*) AS requests, count(DISTINCT custId) AS customers, sum(amount) AS bytes
+SELECT dataset, sum(requests) AS requests, count(*) AS customers, sum(bytes) AS bytes
 FROM (
-  SELECT DISTINCT log_file, line_no, path_customer(request.path) AS custId, path_dataset(request.path) AS dataset, request.amount
-  FROM (SELECT log_file, line_no, log_request(line) AS request FROM {logs})
-  WHERE request.method = 'GET'
+  SELECT dataset, custId, count(*) AS requests, sum(amount) AS bytes
+  FROM (
+    SELECT DISTINCT log_file, line_no, path_customer(request.path) AS custId, path_dataset(request.path) AS dataset, request.amount
+    FROM (SELECT log_file, line_no, log_request(line) AS parsed FROM {logs})
+    LATERAL VIEW explode(array(parsed)) AS request
+    WHERE request.method = 'GET'
+  )
+  WHERE dataset IS NOT NULL AND amount IS NOT NULL
+  GROUP BY dataset, custId
 )
-WHERE dataset IS NOT NULL AND amount IS NOT NULL AND custId IN (SELECT custId FROM {customers})
+LEFT SEMI JOIN {customers} USING (custId)
 GROUP BY dataset
 """
 

@@ -10,6 +10,7 @@ import pytest
 
 from quarry.functions import sql
 from quarry.operators import log_timeline, weblog, weblog_reports
+from quarry.plans import weblog as weblog_queries
 
 START = dt.datetime(2016, 3, 14, 22, 0)
 
@@ -91,3 +92,21 @@ def test_sql_functions_agree_with_the_parser(spark, sf001):
     names = ["/customer/7/data/a?b", "/customer/7/data/", "/customer/7/data/x/y", "/customer/a/customer/7/data/x", "/customer/7x/data/x", "/"]
     paths = spark.createDataFrame([(n,) for n in names], "path string")
     assert [tuple(r) for r in spark.sql("SELECT path_customer(path), path_dataset(path) FROM {paths}", paths=paths).collect()] == [(7, "a"), (7, None), (7, "x"), (None, None), (7, None), (None, None)]
+
+
+def test_downloads_parse_each_line_once(spark, scratch):
+    # Made-up log lines.
+    def line(path, size="5", method="GET"):
+        return f"10.0.0.1 - - [14/Mar/2016:10:00:00 +0000] '{method} {path} HTTP/1.1' 200 {size}"
+
+    texts = [
+        line("/customer/1/data/a"), line("/customer/1/data/a?x", "-"), line("/customer/2/data/a/b"), line("/customer/9/data/a"),
+        line("/customer/1/data/a", method="PUT"), line("/customer/2/data/b", "9" * 20), line("/customer/2/data/"), line("/"), "nothing", "", None,
+    ]
+    rows = [("f", i, text) for i, text in enumerate(texts)] + [("f", 0, texts[0]), (None, None, texts[0])]
+    spark.createDataFrame(rows, "log_file string, line_no long, line string").write.parquet(f"{scratch}/access_log.parquet")
+    known = [(1, "x"), (1, "x"), (2, None), (None, None)]
+    spark.createDataFrame(known, "custId long, name string").write.parquet(f"{scratch}/customers.parquet")
+    found = weblog_queries.dataset_downloads(spark, scratch)
+    assert [r.asDict() for r in found.collect()] == [{"dataset": "a", "requests": 4, "customers": 2, "bytes": 15}]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
