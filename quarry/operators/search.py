search_first_position: split each text once

Symptom: search_first_position took 3080 CPU seconds per GB of input for one pass over short texts.
Evidence: Spark moved the filters on the found positions below the tokenising step, where the text was split again for each of its tokens, so the cost grew with the square of a text's length.
Fix: documents without the first word now have no list of positions to explode, which leaves no filter to move; each text is split once.
Effect: at 1 GB of input CPU 696 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3268 -> 287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 194 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 712 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 59 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -122,13 +122,13 @@ def first_position_search(tokens: DataFrame, w1: str, w2: str) -> DataFrame:
     """Every position ``pos2`` of ``w2`` scored against the first position of ``w1``.
 
     Score 1 when ``pos2`` directly follows that first position, else 0; only
-    documents holding both terms appear.
+    documents holding both terms appear.  A document without ``w1`` has no list
+    to explode, so no filter is left that Spark would answer by splitting the
+    text again for each of its tokens.
     """
     t = F.col("tokens")
-    with_first = tokens.where(F.size(t) > 0).select(
-        "doc_id", (F.array_position(t, F.lit(w1)) - 1).cast("int").alias("p1"), _positions_of(t, w2).alias("p2s")
-    ).where(F.col("p1") >= 0)
-    rows = with_first.select("doc_id", "p1", F.explode("p2s").alias("pos2"))
+    with_first = tokens.select("doc_id", "tokens", (F.array_position(t, F.lit(w1)) - 1).cast("int").alias("p1"))
+    rows = with_first.select("doc_id", "p1", F.explode(F.when(F.col("p1") >= 0, _positions_of(t, w2))).alias("pos2"))
     return rows.select(
         "doc_id",
         F.col("pos2").cast("int").alias("pos2"),

@@ -116,6 +116,16 @@ def test_searches_agree_with_brute_force(spark):
     assert {r["doc_id"] for r in search.term_lookup(tokens, "nothing").collect()} == {4}
 
 
+def test_first_position_search_splits_each_text_once(spark):
+    docs = [(1, "The of, the.\nof the"), (1, "of the"), (1, "of the"), (None, "of the"), (2, None), (3, ""), (4, "   "), (5, "the the"), (6, "of of"), (7, " of  the ")]
+    found = search.first_position_search(search.tokenize(_docs(spark, docs)), "of", "the")
+    assert sorted(map(tuple, found.collect()), key=repr) == [(1, 0, 0), (1, 1, 1), (1, 1, 1), (1, 2, 1), (1, 4, 0), (7, 3, 0), (None, 1, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    # The empty token is a term like any other.
+    gaps = search.first_position_search(search.tokenize(_docs(spark, docs)), "", "the")
+    assert [tuple(r) for r in gaps.collect()] == [(7, 3, 0)]
+
+
 def test_bigrams_and_duplicates(spark):
     docs = _docs(spark, [(1, "a b a b"), (2, "a b"), (3, "a b"), (4, None), (5, "")])
     bigrams = {(r["first"], r["second"]): r["n"] for r in search.bigram_frequencies(search.tokenize(docs)).collect()}
