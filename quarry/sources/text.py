@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
@@ -20,11 +20,11 @@ from quarry.session import checkpoint_root
 SPLITS_SENT = 200_000
 
 
-def _path_below(root: str):
-    """The path of the row's file relative to ``root``; its name may hold any characters."""
+def _path_below(root: str, path: Column) -> Column:
+    """The part of a file's ``path`` below ``root``; its name may hold any characters."""
     folder = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root) + "/"
     # A plus sign stands for itself here, not for a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.substring(path, F.instr(path, F.lit(folder)) + F.lit(len(folder)), F.lit(1 << 30))
 
 
@@ -41,19 +41,21 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str | None = None,
     reader = spark.read.option("lineSep", "\n")
     text = reader.text(f"{root}/{pattern}") if pattern else reader.option("recursiveFileLookup", "true").text(root)
     lines = text.select(
-        _path_below(root).alias(file_col),
+        F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__split"),
         F.monotonically_increasing_id().alias("__row"),
         F.col("value").alias("line"),
     )
     checkpoint_root(spark)
-    counted = lines.groupBy(file_col, "__split").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__lines"))
-    earlier = Window.partitionBy(file_col).orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lines.groupBy("__path", "__split").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("__path").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) - F.col("__first") + 1
-    splits = counted.select(file_col, "__split", before.alias("__before")).checkpoint()
+    # A file's name is worked out once for each split, not for each line.
+    name = _path_below(root, F.col("__path")).alias(file_col)
+    splits = counted.select("__path", "__split", before.alias("__before"), name).checkpoint()
     if splits.count() <= SPLITS_SENT:
         splits = F.broadcast(splits)
-    return lines.join(splits, [file_col, "__split"]).select(file_col, (F.col("__before") + F.col("__row")).alias("line_no"), "line")
+    return lines.join(splits, ["__path", "__split"]).select(file_col, (F.col("__before") + F.col("__row")).alias("line_no"), "line")
 
 
 def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file") -> None:

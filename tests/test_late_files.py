@@ -110,3 +110,16 @@ def test_the_reason_for_setting_a_line_aside_is_worked_out_once(spark):
     assert sorted((r.line_no, r.reason) for r in aside.collect()) == [(2, "size too large"), (3, "malformed")]
     plan = aside._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(weblog.LOG_LINE_PATTERN) == 1
+
+
+def test_only_lines_without_a_size_are_matched_against_the_whole_pattern(spark):
+    # Made-up log lines.
+    text = "10.0.0.1 - - [{}/Feb/2016:00:00:00 +0000] 'GET /api/customer/{} HTTP/1.1' 200 {}"
+    texts = [text.format(1, 1, 5), text.format("01", 1, 5), text.format("01", 1, "-"), text.format("01", "", 5), text.format(31, 1, 5), text.format("01", "9" * 20, "-"), text.format("01", "9" * 20, "9" * 20), "", None]
+    lines = spark.createDataFrame([("a", i, t) for i, t in enumerate(texts)] + [("a", 0, texts[0]), (None, None, "")], "log_file string, line_no bigint, line string")
+    aside = ingest.quarantined_lines(lines)
+    found = sorted(((r.log_file, r.line_no, r.reason) for r in aside.collect()), key=repr)
+    assert found == [("a", 0, "malformed"), ("a", 4, "impossible time"), ("a", 5, "customer id too large"), ("a", 6, "size too large"), ("a", 7, "malformed"), ("a", 8, "impossible time"), (None, None, "malformed")]
+    plan = aside._jdf.queryExecution().optimizedPlan().toString()
+    [matched] = [step for step in plan.splitlines() if weblog.LOG_LINE_PATTERN in step]
+    assert "Generate explode(array(CASE WHEN" in matched

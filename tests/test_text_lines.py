@@ -40,6 +40,13 @@ def test_splits_keep_every_line_and_number(spark, scratch, monkeypatch, sent):
     assert found == [("a/big one+.txt", i, line) for i, line in enumerate(lines, 1)] + [("b/ended.txt", 1, "x"), ("b/ended.txt", 2, "")]
 
 
+def test_file_names_are_worked_out_before_the_lines_are_read(spark, scratch):
+    _write(f"{scratch}/a b/50%2B+é.txt", "x\nx\n")
+    read = text.read_text_lines(spark, scratch)
+    assert sorted(map(tuple, read.collect())) == [("a b/50%2B+é.txt", 1, "x"), ("a b/50%2B+é.txt", 2, "x")]
+    assert "UrlCodec" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reports_from_raw_files(spark, scratch):
     _write(f"{scratch}/logs/w 1/access.log-20160314", "\n".join([LOG.format(7, 5), LOG.format(7, 6), LOG.format(9, 1), "cut off", ""]))
     _write(f"{scratch}/matches/top/season2012.csv", "1,A,B,2,0,10\n2,B,A,w/o,0,1\n3,B,A,1,1,5\n")
